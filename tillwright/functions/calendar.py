@@ -16,21 +16,24 @@ def _c(col: Column | str) -> Column:
 
 
 def day_of(ts: Column | str) -> Column:
-    """Calendar date in the session time zone (run sessions in UTC)."""
-    return F.to_date(_c(ts))
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
 def week_of(ts: Column | str) -> Column:
-    """ISO 8601 week number 1-53; late December can be week 1."""
-    return F.weekofyear(_c(ts))
+    """ISO 8601 week number 1-53 of the UTC date; late December can be week 1."""
+    return F.weekofyear(day_of(ts))
 
 
 def month_of(ts: Column | str) -> Column:
-    return F.month(_c(ts))
+    """Month number 1-12 of the UTC date."""
+    return F.month(day_of(ts))
 
 
 def season_of(ts: Column | str) -> Column:
-    m = F.month(_c(ts))
+    """Season label of the UTC month."""
+    m = month_of(ts)
     return (
         F.when(m.between(3, 5), F.lit(SPRING))
         .when(m.between(6, 8), F.lit(SUMMER))

@@ -39,6 +39,9 @@ class CleaningRun:
     distinct: DataFrame
     kept: DataFrame
     fills: dict[str, Column] = field(default_factory=dict)
+    fences: dict[str, tuple[Column, Column, Column, Column]] = field(default_factory=dict)
+    exact: bool = False
+    k: str = "1.5"
 
 
 def load_time(at: datetime | Column | None = None) -> Column:
@@ -79,17 +82,21 @@ def outlier_fences(df: DataFrame, col: str, k: float | str | Decimal = "1.5",
     return q1, q3, lower, upper
 
 
-def drop_outliers(df: DataFrame, cols: Sequence[str], k: float | str | Decimal = "1.5",
-                  exact: bool = False) -> DataFrame:
-    """Keep rows inside the inclusive fences of every column; all fences are fitted on
-    ``df`` itself. A column without values has no fences and filters nothing."""
+def keep_inside(df: DataFrame, fences: dict[str, tuple[Column, Column, Column, Column]]) -> DataFrame:
+    """Keep rows inside the inclusive fences of every column; a column without values
+    has null fences and filters nothing."""
     cond = F.lit(True)
-    for c in cols:
-        _, _, lower, upper = outlier_fences(df, c, k, exact)
+    for c, (_, _, lower, upper) in fences.items():
         cond = cond & (lower.isNull() | F.col(c).between(lower, upper))
     return df.where(cond)
 
 
+def drop_outliers(df: DataFrame, cols: Sequence[str], k: float | str | Decimal = "1.5",
+                  exact: bool = False) -> DataFrame:
+    """Keep rows inside the inclusive fences of every column, all fitted on ``df``."""
+    return keep_inside(df, {c: outlier_fences(df, c, k, exact) for c in cols})
+
+
 def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column], Column],
                 loaded_at: datetime | Column | None = None, exact: bool = False,
                 k: float | str | Decimal = "1.5", name: str = "sales") -> CleaningRun:
@@ -124,8 +131,10 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
         load_time(loaded_at).alias("loaded_at"),
     )
     distinct = materialize(shaped.dropDuplicates(), f"{name}-distinct")
-    kept = drop_outliers(distinct, ["quantity", "revenue"], k, exact)
-    return CleaningRun(typed=typed, keyed=keyed, distinct=distinct, kept=kept, fills=fills)
+    fences = {c: outlier_fences(distinct, c, k, exact) for c in ("quantity", "revenue")}
+    kept = keep_inside(distinct, fences)
+    return CleaningRun(typed=typed, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
+                       fences=fences, exact=exact, k=str(k))
 
 
 def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = None,

@@ -58,12 +58,6 @@ def typed_batch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"))
 
 
-def clean_batch_sales_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated batch sales with exact quartile fences."""
-    raw = read_table(spark, tables_dir, "csv_sale_rows")
-    return clean_batch_sales(raw, REPORT_LOAD_TIME, exact=True).kept
-
-
 def clean_batch_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated batch sales as the job runs by default: one-pass approximate fences."""
     raw = read_table(spark, tables_dir, "csv_sale_rows")

@@ -92,3 +92,18 @@ def unified_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curate(spark, tables_dir)
     return enrich_sales(c.sales, c.stores)
+
+
+def curated_batch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated batch sales with exact quartile fences: the table reports read."""
+    return curate(spark, tables_dir).batch.kept
+
+
+def curated_stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated stream sales with exact quartile fences: the table reports read."""
+    return curate(spark, tables_dir).stream.kept
+
+
+def curated_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated store table."""
+    return curate(spark, tables_dir).stores

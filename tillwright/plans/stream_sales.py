@@ -50,9 +50,5 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_sale_values(read_table(spark, tables_dir, "sale_messages"))
 
 
-def clean_stream_sales_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_stream_sales(_decoded(spark, tables_dir), REPORT_LOAD_TIME, exact=True).kept
-
-
 def clean_stream_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_stream_sales(_decoded(spark, tables_dir), REPORT_LOAD_TIME, exact=False).kept

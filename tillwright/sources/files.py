@@ -73,6 +73,8 @@ def compact_files(spark: SparkSession, src: str, dst: str, files: int = 1,
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a folder other than its input")
     df = read_json(spark, src, schema)
+    if schema is not None:
+        df = df.select(*schema.fieldNames())
     write_json(df.repartition(files), dst, mode="overwrite", compression="none")
     return dst
 
