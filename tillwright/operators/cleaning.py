@@ -132,7 +132,7 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
     )
     distinct = materialize(shaped.dropDuplicates(), f"{name}-distinct")
     fences = {c: outlier_fences(distinct, c, k, exact) for c in ("quantity", "revenue")}
-    kept = keep_inside(distinct, fences)
+    kept = materialize(keep_inside(distinct, fences), f"{name}-curated")
     return CleaningRun(typed=typed, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
                        fences=fences, exact=exact, k=str(k))
 

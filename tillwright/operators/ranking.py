@@ -66,20 +66,21 @@ def weight_below(df: DataFrame, value: str, weight: str, buckets: int | None = N
     )
 
 
-def exact_quantile(values: DataFrame, value: str, numerator: int, denominator: int,
-                   buckets: int | None = None):
-    """Discrete quantile as a scalar Column: the smallest value v with at least
-    ``numerator/denominator`` of the non-null rows at or below v. Null without values.
-    """
+def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]],
+                    buckets: int | None = None) -> list:
+    """Discrete quantiles as scalar Columns, one per ``(numerator, denominator)``: the
+    smallest value v with at least that fraction of the non-null rows at or below v.
+    Null without values. All fractions share one counting pass."""
     counts = values.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
     ranked = weight_below(counts, value, "_w", buckets)
     total = ranked.agg(F.sum("_w")).scalar()
     through = F.col("weight_below") + F.col("_w")
-    return (
-        ranked.where(through * F.lit(denominator) >= total * F.lit(numerator))
-        .agg(F.min(value))
-        .scalar()
-    )
+    # All quantiles in one aggregate: one job, however many fractions.
+    picked = ranked.agg(F.struct(*[
+        F.min(F.when(through * F.lit(den) >= total * F.lit(num), F.col(value))).alias(f"q{i}")
+        for i, (num, den) in enumerate(fractions)
+    ])).scalar()
+    return [picked[f"q{i}"] for i in range(len(fractions))]
 
 
 def descending_rank(df: DataFrame, value: str, rank_col: str = "rank",

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.ranking import exact_quantile
+from tillwright.operators.ranking import exact_quantiles
 
 # Relative rank error of the approximate quartiles: 1 / accuracy.
 APPROX_ACCURACY = 100_000
@@ -70,7 +70,8 @@ def approx_quartiles(df: DataFrame, col: str, accuracy: int = APPROX_ACCURACY) -
 def exact_quartiles(df: DataFrame, col: str) -> tuple[Column, Column]:
     """Discrete q1 and q3 as scalar Columns: the smallest value with at least 25% (75%)
     of the rows at or below it."""
-    return exact_quantile(df, col, 1, 4), exact_quantile(df, col, 3, 4)
+    q1, q3 = exact_quantiles(df, col, [(1, 4), (3, 4)])
+    return q1, q3
 
 
 def quartiles(df: DataFrame, col: str, exact: bool = False) -> tuple[Column, Column]:
