@@ -62,3 +62,73 @@ def clean_batch_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame
     """Curated batch sales as the job runs by default: one-pass approximate fences."""
     raw = read_table(spark, tables_dir, "csv_sale_rows")
     return clean_batch_sales(raw, REPORT_LOAD_TIME, exact=False).kept
+
+
+# Reference SQL (DuckDB) for the typed and the cleaned batch sales over ``csv_sale_rows``,
+# used by the tests as an independent statement of the rules.
+_WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
+_TOKENS = "'None', 'DATE_ERROR', 'STORE_ERROR', 'PRODUCT_ERROR', 'QUANTITY_ERROR', 'REVENUE_ERROR'"
+
+
+def _sql_cell(col: str) -> str:
+    t = f"trim(\"{col}\", {_WS})"
+    return f"CASE WHEN {t} <> '' AND {t} NOT IN ({_TOKENS}) THEN {t} END"
+
+
+TYPED_BATCH_SALES_SQL = f"""
+SELECT
+  CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS sale_date,
+  CASE WHEN regexp_full_match(s, '-?[0-9]{{1,18}}') THEN CAST(s AS BIGINT) END AS store_id,
+  p AS product_id,
+  CASE WHEN regexp_full_match(q, '-?[0-9]{{1,18}}') THEN CAST(q AS BIGINT) END AS quantity,
+  CASE WHEN regexp_full_match(r, '-?[0-9]+([.][0-9]{{1,2}})?') THEN TRY_CAST(r AS DECIMAL(18,2)) END AS revenue
+FROM (SELECT {_sql_cell('date')} AS d, {_sql_cell('store_ID')} AS s, {_sql_cell('product_ID')} AS p,
+             {_sql_cell('quantity_Sold')} AS q, {_sql_cell('revenue')} AS r
+      FROM csv_sale_rows) cells
+"""
+
+CLEAN_BATCH_SALES_SQL = f"""
+WITH typed AS ({TYPED_BATCH_SALES_SQL}),
+fills AS (
+  SELECT
+    (SELECT sale_date FROM typed WHERE sale_date IS NOT NULL
+      GROUP BY sale_date ORDER BY count(*) DESC, sale_date LIMIT 1) AS fill_date,
+    (SELECT CASE WHEN sum(quantity) >= 0 THEN sum(quantity) // count(quantity)
+                 ELSE -((-sum(quantity)) // count(quantity)) END FROM typed) AS fill_quantity,
+    (SELECT CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) / 100 AS DECIMAL(18,2))
+       FROM (SELECT CAST(sum(revenue * 100) AS HUGEINT) AS c, CAST(count(revenue) AS HUGEINT) AS n
+             FROM typed) cents) AS fill_revenue
+),
+distinct_rows AS (
+  SELECT DISTINCT
+    make_timestamp(year(sd), month(sd), day(sd), 0, 0, 0) AS sale_ts, store_id, product_id,
+    CAST(coalesce(quantity, fill_quantity) AS BIGINT) AS quantity,
+    CAST(coalesce(revenue, fill_revenue) AS DECIMAL(18,2)) AS revenue,
+    (sale_date IS NULL OR quantity IS NULL OR revenue IS NULL) AS was_repaired,
+    TIMESTAMP '2026-01-01 00:00:00' AS loaded_at
+  FROM (SELECT *, coalesce(sale_date, fill_date) AS sd FROM typed, fills) f
+  WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+),
+qty AS (SELECT quantity AS v, sum(count(*)) OVER (ORDER BY quantity) AS cum FROM distinct_rows GROUP BY quantity),
+rev AS (SELECT revenue AS v, sum(count(*)) OVER (ORDER BY revenue) AS cum FROM distinct_rows GROUP BY revenue),
+n AS (SELECT count(*) AS n FROM distinct_rows),
+quartiles AS (
+  SELECT (SELECT min(v) FROM qty, n WHERE cum * 4 >= n.n) AS q1q, (SELECT min(v) FROM qty, n WHERE cum * 4 >= 3 * n.n) AS q3q,
+         (SELECT min(v) FROM rev, n WHERE cum * 4 >= n.n) AS q1r, (SELECT min(v) FROM rev, n WHERE cum * 4 >= 3 * n.n) AS q3r
+)
+SELECT sale_ts, store_id, product_id, quantity, revenue, was_repaired, loaded_at
+FROM distinct_rows, quartiles
+WHERE (q1q IS NULL OR quantity BETWEEN q1q - 1.5 * (q3q - q1q) AND q3q + 1.5 * (q3q - q1q))
+  AND (q1r IS NULL OR revenue BETWEEN q1r - 1.5 * (q3r - q1r) AND q3r + 1.5 * (q3r - q1r))
+"""
+
+SALE_DATE_COUNTS_SQL = f"""
+SELECT strftime(sale_date, '%Y-%m-%d') AS value, count(*) AS count
+FROM ({TYPED_BATCH_SALES_SQL}) t WHERE sale_date IS NOT NULL GROUP BY sale_date
+"""
+
+DISTINCT_CSV_LINES_SQL = """
+SELECT "date", "store_ID", "product_ID", "quantity_Sold", "revenue", count(*) AS copies
+FROM csv_sale_rows GROUP BY ALL
+"""

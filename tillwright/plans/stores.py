@@ -28,3 +28,32 @@ def clean_stores(snapshot: DataFrame, loaded_at: datetime | Column | None = None
     """Fill each text column with its mode (ties to the smallest text), flag repaired
     rows; ``coordinates`` is the repaired position text, not parsed."""
     return clean_store_table(type_store_snapshot(snapshot, columns), loaded_at, columns)
+
+
+# Reference SQL (DuckDB) for the cleaned store table over ``store_rows``.
+_WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
+
+
+def _sql_cell(col: str) -> str:
+    t = f"trim({col}, {_WS})"
+    return (f"CASE WHEN {t} <> '' AND {t} NOT IN ('None', 'STORE_ERROR', 'LOCATION_ERROR', "
+            f"'DEMOGRAPHICS_ERROR') THEN {t} END")
+
+
+def _sql_mode(col: str) -> str:
+    return f"(SELECT {col} FROM cells WHERE {col} IS NOT NULL GROUP BY {col} ORDER BY count(*) DESC, {col} LIMIT 1)"
+
+
+CLEAN_STORES_SQL = f"""
+WITH cells AS (
+  SELECT store_id, {_sql_cell('store_name')} AS store_name, {_sql_cell('location')} AS location,
+         {_sql_cell('demographics')} AS demographics
+  FROM store_rows
+),
+fills AS (SELECT {_sql_mode('store_name')} AS n, {_sql_mode('location')} AS l, {_sql_mode('demographics')} AS d)
+SELECT store_id, coalesce(store_name, n) AS store_name, coalesce(location, l) AS location,
+       coalesce(demographics, d) AS coordinates,
+       (store_name IS NULL OR location IS NULL OR demographics IS NULL) AS was_repaired,
+       TIMESTAMP '2026-01-01 00:00:00' AS loaded_at
+FROM cells, fills
+"""
