@@ -108,6 +108,9 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
     mean rounded half-up to cents. ``store_id`` and ``product_id`` are keys.
     ``exact`` picks exact (several passes) or one-pass approximate quartiles.
     """
+    # Typed once: the fill statistics and the repair pass then read narrow typed columns
+    # instead of parsing the raw text (or JSON) again for each of them.
+    typed = materialize(typed, f"{name}-typed")
     means = typed.agg(
         F.struct(
             stats.truncated_mean("quantity").alias("quantity"),
@@ -142,6 +145,7 @@ def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = No
     """Fill each text column with its most frequent valid value (ties to the smallest in
     code-point order) and flag repaired rows. ``store_id`` is the table's primary key, so
     rows are already distinct and no dedup shuffle is needed."""
+    typed = materialize(typed, "stores-typed")
     fills = {c: stats.mode_scalar(typed, c) for c in columns}
     flagged = typed.withColumn("was_repaired", flag_repaired(columns))
     keyed = drop_invalid(apply_fills(flagged, fills), ["store_id"])

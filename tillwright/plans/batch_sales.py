@@ -13,6 +13,7 @@ from tillwright.functions.validity import BATCH_SALE_TOKENS, is_valid, trim_ws
 from tillwright.operators.cleaning import CleaningRun, clean_sales
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
 from tillwright.schemas import CSV_SALE_COLUMNS
+from tillwright.session import spread
 
 
 def _cell(name: str) -> Column:
@@ -47,7 +48,7 @@ def clean_batch_sales(raw: DataFrame, loaded_at: datetime | Column | None = None
     Date fill: most frequent valid date (ties to the earliest); quantity: mean truncated
     toward zero; revenue: mean rounded half-up to cents. ``sale_ts`` is midnight UTC.
     """
-    typed = type_batch_sales(raw, columns)
+    typed = type_batch_sales(spread(raw), columns)
     return clean_sales(typed, time_col="sale_date", to_sale_ts=midnight_utc,
                        loaded_at=loaded_at, exact=exact, k=k, name="batch-sales")
 

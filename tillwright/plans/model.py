@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from tillwright.operators.cleaning import SALES_COLUMNS, CleaningRun
 from tillwright.plans.batch_sales import clean_batch_sales
 from tillwright.plans.stores import clean_stores
-from tillwright.plans.stream_sales import clean_stream_sales
+from tillwright.plans.stream_sales import clean_stream_sales, decoded_messages
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
-from tillwright.sources.topic import decode_sale_values
 
 
 def align_schema(df: DataFrame, renames: dict[str, str], columns=SALES_COLUMNS) -> DataFrame:
@@ -78,8 +77,7 @@ def curate(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LO
     key = (spark.sparkContext.applicationId, tables_dir, loaded_at, exact)
     if key not in _CURATED:
         batch = clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact)
-        stream = clean_stream_sales(decode_sale_values(read_table(spark, tables_dir, "sale_messages")),
-                                    loaded_at, exact)
+        stream = clean_stream_sales(decoded_messages(spark, tables_dir), loaded_at, exact)
         stores = clean_stores(read_table(spark, tables_dir, "store_rows"), loaded_at)
         _CURATED[key] = Curated(batch, stream, stores)
     return _CURATED[key]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.validity import STORE_TOKENS, blank_to_null, is_valid
 from tillwright.operators.cleaning import CleaningRun, clean_store_table
+from tillwright.session import spread
 
 STORE_TEXT_COLUMNS = ("store_name", "location", "demographics")
 
@@ -27,7 +28,7 @@ def clean_stores(snapshot: DataFrame, loaded_at: datetime | Column | None = None
                  columns: tuple[str, ...] = STORE_TEXT_COLUMNS) -> CleaningRun:
     """Fill each text column with its mode (ties to the smallest text), flag repaired
     rows; ``coordinates`` is the repaired position text, not parsed."""
-    return clean_store_table(type_store_snapshot(snapshot, columns), loaded_at, columns)
+    return clean_store_table(type_store_snapshot(spread(snapshot), columns), loaded_at, columns)
 
 
 # Reference SQL (DuckDB) for the cleaned store table over ``store_rows``.

@@ -12,6 +12,7 @@ from tillwright.functions.parsing import from_epoch_millis, money_from_double, p
 from tillwright.functions.validity import STREAM_SALE_TOKENS, is_valid
 from tillwright.operators.cleaning import CleaningRun, clean_sales
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
+from tillwright.session import spread
 from tillwright.sources.topic import decode_sale_values
 
 
@@ -46,9 +47,11 @@ def decode_sale_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_sale_values(records, keep=("partition", "offset"))
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_sale_values(read_table(spark, tables_dir, "sale_messages"))
+def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the sales topic dump, decoded (spread over the cores first when
+    the dump arrives in fewer splits than there are cores)."""
+    return decode_sale_values(spread(read_table(spark, tables_dir, "sale_messages")))
 
 
 def clean_stream_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_stream_sales(_decoded(spark, tables_dir), REPORT_LOAD_TIME, exact=False).kept
+    return clean_stream_sales(decoded_messages(spark, tables_dir), REPORT_LOAD_TIME, exact=False).kept

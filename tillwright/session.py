@@ -46,3 +46,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's shuffle partition count, used for explicit range splits."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when its scan yields fewer partitions than
+    there are cores (a few large row groups), so per-row parsing runs in parallel.
+
+    Inputs of real size already arrive in many splits and are returned unchanged, so
+    this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
