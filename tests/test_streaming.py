@@ -50,3 +50,17 @@ def test_ingest_lands_each_record_once(spark, scratch):
     assert _multiset(landed) == _multiset(decode_sale_values(everything))
     counts = {r.batch_id: r.row_count for r in batch_counts(spark, out).collect()}
     assert counts == {b: n for b, n in log.batches}
+
+
+def test_lateness_profile_matches_brute_force(spark):
+    from tillwright.plans.audits import lateness_profile
+
+    # Made-up records: sale times relative to a fixed record time.
+    sent = datetime(2024, 3, 1, 12, 0, 0)
+    sent_ms = 1709294400000
+    offsets = [5_000, 59_999, 60_000, 7_200_000, 90_000_000, 200_000_000, 2_000_000_000, 3_000_000_000, -10]
+    values = [f'{{"timestamp": {sent_ms - o}, "store_id": 1}}' for o in offsets] + ["ping", ""]
+    rows = [(None, v.encode(), "retail.sales", 0, i, sent, 0) for i, v in enumerate(values)]
+    got = {r.lateness_band: r.records for r in lateness_profile(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).collect()}
+    assert got == {"under 1 minute": 2, "1 minute to 1 hour": 1, "1 hour to 1 day": 1, "1 to 3 days": 2,
+                   "3 to 30 days": 1, "over 30 days": 1, "early": 1, "unknown": 2}

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.parsing import midnight_utc
+
 
 def global_max(df: DataFrame, col: str) -> Column:
     """The largest value of a column, as a scalar subquery."""
@@ -41,3 +45,20 @@ def sort_desc(df: DataFrame, col: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
     """The first ``n`` rows, for display."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def on_date(df: DataFrame, col: str, day: date, match: str = "instant") -> DataFrame:
+    """Rows of one day. ``match="instant"`` keeps timestamps equal to midnight UTC of the
+    day (so a sale with a time of day never matches); ``"day"`` keeps the whole UTC day.
+    Both are plain comparisons that reach the Parquet scan as pushed filters."""
+    start = midnight_utc(F.lit(day))
+    if match == "instant":
+        return df.where(F.col(col) == start)
+    if match == "day":
+        return df.where((F.col(col) >= start) & (F.col(col) < midnight_utc(F.date_add(F.lit(day), 1))))
+    raise ValueError(f"match must be 'instant' or 'day', not {match!r}")
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, one column ``row_count``: the rows in a dataset or micro-batch."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))

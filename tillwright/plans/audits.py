@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.parsing import parse_integer, parse_iso_date, parse_money
+from tillwright.functions.parsing import parse_epoch_millis_text, parse_integer, parse_iso_date, parse_money
 from tillwright.functions.validity import BATCH_SALE_TOKENS, MISSING_TEXT, STORE_TOKENS, trim_ws
 from tillwright.operators.cleaning import CleaningRun, outlier_fences
 from tillwright.plans.batch_sales import type_batch_sales
@@ -18,6 +18,7 @@ from tillwright.plans.model import curate
 from tillwright.plans.stores import STORE_TEXT_COLUMNS
 from tillwright.plans.tables import read_table
 from tillwright.schemas import CSV_SALE_COLUMNS
+from tillwright.sources.topic import decode_sale_values
 
 DEFECT_CLASSES = ("null_cells", "empty_cells", "none_cells", "token_cells", "junk_cells", "valid_cells")
 
@@ -130,8 +131,46 @@ def quartile_rows(source: str, run: CleaningRun, exact: bool, with_fences: bool,
     return _rows(run.distinct.agg(F.count(F.lit(1)).alias("n")), structs)
 
 
+# Lateness bands of a streamed sale: how long after the sale its record was sent.
+LATENESS_BANDS = (
+    ("under 1 minute", 60_000),
+    ("1 minute to 1 hour", 3_600_000),
+    ("1 hour to 1 day", 86_400_000),
+    ("1 to 3 days", 3 * 86_400_000),
+    ("3 to 30 days", 30 * 86_400_000),
+)
+
+
+def lateness_profile(records: DataFrame) -> DataFrame:
+    """Records per lateness band: record timestamp minus the sale time in the value.
+
+    Sales stamped after their record are ``early``; values without a valid sale time are
+    ``unknown``. One aggregation with a handful of groups, so the shuffle is tiny.
+    """
+    decoded = decode_sale_values(records, keep=("timestamp",)).toDF("record_ts", *SALE_FIELDS)
+    late = F.unix_millis("record_ts") - parse_epoch_millis_text("sale_time")
+    band = F.when(late.isNull(), F.lit("unknown")).when(late < 0, F.lit("early"))
+    order = F.when(late.isNull(), F.lit(len(LATENESS_BANDS) + 2)).when(late < 0, F.lit(0))
+    for i, (label, limit) in enumerate(LATENESS_BANDS, start=1):
+        band = band.when(late < limit, F.lit(label))
+        order = order.when(late < limit, F.lit(i))
+    band = band.otherwise(F.lit("over 30 days"))
+    order = order.otherwise(F.lit(len(LATENESS_BANDS) + 1))
+    return (decoded.groupBy(order.alias("band_order"), band.alias("lateness_band"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min(late).alias("min_lateness_ms"),
+                 F.max(late).alias("max_lateness_ms"))
+            .orderBy("band_order"))
+
+
+SALE_FIELDS = ("sale_time", "store_id", "product_id", "quantity_sold", "revenue")
+
+
 # Queries over a folder of raw tables.
 
+def late_message_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness_profile(read_table(spark, tables_dir, "sale_messages"))
+
+
 def invalid_cell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_table(spark, tables_dir, "csv_sale_rows")
     stores = read_table(spark, tables_dir, "store_rows")

@@ -17,7 +17,7 @@ from tillwright.functions.calendar import day_of, month_of, season_of, week_of
 from tillwright.functions.geo import parse_coordinates, region_of
 from tillwright.functions.parsing import midnight_utc
 from tillwright.operators.ranking import descending_rank
-from tillwright.operators.relational import global_max, top_with_ties
+from tillwright.operators.relational import on_date, top_with_ties
 from tillwright.plans.model import curate, store_attributes
 
 TOTAL = "decimal(28,2)"
@@ -83,14 +83,8 @@ def units_on_date(sales: DataFrame, day: date = DEFAULT_DAY, match: str = "insta
     """Units sold on a day, all stores. ``match="instant"`` sums sales stamped exactly at
     midnight UTC (a timestamp equality, as batch sales carry no time of day);
     ``match="day"`` sums the whole calendar day. No row when nothing matches."""
-    start = midnight_utc(F.lit(day))
-    if match == "instant":
-        hit = F.col("sale_ts") == start
-    elif match == "day":
-        hit = (F.col("sale_ts") >= start) & (F.col("sale_ts") < midnight_utc(F.date_add(F.lit(day), 1)))
-    else:
-        raise ValueError(f"match must be 'instant' or 'day', not {match!r}")
-    return (sales.where(hit).groupBy(start.alias("sale_ts"))
+    return (on_date(sales, "sale_ts", day, match)
+            .groupBy(midnight_utc(F.lit(day)).alias("sale_ts"))
             .agg(F.sum("quantity").cast("bigint").alias("total_sold")))
 
 

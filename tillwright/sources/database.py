@@ -61,3 +61,10 @@ def snapshot_table(table: DataFrame, dst: str) -> str:
     Every value becomes text, trimmed of outer white space; blanks become null."""
     as_text = table.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in table.columns])
     return write_csv(trim_fields(as_text), dst, mode="overwrite")
+
+
+def snapshot_jdbc_table(spark: SparkSession, url: str, table: str, dst: str, properties: dict | None = None,
+                        column: str | None = None, lower: int | None = None, upper: int | None = None,
+                        splits: int | None = None) -> str:
+    """Copy a whole database table to the raw zone as headered CSV, read in key ranges."""
+    return snapshot_table(read_jdbc(spark, url, table, properties, column, lower, upper, splits), dst)
