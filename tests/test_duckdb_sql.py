@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same tables."""
+"""Queries compared with SQL stating the same rules, run by DuckDB over the same tables."""
 
 import os
 
@@ -41,5 +41,5 @@ def _same(rows_spark, rows_duck):
     (model.curated_stores, CLEAN_STORES_SQL),
     (model.curated_batch_sales, CLEAN_BATCH_SALES_SQL),
 ])
-def test_matches_reference_sql(spark, duck, tables_dir, query, sql):
+def test_matches_duckdb_sql(spark, duck, tables_dir, query, sql):
     _same(query(spark, tables_dir).collect(), duck.execute(sql).fetchall())

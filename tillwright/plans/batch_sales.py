@@ -65,7 +65,7 @@ def clean_batch_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame
     return clean_batch_sales(raw, REPORT_LOAD_TIME, exact=False).kept
 
 
-# Reference SQL (DuckDB) for the typed and the cleaned batch sales over ``csv_sale_rows``,
+# DuckDB SQL stating the same rules, for the typed and the cleaned batch sales over ``csv_sale_rows``,
 # used by the tests as an independent statement of the rules.
 _WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
 _TOKENS = "'None', 'DATE_ERROR', 'STORE_ERROR', 'PRODUCT_ERROR', 'QUANTITY_ERROR', 'REVENUE_ERROR'"

@@ -31,7 +31,7 @@ def clean_stores(snapshot: DataFrame, loaded_at: datetime | Column | None = None
     return clean_store_table(type_store_snapshot(spread(snapshot), columns), loaded_at, columns)
 
 
-# Reference SQL (DuckDB) for the cleaned store table over ``store_rows``.
+# DuckDB SQL stating the same rules, for the cleaned store table over ``store_rows``.
 _WS = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
 
 
