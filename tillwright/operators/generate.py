@@ -101,3 +101,42 @@ def generate_stores(seeds: DataFrame, key: str, seed: int = 0, dirty: bool = Tru
         stores = inject_errors(stores, {"store_name": "STORE_ERROR", "location": "LOCATION_ERROR",
                                         "demographics": "DEMOGRAPHICS_ERROR"}, ["store_id"], seed=seed)
     return stores
+
+
+def _json_field(name: str, text: Column, quoted: bool, token: str, u: Column, cuts: list[int]) -> Column:
+    valid = F.concat(F.lit('"'), text, F.lit('"')) if quoted else text
+    value = (F.when(u < cuts[0], F.lit("null")).when(u < cuts[1], F.lit('""'))
+             .when(u < cuts[2], F.lit(f'"{token}"')).otherwise(valid))
+    return F.concat(F.lit(f'"{name}": '), value)
+
+
+def generate_sale_messages(seeds: DataFrame, keys: Sequence[str], start: date = date(2024, 1, 1),
+                           days: int = 731, stores: int = 100, seed: int = 0,
+                           rates: tuple[float, float, float] = SOURCE_RATES) -> DataFrame:
+    """One sale message ``value`` (JSON text) per seed row, as the sales topic carries it:
+    the sale time in epoch milliseconds (never dirty), then store, product, quantity and
+    revenue, each independently a JSON ``null``, ``""`` or its error token at ``rates``."""
+    scale = 1_000_000
+    p0, p1, p2 = rates
+    cuts = [int(round(x * scale)) for x in (p0, p0 + p1, p0 + p1 + p2)]
+    start_ms = F.unix_millis(F.lit(start).cast("timestamp"))
+    sale_ms = start_ms + _uniform(seed, "millis", keys, days * 86_400_000)
+    code = F.concat(
+        *[F.substring(F.lit(LETTERS), (_uniform(seed, f"letter{i}", keys, 26) + 1).cast("int"), F.lit(1))
+          for i in range(3)],
+        F.lit("-"),
+        F.lpad(_uniform(seed, "digits", keys, 1000).cast("string"), 3, "0"),
+    )
+    cents = (_uniform(seed, "cents", keys, 99_001) + 1000).cast("decimal(18,0)") / 100
+    parts = [
+        _json_field("store_id", (_uniform(seed, "store", keys, stores) + 1).cast("string"), False, "STORE_ERROR",
+                    _uniform(seed, "dirt:store_id", keys, scale), cuts),
+        _json_field("product_id", code, True, "PRODUCT_ERROR", _uniform(seed, "dirt:product_id", keys, scale), cuts),
+        _json_field("quantity_sold", (_uniform(seed, "quantity", keys, 50) + 1).cast("string"), False,
+                    "QUANTITY_ERROR", _uniform(seed, "dirt:quantity_sold", keys, scale), cuts),
+        _json_field("revenue", cents.cast("decimal(18,2)").cast("string"), False, "REVENUE_ERROR",
+                    _uniform(seed, "dirt:revenue", keys, scale), cuts),
+    ]
+    body = F.concat(F.lit('{"timestamp": '), sale_ms.cast("string"), F.lit(", "),
+                    F.concat_ws(", ", *parts), F.lit("}"))
+    return seeds.select(body.alias("value"))
