@@ -89,12 +89,16 @@ FROM (SELECT {_sql_cell('date')} AS d, {_sql_cell('store_ID')} AS s, {_sql_cell(
       FROM csv_sale_rows) cells
 """
 
-CLEAN_BATCH_SALES_SQL = f"""
-WITH typed AS ({TYPED_BATCH_SALES_SQL}),
+def cleaning_sql(typed_sql: str, time_col: str, sale_ts_sql: str) -> str:
+    """DuckDB SQL for the five cleaning rules over a typed query with ``time_col``,
+    ``store_id``, ``product_id``, ``quantity`` and ``revenue`` (invalid cells null).
+    ``sale_ts_sql`` turns the filled time ``t`` into the sale timestamp."""
+    return f"""
+WITH typed AS ({typed_sql}),
 fills AS (
   SELECT
-    (SELECT sale_date FROM typed WHERE sale_date IS NOT NULL
-      GROUP BY sale_date ORDER BY count(*) DESC, sale_date LIMIT 1) AS fill_date,
+    (SELECT {time_col} FROM typed WHERE {time_col} IS NOT NULL
+      GROUP BY {time_col} ORDER BY count(*) DESC, {time_col} LIMIT 1) AS fill_time,
     (SELECT CASE WHEN sum(quantity) >= 0 THEN sum(quantity) // count(quantity)
                  ELSE -((-sum(quantity)) // count(quantity)) END FROM typed) AS fill_quantity,
     (SELECT CAST(sign(c) * ((2 * abs(c) + n) // (2 * n)) / 100 AS DECIMAL(18,2))
@@ -103,12 +107,12 @@ fills AS (
 ),
 distinct_rows AS (
   SELECT DISTINCT
-    make_timestamp(year(sd), month(sd), day(sd), 0, 0, 0) AS sale_ts, store_id, product_id,
+    {sale_ts_sql} AS sale_ts, store_id, product_id,
     CAST(coalesce(quantity, fill_quantity) AS BIGINT) AS quantity,
     CAST(coalesce(revenue, fill_revenue) AS DECIMAL(18,2)) AS revenue,
-    (sale_date IS NULL OR quantity IS NULL OR revenue IS NULL) AS was_repaired,
+    ({time_col} IS NULL OR quantity IS NULL OR revenue IS NULL) AS was_repaired,
     TIMESTAMP '2026-01-01 00:00:00' AS loaded_at
-  FROM (SELECT *, coalesce(sale_date, fill_date) AS sd FROM typed, fills) f
+  FROM (SELECT *, coalesce({time_col}, fill_time) AS t FROM typed, fills) f
   WHERE store_id IS NOT NULL AND product_id IS NOT NULL
 ),
 qty AS (SELECT quantity AS v, sum(count(*)) OVER (ORDER BY quantity) AS cum FROM distinct_rows GROUP BY quantity),
@@ -124,6 +128,9 @@ WHERE (q1q IS NULL OR quantity BETWEEN q1q - 1.5 * (q3q - q1q) AND q3q + 1.5 * (
   AND (q1r IS NULL OR revenue BETWEEN q1r - 1.5 * (q3r - q1r) AND q3r + 1.5 * (q3r - q1r))
 """
 
+
+CLEAN_BATCH_SALES_SQL = cleaning_sql(TYPED_BATCH_SALES_SQL, "sale_date", "make_timestamp(year(t), month(t), day(t), 0, 0, 0)")
+
 SALE_DATE_COUNTS_SQL = f"""
 SELECT strftime(sale_date, '%Y-%m-%d') AS value, count(*) AS count
 FROM ({TYPED_BATCH_SALES_SQL}) t WHERE sale_date IS NOT NULL GROUP BY sale_date

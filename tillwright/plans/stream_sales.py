@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.parsing import from_epoch_millis, money_from_double, parse_epoch_millis_text
 from tillwright.functions.validity import STREAM_SALE_TOKENS, is_valid
 from tillwright.operators.cleaning import CleaningRun, clean_sales
+from tillwright.plans.batch_sales import cleaning_sql
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
 from tillwright.session import spread
 from tillwright.sources.topic import decode_sale_values
@@ -55,3 +56,38 @@ def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_stream_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_stream_sales(decoded_messages(spark, tables_dir), REPORT_LOAD_TIME, exact=False).kept
+
+
+# DuckDB SQL stating the same rules, for the decoded and the cleaned stream sales over
+# ``sale_messages``.
+def _json_int(field: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(CAST(json_extract(j, '$.{field}') AS VARCHAR) AS BIGINT) END")
+
+
+DECODED_SALE_MESSAGES_SQL = f"""
+SELECT "partition", "offset",
+  CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp')
+       WHEN json_type(j, '$.timestamp') <> 'NULL' THEN CAST(json_extract(j, '$.timestamp') AS VARCHAR) END AS timestamp,
+  {_json_int('store_id')} AS store_id,
+  CASE WHEN json_type(j, '$.product_id') = 'VARCHAR' THEN json_extract_string(j, '$.product_id') END AS product_id,
+  {_json_int('quantity_sold')} AS quantity_sold,
+  CASE WHEN json_type(j, '$.revenue') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.revenue') AS DOUBLE) END AS revenue
+FROM (SELECT "partition", "offset",
+             CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS j
+      FROM (SELECT *, decode(value) AS t FROM sale_messages) r) m
+"""
+
+TYPED_STREAM_SALES_SQL = f"""
+SELECT CASE WHEN regexp_full_match(timestamp, '[0-9]+') AND length(timestamp) <= 18
+            AND TRY_CAST(timestamp AS BIGINT) <= 253402300799999 THEN TRY_CAST(timestamp AS BIGINT) END AS sale_millis,
+       store_id,
+       CASE WHEN product_id <> '' AND product_id NOT IN ('None', 'TIMESTAMP_ERROR', 'STORE_ERROR',
+            'PRODUCT_ERROR', 'QUANTITY_ERROR', 'REVENUE_ERROR') THEN product_id END AS product_id,
+       quantity_sold AS quantity,
+       CASE WHEN isfinite(revenue) THEN TRY_CAST(CAST(revenue AS VARCHAR) AS DECIMAL(18,2)) END AS revenue
+FROM ({DECODED_SALE_MESSAGES_SQL}) d
+"""
+
+CLEAN_STREAM_SALES_SQL = cleaning_sql(TYPED_STREAM_SALES_SQL, "sale_millis", "epoch_ms(t)")
