@@ -105,3 +105,27 @@ def curated_stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated store table."""
     return curate(spark, tables_dir).stores
+
+
+# DuckDB SQL stating the same rules, for the unified and the enriched sales.
+def _sales_sql() -> str:
+    from tillwright.plans.batch_sales import CLEAN_BATCH_SALES_SQL
+    from tillwright.plans.stream_sales import CLEAN_STREAM_SALES_SQL
+
+    return f"SELECT * FROM ({CLEAN_BATCH_SALES_SQL}) b UNION ALL SELECT * FROM ({CLEAN_STREAM_SALES_SQL}) s"
+
+
+UNIFIED_SALES_SQL = _sales_sql()
+
+
+def _enriched_sql() -> str:
+    from tillwright.plans.stores import CLEAN_STORES_SQL
+
+    return f"""
+SELECT s.*, st.store_name, st.location, st.coordinates, st.was_repaired AS store_was_repaired,
+       st.loaded_at AS store_loaded_at
+FROM ({UNIFIED_SALES_SQL}) s JOIN ({CLEAN_STORES_SQL}) st USING (store_id)
+"""
+
+
+ENRICHED_SALES_SQL = _enriched_sql()

@@ -285,3 +285,100 @@ def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_continent_and_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curate(spark, tables_dir)
     return revenue_by_continent_and_season_df(c.sales, c.stores)
+
+
+# DuckDB SQL stating the same rules, one statement per report, over the raw tables.
+def _report_sql() -> dict[str, str]:
+    from tillwright.plans.model import ENRICHED_SALES_SQL, UNIFIED_SALES_SQL
+    from tillwright.plans.stores import CLEAN_STORES_SQL
+
+    base = f"""WITH sales AS ({UNIFIED_SALES_SQL}), stores AS ({CLEAN_STORES_SQL}),
+enriched AS ({ENRICHED_SALES_SQL}),
+positioned AS (
+  SELECT store_id,
+    CASE WHEN regexp_full_match(trim(lat_text), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim(lat_text) AS DOUBLE) END AS latitude,
+    CASE WHEN regexp_full_match(trim(lon_text), '[+-]?[0-9]+([.][0-9]+)?') THEN CAST(trim(lon_text) AS DOUBLE) END AS longitude
+  FROM (SELECT store_id,
+          CASE WHEN instr(coordinates, ',') > 0 THEN substring(coordinates, 2, instr(coordinates, ',') - 2)
+               ELSE substring(coordinates, 2) END AS lat_text,
+          CASE WHEN instr(coordinates, ',') > 0
+               THEN substring(substring(coordinates, instr(coordinates, ',') + 1), 1,
+                              length(substring(coordinates, instr(coordinates, ',') + 1)) - 1) END AS lon_text
+        FROM stores) p
+)"""
+
+    def continent(lat: str, lon: str) -> str:
+        return f"""CASE WHEN {lat} BETWEEN 7 AND 83 AND {lon} BETWEEN -170 AND -50 THEN 'North America'
+          WHEN {lat} BETWEEN -55 AND 15 AND {lon} BETWEEN -90 AND -30 THEN 'South America'
+          WHEN {lat} BETWEEN 35 AND 71 AND {lon} BETWEEN -25 AND 60 THEN 'Europe'
+          WHEN {lat} BETWEEN -35 AND 37 AND {lon} BETWEEN -20 AND 55 THEN 'Africa'
+          WHEN {lat} BETWEEN 0 AND 77 AND {lon} BETWEEN 25 AND 180 THEN 'Asia'
+          WHEN {lat} BETWEEN -50 AND 10 AND {lon} BETWEEN 110 AND 180 THEN 'Oceania'
+          ELSE 'Unknown' END"""
+
+    degree = continent("CAST(trunc(latitude) AS BIGINT)", "CAST(trunc(longitude) AS BIGINT)")
+    exact = continent("latitude", "longitude")
+    season = """CASE WHEN month(sale_ts) BETWEEN 3 AND 5 THEN 'Primavera' WHEN month(sale_ts) BETWEEN 6 AND 8 THEN 'Verano'
+          WHEN month(sale_ts) BETWEEN 9 AND 11 THEN 'Otoño' ELSE 'Invierno' END"""
+    totals = "sum(revenue) AS total_revenue, sum(quantity) AS total_quantity_sold"
+    store_totals = "(SELECT store_id, sum(revenue) AS total_revenue FROM enriched GROUP BY store_id)"
+    location_totals = "(SELECT location, sum(revenue) AS total_revenue FROM enriched GROUP BY location)"
+    product_totals = "(SELECT product_id, sum(quantity) AS total_sold FROM sales GROUP BY product_id)"
+    return {
+        "unified_sales": UNIFIED_SALES_SQL,
+        "enriched_sales": ENRICHED_SALES_SQL,
+        "top_stores": f"""{base}
+SELECT t.store_id, t.total_revenue, s.store_name, s.location, s.coordinates,
+       s.was_repaired AS store_was_repaired, s.loaded_at AS store_loaded_at
+FROM {store_totals} t JOIN stores s USING (store_id)
+WHERE t.total_revenue = (SELECT max(total_revenue) FROM {store_totals} m)""",
+        "units_on_date": f"""{base}
+SELECT TIMESTAMP '2025-03-25 00:00:00' AS sale_ts, sum(quantity) AS total_sold FROM sales
+WHERE sale_ts = TIMESTAMP '2025-03-25 00:00:00' HAVING count(*) > 0""",
+        "units_on_day": f"""{base}
+SELECT TIMESTAMP '2025-03-25 00:00:00' AS sale_ts, sum(quantity) AS total_sold FROM sales
+WHERE sale_ts >= TIMESTAMP '2025-03-25 00:00:00' AND sale_ts < TIMESTAMP '2025-03-26 00:00:00'
+HAVING count(*) > 0""",
+        "top_products": f"""{base}
+SELECT s.product_id, t.total_sold, s.sale_ts, s.store_id, s.quantity, s.revenue, s.was_repaired, s.loaded_at
+FROM sales s JOIN {product_totals} t USING (product_id)
+WHERE t.total_sold = (SELECT max(total_sold) FROM {product_totals} m)""",
+        "product_units": f"""{base}
+SELECT product_id, sum(quantity) AS total_sold, sum(revenue) AS total_revenue, count(*) AS sales
+FROM sales GROUP BY product_id""",
+        "sales_by_day": f"{base}\nSELECT CAST(sale_ts AS DATE) AS date_only, {totals} FROM enriched GROUP BY 1",
+        "sales_by_week": f"{base}\nSELECT weekofyear(sale_ts) AS week_of_year, {totals} FROM enriched GROUP BY 1",
+        "sales_by_month": f"{base}\nSELECT month(sale_ts) AS month, {totals} FROM enriched GROUP BY 1",
+        "sales_by_season": f"{base}\nSELECT {season} AS season, {totals} FROM enriched GROUP BY 1",
+        "store_daily_revenue": f"""{base}
+SELECT store_id, CAST(sale_ts AS DATE) AS date_only, {totals} FROM enriched GROUP BY 1, 2""",
+        "revenue_by_location": f"{base}\nSELECT * FROM {location_totals} l ORDER BY total_revenue DESC",
+        "top_locations": f"""{base}
+SELECT l.location, l.total_revenue, s.store_id, s.store_name, s.coordinates,
+       s.was_repaired AS store_was_repaired, s.loaded_at AS store_loaded_at
+FROM {location_totals} l JOIN stores s USING (location)
+WHERE l.total_revenue = (SELECT max(total_revenue) FROM {location_totals} m)""",
+        "revenue_by_continent": f"""{base}
+SELECT {degree} AS continent, sum(revenue) AS total_revenue
+FROM enriched JOIN positioned USING (store_id) GROUP BY 1 ORDER BY 1 DESC""",
+        "revenue_by_continent_exact": f"""{base}
+SELECT {exact} AS continent, sum(revenue) AS total_revenue
+FROM enriched JOIN positioned USING (store_id) GROUP BY 1 ORDER BY 1 DESC""",
+        "revenue_by_continent_and_season": f"""{base}
+SELECT {degree} AS continent, {season} AS season, {totals}
+FROM enriched JOIN positioned USING (store_id) GROUP BY 1, 2""",
+        "store_positions": f"""{base}
+SELECT s.store_id, s.coordinates, p.latitude, p.longitude FROM stores s JOIN positioned p USING (store_id)""",
+        "store_continents": f"""{base}
+SELECT store_id, {degree} AS continent_degree, {exact} AS continent_exact FROM positioned""",
+        "orphan_store_sales": f"""{base}
+SELECT store_id, count(*) AS sales, sum(quantity) AS total_quantity, sum(revenue) AS total_revenue
+FROM sales WHERE store_id NOT IN (SELECT store_id FROM stores) GROUP BY store_id""",
+        "store_revenue_totals": f"""{base}
+SELECT store_id, count(*) AS sales, sum(quantity) AS total_quantity, sum(revenue) AS total_revenue,
+       CAST(rank() OVER (ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
+FROM enriched GROUP BY store_id""",
+    }
+
+
+REPORT_SQL = _report_sql()
