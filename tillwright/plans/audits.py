@@ -240,3 +240,86 @@ def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curate(spark, tables_dir)
     return quartile_rows("batch", c.batch, True, True).unionByName(
         quartile_rows("stream", c.stream, True, True))
+
+
+# DuckDB SQL stating the same rules, for the audits over the raw tables.
+def _audit_sql() -> dict[str, str]:
+    from tillwright.plans.batch_sales import TYPED_BATCH_SALES_SQL, cleaning_sql
+    from tillwright.plans.stores import CLEAN_STORES_SQL, STORE_CELLS_SQL
+    from tillwright.plans.stream_sales import TYPED_STREAM_SALES_SQL
+
+    batch = (TYPED_BATCH_SALES_SQL, "sale_date", "make_timestamp(year(t), month(t), day(t), 0, 0, 0)")
+    stream = (TYPED_STREAM_SALES_SQL, "sale_millis", "epoch_ms(t)")
+
+    def per_source(final: str) -> str:
+        return (f"SELECT * FROM ({cleaning_sql(*batch, final.format(source='batch'))}) b UNION ALL "
+                f"SELECT * FROM ({cleaning_sql(*stream, final.format(source='stream'))}) s")
+
+    quartiles = """SELECT '{source}' AS source, 'quantity' AS column_name, CAST(q1q AS DECIMAL(18,2)) AS q1,
+       CAST(q3q AS DECIMAL(18,2)) AS q3, q1q - 1.5 * (q3q - q1q) AS lower, q3q + 1.5 * (q3q - q1q) AS upper
+FROM quartiles UNION ALL
+SELECT '{source}', 'revenue', q1r, q3r, q1r - 1.5 * (q3r - q1r), q3r + 1.5 * (q3r - q1r) FROM quartiles"""
+    funnel = """SELECT '{source}' AS source, (SELECT count(*) FROM typed) AS raw_rows,
+       (SELECT count(*) FROM typed WHERE store_id IS NOT NULL AND product_id IS NOT NULL) AS keyed_rows,
+       (SELECT count(*) FROM distinct_rows) AS distinct_rows, (SELECT count(*) FROM kept) AS kept_rows,
+       (SELECT count(*) FROM kept WHERE was_repaired) AS flagged_rows"""
+    fill_batch = """SELECT 'batch' AS source, 'date' AS column_name, strftime(fill_time, '%Y-%m-%d') AS fill_value,
+       (SELECT count(sale_date) FROM typed) AS valid_cells FROM fills
+UNION ALL SELECT 'batch', 'quantity', CAST(fill_quantity AS VARCHAR), (SELECT count(quantity) FROM typed) FROM fills
+UNION ALL SELECT 'batch', 'revenue', CAST(fill_revenue AS VARCHAR), (SELECT count(revenue) FROM typed) FROM fills"""
+    fill_stream = """SELECT 'stream' AS source, 'timestamp' AS column_name, CAST(fill_time AS VARCHAR) AS fill_value,
+       (SELECT count(sale_millis) FROM typed) AS valid_cells FROM fills
+UNION ALL SELECT 'stream', 'quantity', CAST(fill_quantity AS VARCHAR), (SELECT count(quantity) FROM typed) FROM fills
+UNION ALL SELECT 'stream', 'revenue', CAST(fill_revenue AS VARCHAR), (SELECT count(revenue) FROM typed) FROM fills"""
+    store_fills = " UNION ALL ".join(
+        f"""SELECT 'stores' AS source, '{c}' AS column_name,
+       (SELECT {c} FROM cells WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS fill_value,
+       (SELECT count({c}) FROM cells) AS valid_cells"""
+        for c in ("store_name", "location", "demographics"))
+    store_funnel = f"""SELECT 'stores' AS source, count(*) AS raw_rows, count(*) AS keyed_rows, count(*) AS distinct_rows,
+       count(*) AS kept_rows, count(*) FILTER (WHERE was_repaired) AS flagged_rows FROM ({CLEAN_STORES_SQL}) s"""
+
+    ws = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
+
+    def profile(table: str, cols: dict[str, str | None], tokens: str) -> str:
+        parts = []
+        for c, valid_re in cols.items():
+            t = f'trim("{c}", {ws})'
+            placeholder = f"(\"{c}\" IS NULL OR {t} = '' OR {t} = 'None' OR {t} IN ({tokens}))"
+            if valid_re is None:
+                junk = "FALSE"
+            else:
+                junk = valid_re.format(t=t)
+                junk = f"(NOT {placeholder} AND NOT coalesce({junk}, FALSE))"
+            parts.append(f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS total_cells,
+  count(*) FILTER (WHERE "{c}" IS NULL) AS null_cells,
+  count(*) FILTER (WHERE "{c}" IS NOT NULL AND {t} = '') AS empty_cells,
+  count(*) FILTER (WHERE {t} = 'None') AS none_cells,
+  count(*) FILTER (WHERE {t} IN ({tokens})) AS token_cells,
+  count(*) FILTER (WHERE {junk}) AS junk_cells,
+  count(*) FILTER (WHERE NOT {placeholder} AND NOT {junk}) AS valid_cells
+FROM {table}""")
+        return " UNION ALL ".join(parts)
+
+    sale_tokens = "'DATE_ERROR', 'STORE_ERROR', 'PRODUCT_ERROR', 'QUANTITY_ERROR', 'REVENUE_ERROR'"
+    store_tokens = "'STORE_ERROR', 'LOCATION_ERROR', 'DEMOGRAPHICS_ERROR'"
+    integer = "regexp_full_match({t}, '-?[0-9]{{1,18}}')"
+    sale_cols = {
+        "date": "(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({t}, '%Y-%m-%d') IS NOT NULL)",
+        "store_ID": integer, "product_ID": None, "quantity_Sold": integer,
+        "revenue": "(regexp_full_match({t}, '-?[0-9]+([.][0-9]{{1,2}})?') AND TRY_CAST({t} AS DECIMAL(18,2)) IS NOT NULL)",
+    }
+    return {
+        "quartiles_exact": f"SELECT source, column_name, q1, q3 FROM ({per_source(quartiles)}) q",
+        "iqr_fences": f"""SELECT source, column_name, q1, q3, CAST(lower AS DECIMAL(20,3)) AS lower,
+       CAST(upper AS DECIMAL(20,3)) AS upper FROM ({per_source(quartiles)}) q""",
+        "cleaning_funnel": f"{per_source(funnel)} UNION ALL {store_funnel}",
+        "cleaning_fill_values": f"""SELECT * FROM ({cleaning_sql(*batch, fill_batch)}) b
+UNION ALL SELECT * FROM ({cleaning_sql(*stream, fill_stream)}) s
+UNION ALL SELECT * FROM (WITH cells AS ({STORE_CELLS_SQL}) {store_fills}) st""",
+        "invalid_cell_profile": profile("csv_sale_rows", sale_cols, sale_tokens) + " UNION ALL "
+        + profile("store_rows", {"store_name": None, "location": None, "demographics": None}, store_tokens),
+    }
+
+
+AUDIT_SQL = _audit_sql()

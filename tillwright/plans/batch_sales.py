@@ -89,10 +89,11 @@ FROM (SELECT {_sql_cell('date')} AS d, {_sql_cell('store_ID')} AS s, {_sql_cell(
       FROM csv_sale_rows) cells
 """
 
-def cleaning_sql(typed_sql: str, time_col: str, sale_ts_sql: str) -> str:
+def cleaning_sql(typed_sql: str, time_col: str, sale_ts_sql: str, final: str = "SELECT * FROM kept") -> str:
     """DuckDB SQL for the five cleaning rules over a typed query with ``time_col``,
     ``store_id``, ``product_id``, ``quantity`` and ``revenue`` (invalid cells null).
-    ``sale_ts_sql`` turns the filled time ``t`` into the sale timestamp."""
+    ``sale_ts_sql`` turns the filled time ``t`` into the sale timestamp. ``final`` selects
+    from the stages ``typed``, ``fills``, ``distinct_rows``, ``quartiles`` and ``kept``."""
     return f"""
 WITH typed AS ({typed_sql}),
 fills AS (
@@ -122,10 +123,14 @@ quartiles AS (
   SELECT (SELECT min(v) FROM qty, n WHERE cum * 4 >= n.n) AS q1q, (SELECT min(v) FROM qty, n WHERE cum * 4 >= 3 * n.n) AS q3q,
          (SELECT min(v) FROM rev, n WHERE cum * 4 >= n.n) AS q1r, (SELECT min(v) FROM rev, n WHERE cum * 4 >= 3 * n.n) AS q3r
 )
-SELECT sale_ts, store_id, product_id, quantity, revenue, was_repaired, loaded_at
-FROM distinct_rows, quartiles
-WHERE (q1q IS NULL OR quantity BETWEEN q1q - 1.5 * (q3q - q1q) AND q3q + 1.5 * (q3q - q1q))
-  AND (q1r IS NULL OR revenue BETWEEN q1r - 1.5 * (q3r - q1r) AND q3r + 1.5 * (q3r - q1r))
+,
+kept AS (
+  SELECT sale_ts, store_id, product_id, quantity, revenue, was_repaired, loaded_at
+  FROM distinct_rows, quartiles
+  WHERE (q1q IS NULL OR quantity BETWEEN q1q - 1.5 * (q3q - q1q) AND q3q + 1.5 * (q3q - q1q))
+    AND (q1r IS NULL OR revenue BETWEEN q1r - 1.5 * (q3r - q1r) AND q3r + 1.5 * (q3r - q1r))
+)
+{final}
 """
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_SNAPSHOT_SCHEMA
+from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_ROW_COLUMNS, STORE_SNAPSHOT_SCHEMA
 from tillwright.session import fresh_path, shuffle_width
 from tillwright.sources.database import read_table_split, snapshot_table
 from tillwright.sources.files import compact_files, describe_dataset, land_csv, read_csv, read_json
@@ -87,3 +87,35 @@ def inspect_landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     dst = compact_files(spark, f"{out}/batch_id=*", fresh_path(spark, "compacted-sales"), 1,
                         SALE_MESSAGE_SCHEMA)
     return inspect_dataset(read_json(spark, dst))
+
+
+# DuckDB SQL stating what each landing returns when read back, over the raw tables.
+def _landing_sql() -> dict[str, str]:
+    from tillwright.plans.stream_sales import DECODED_SALE_MESSAGES_SQL
+
+    ws = "chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11)"
+
+    def trimmed(c: str, alias: str | None = None) -> str:
+        return f"nullif(trim(CAST(\"{c}\" AS VARCHAR), {ws}), '') AS \"{alias or c}\""
+
+    sale_cols = ("date", "store_ID", "product_ID", "quantity_Sold", "revenue")
+    decoded = f"SELECT timestamp, store_id, product_id, quantity_sold, revenue FROM ({DECODED_SALE_MESSAGES_SQL}) d"
+
+    def described(names_types: list[tuple[str, str]], table: str) -> str:
+        rows = ", ".join(f"('{n}', {i}, '{t}')" for i, (n, t) in enumerate(names_types, start=1))
+        return (f"SELECT column_name, CAST(ordinal AS INTEGER) AS ordinal, data_type, "
+                f"(SELECT count(*) FROM {table}) AS row_count FROM (VALUES {rows}) v(column_name, ordinal, data_type)")
+
+    return {
+        "land_sales_csv": f"SELECT {', '.join(trimmed(c) for c in sale_cols)} FROM csv_sale_rows",
+        "snapshot_stores": "SELECT " + ", ".join(trimmed(c) for c in STORE_ROW_COLUMNS) + " FROM store_rows",
+        "read_store_table": "SELECT store_id, store_name, location, demographics FROM store_rows",
+        "inspect_landed_csv": described([(c, "string") for c in sale_cols], "csv_sale_rows"),
+        "inspect_landed_json": described([("product_id", "string"), ("quantity_sold", "bigint"), ("revenue", "double"),
+                                          ("store_id", "bigint"), ("timestamp", "string")], "sale_messages"),
+        "ingest_sales_stream": decoded,
+        "compact_landed_sales": decoded,
+    }
+
+
+LANDING_SQL = _landing_sql()

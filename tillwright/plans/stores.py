@@ -45,12 +45,14 @@ def _sql_mode(col: str) -> str:
     return f"(SELECT {col} FROM cells WHERE {col} IS NOT NULL GROUP BY {col} ORDER BY count(*) DESC, {col} LIMIT 1)"
 
 
-CLEAN_STORES_SQL = f"""
-WITH cells AS (
+STORE_CELLS_SQL = f"""
   SELECT store_id, {_sql_cell('store_name')} AS store_name, {_sql_cell('location')} AS location,
          {_sql_cell('demographics')} AS demographics
   FROM store_rows
-),
+"""
+
+CLEAN_STORES_SQL = f"""
+WITH cells AS ({STORE_CELLS_SQL}),
 fills AS (SELECT {_sql_mode('store_name')} AS n, {_sql_mode('location')} AS l, {_sql_mode('demographics')} AS d)
 SELECT store_id, coalesce(store_name, n) AS store_name, coalesce(location, l) AS location,
        coalesce(demographics, d) AS coordinates,
