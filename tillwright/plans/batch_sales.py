@@ -76,7 +76,9 @@ def _sql_cell(col: str) -> str:
     return f"CASE WHEN {t} <> '' AND {t} NOT IN ({_TOKENS}) THEN {t} END"
 
 
-TYPED_BATCH_SALES_SQL = f"""
+def typed_batch_sales_sql(source: str = "csv_sale_rows", columns: tuple[str, ...] = CSV_SALE_COLUMNS) -> str:
+    d, s, p, q, r = columns
+    return f"""
 SELECT
   CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
        THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END AS sale_date,
@@ -84,11 +86,15 @@ SELECT
   p AS product_id,
   CASE WHEN regexp_full_match(q, '-?[0-9]{{1,18}}') THEN CAST(q AS BIGINT) END AS quantity,
   CASE WHEN regexp_full_match(r, '-?[0-9]+([.][0-9]{{1,2}})?') THEN TRY_CAST(r AS DECIMAL(18,2)) END AS revenue
-FROM (SELECT {_sql_cell('date')} AS d, {_sql_cell('store_ID')} AS s, {_sql_cell('product_ID')} AS p,
-             {_sql_cell('quantity_Sold')} AS q, {_sql_cell('revenue')} AS r
-      FROM csv_sale_rows) cells
+FROM (SELECT {_sql_cell(d)} AS d, {_sql_cell(s)} AS s, {_sql_cell(p)} AS p,
+             {_sql_cell(q)} AS q, {_sql_cell(r)} AS r
+      FROM {source}) cells
 """
 
+
+TYPED_BATCH_SALES_SQL = typed_batch_sales_sql()
+
+
 def cleaning_sql(typed_sql: str, time_col: str, sale_ts_sql: str, final: str = "SELECT * FROM kept") -> str:
     """DuckDB SQL for the five cleaning rules over a typed query with ``time_col``,
     ``store_id``, ``product_id``, ``quantity`` and ``revenue`` (invalid cells null).
