@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators import stats
-from tillwright.session import materialize
+from tillwright.session import materialize, run_concurrently
 
 SALES_COLUMNS = ("sale_ts", "store_id", "product_id", "quantity", "revenue", "was_repaired", "loaded_at")
 STORE_COLUMNS = ("store_id", "store_name", "location", "coordinates", "was_repaired", "loaded_at")
@@ -44,6 +44,18 @@ class CleaningRun:
     k: str = "1.5"
 
 
+def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = None, name: str = "sales") -> CleaningRun:
+    """The same run with step 5 redone on its step 4 table, with other fences: steps 1-4
+    are shared, so only the quartiles and the final filter are computed again."""
+    k = run.k if k is None else k
+    if exact == run.exact and str(k) == run.k:
+        return run
+    fences = {c: outlier_fences(run.distinct, c, k, exact) for c in run.fences}
+    kept = materialize(keep_inside(run.distinct, fences), f"{name}-curated")
+    return CleaningRun(typed=run.typed, keyed=run.keyed, distinct=run.distinct, kept=kept, fills=run.fills,
+                       fences=fences, exact=exact, k=str(k))
+
+
 def load_time(at: datetime | Column | None = None) -> Column:
     """One load timestamp shared by all rows: the given instant, or the query's start time."""
     if at is None:
@@ -134,7 +146,9 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
         load_time(loaded_at).alias("loaded_at"),
     )
     distinct = materialize(shaped.dropDuplicates(), f"{name}-distinct")
-    fences = {c: outlier_fences(distinct, c, k, exact) for c in ("quantity", "revenue")}
+    measures = ("quantity", "revenue")
+    fitted = run_concurrently(*[lambda c=c: outlier_fences(distinct, c, k, exact) for c in measures])
+    fences = dict(zip(measures, fitted))
     kept = materialize(keep_inside(distinct, fences), f"{name}-curated")
     return CleaningRun(typed=typed, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
                        fences=fences, exact=exact, k=str(k))

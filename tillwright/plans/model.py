@@ -12,11 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.operators.cleaning import SALES_COLUMNS, CleaningRun
+from tillwright.operators.cleaning import SALES_COLUMNS, CleaningRun, refence
 from tillwright.plans.batch_sales import clean_batch_sales
 from tillwright.plans.stores import clean_stores
 from tillwright.plans.stream_sales import clean_stream_sales, decoded_messages
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
+from tillwright.session import run_concurrently
 
 
 def align_schema(df: DataFrame, renames: dict[str, str], columns=SALES_COLUMNS) -> DataFrame:
@@ -76,13 +77,38 @@ def curate(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LO
     """Clean the three raw tables of ``tables_dir`` (once per session and settings)."""
     key = (spark.sparkContext.applicationId, tables_dir, loaded_at, exact)
     if key not in _CURATED:
-        batch = clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact)
-        stream = clean_stream_sales(decoded_messages(spark, tables_dir), loaded_at, exact)
-        stores = clean_stores(read_table(spark, tables_dir, "store_rows"), loaded_at)
+        batch, stream, stores = run_concurrently(
+            lambda: clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact),
+            lambda: clean_stream_sales(decoded_messages(spark, tables_dir), loaded_at, exact),
+            lambda: clean_stores(read_table(spark, tables_dir, "store_rows"), loaded_at),
+        )
         _CURATED[key] = Curated(batch, stream, stores)
     return _CURATED[key]
 
 
+_REFENCED: dict[tuple, CleaningRun] = {}
+
+
+def curated_run(spark: SparkSession, tables_dir: str, source: str, exact: bool) -> CleaningRun:
+    """The cleaning run of one feed with exact or approximate fences; steps 1-4 are
+    shared with the curated tables of the session."""
+    base = getattr(curate(spark, tables_dir), source)
+    key = (spark.sparkContext.applicationId, tables_dir, source, exact)
+    if key not in _REFENCED:
+        _REFENCED[key] = refence(base, exact, name=f"{source}-sales")
+    return _REFENCED[key]
+
+
+def clean_batch_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated batch sales as the job runs by default: one-pass approximate fences."""
+    return curated_run(spark, tables_dir, "batch", exact=False).kept
+
+
+def clean_stream_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated stream sales as the job runs by default: one-pass approximate fences."""
+    return curated_run(spark, tables_dir, "stream", exact=False).kept
+
+
 def unified_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate(spark, tables_dir).sales
 

@@ -8,6 +8,9 @@ executor never takes a materialised stage with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +62,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def run_concurrently(*tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent plan-building steps from separate driver threads, so their Spark
+    jobs are scheduled side by side instead of one after another; results in order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
