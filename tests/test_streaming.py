@@ -64,3 +64,38 @@ def test_lateness_profile_matches_brute_force(spark):
     got = {r.lateness_band: r.records for r in lateness_profile(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).collect()}
     assert got == {"under 1 minute": 2, "1 minute to 1 hour": 1, "1 hour to 1 day": 1, "1 to 3 days": 2,
                    "3 to 30 days": 1, "over 30 days": 1, "early": 1, "unknown": 2}
+
+
+def test_replayed_batch_replaces_its_own_output(spark, scratch):
+    from tillwright.schemas import SALE_MESSAGE_SCHEMA
+    from tillwright.streaming.ingest import land_batch
+
+    out = os.path.join(scratch, "replay")
+    rows = [("1", 1, "A", 2, 3.5), (None, None, None, None, None)]
+    batch = spark.createDataFrame(rows, SALE_MESSAGE_SCHEMA)
+    assert land_batch(batch, 4, out) == 2
+    assert land_batch(batch, 4, out) == 2  # the replay of batch 4
+    assert land_batch(spark.createDataFrame([], SALE_MESSAGE_SCHEMA), 5, out) == 0
+    assert read_landed(spark, out).count() == 2
+    assert not os.path.exists(os.path.join(out, "batch_id=5"))
+
+
+def test_encoded_messages_decode_back(spark):
+    from decimal import Decimal
+
+    from tillwright.sources.topic import encode_sale_messages
+
+    # Made-up sale rows, one all null and one with a quote in the product code.
+    rows = [(datetime(2024, 1, 1, 10, 0, 0, 123000), 7, 'AB"C-001', 3, Decimal("10.50")),
+            (None, None, None, None, None), (datetime(2025, 3, 25), 1, "X", 1, Decimal("0.00"))]
+    sales = spark.createDataFrame(rows, "sale_ts timestamp, store_id bigint, product_id string, "
+                                        "quantity bigint, revenue decimal(18,2)")
+    encoded = encode_sale_messages(sales)
+    values = [r.value for r in encoded.collect()]
+    assert values[1] == "{}"
+    assert '"revenue":10.50' in values[0] and '"revenue":0.00' in values[2]
+    decoded = decode_sale_values(encoded.select(encoded.value.cast("binary").alias("value"))).collect()
+    back = [(r.timestamp, r.store_id, r.product_id, r.quantity_sold,
+             None if r.revenue is None else Decimal(str(r.revenue)).quantize(Decimal("0.01"))) for r in decoded]
+    assert back == [("1704103200123", 7, 'AB"C-001', 3, Decimal("10.50")), (None,) * 5,
+                    ("1742860800000", 1, "X", 1, Decimal("0.00"))]

@@ -51,6 +51,21 @@ class BatchLog:
         log.info("landed micro-batch %d with %d rows", batch_id, rows)
 
 
+def land_batch(batch: DataFrame, batch_id: int, path: str, batch_log: BatchLog | None = None) -> int:
+    """Write one micro-batch as JSON lines to ``path/batch_id=N``, replacing what an
+    earlier attempt of the same batch wrote; an empty batch writes nothing. Returns the
+    row count. A failed write raises."""
+    if batch.isEmpty():
+        return 0
+    seen = Observation(f"landed_{batch_id}")
+    counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").json(f"{path}/batch_id={batch_id}")
+    rows = int(seen.get["rows"])
+    if batch_log is not None:
+        batch_log.record(batch_id, rows)
+    return rows
+
+
 def land_batches(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
                  available_now: bool = False, batch_log: BatchLog | None = None) -> StreamingQuery:
     """Start a query that appends each non-empty micro-batch of ``stream`` as JSON lines
@@ -62,12 +77,7 @@ def land_batches(stream: DataFrame, path: str, checkpoint: str, trigger: str | N
     batch_log = batch_log if batch_log is not None else BatchLog()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        seen = Observation(f"landed_{batch_id}")
-        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").json(f"{path}/batch_id={batch_id}")
-        batch_log.record(batch_id, int(seen.get["rows"]))
+        land_batch(batch, batch_id, path, batch_log)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
