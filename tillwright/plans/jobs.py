@@ -22,7 +22,7 @@ from tillwright.plans.stores import clean_stores
 from tillwright.plans.stream_sales import clean_stream_sales
 from tillwright.plans.tables import read_table
 from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_SNAPSHOT_SCHEMA
-from tillwright.session import fresh_path
+from tillwright.session import fresh_path, run_concurrently
 from tillwright.sources.database import read_jdbc, snapshot_table, write_jdbc
 from tillwright.sources.files import compact_files, land_csv, read_csv, read_json
 
@@ -133,15 +133,24 @@ def build_curated_zone(spark: SparkSession, tables_dir: str, loaded_at: datetime
     returns the curated batch, stream and store table folders (once per session)."""
     key = (spark.sparkContext.applicationId, tables_dir)
     if key not in _ZONES:
-        raw_csv = land_csv(read_table(spark, tables_dir, "csv_sale_rows"), fresh_path(spark, "raw-csv"))
-        landed, _ = land_sales_stream(spark, tables_dir, restarts=0)
-        compacted = compact_files(spark, f"{landed}/batch_id=*", fresh_path(spark, "compacted-sales"),
-                                  8, SALE_MESSAGE_SCHEMA)
-        snapshot = snapshot_table(read_table(spark, tables_dir, "store_rows"), fresh_path(spark, "raw-stores"))
         batch, stream, stores = (fresh_path(spark, n) for n in ("csv_data", "stream_data", "store_data"))
-        clean_batch_sales_job(spark, raw_csv, batch, loaded_at=loaded_at, show=show)
-        clean_stream_sales_job(spark, compacted, stream, loaded_at=loaded_at, show=show)
-        clean_stores_job(spark, snapshot, stores, loaded_at=loaded_at, show=show)
+
+        def batch_feed() -> None:
+            raw_csv = land_csv(read_table(spark, tables_dir, "csv_sale_rows"), fresh_path(spark, "raw-csv"))
+            clean_batch_sales_job(spark, raw_csv, batch, loaded_at=loaded_at, show=show)
+
+        def stream_feed() -> None:
+            landed, _ = land_sales_stream(spark, tables_dir, restarts=0)
+            compacted = compact_files(spark, f"{landed}/batch_id=*", fresh_path(spark, "compacted-sales"),
+                                      None, SALE_MESSAGE_SCHEMA)
+            clean_stream_sales_job(spark, compacted, stream, loaded_at=loaded_at, show=show)
+
+        def store_feed() -> None:
+            snapshot = snapshot_table(read_table(spark, tables_dir, "store_rows"), fresh_path(spark, "raw-stores"))
+            clean_stores_job(spark, snapshot, stores, loaded_at=loaded_at, show=show)
+
+        # The three feeds are independent until the reports join them.
+        run_concurrently(batch_feed, stream_feed, store_feed)
         _ZONES[key] = (batch, stream, stores)
     return _ZONES[key]
 

@@ -63,18 +63,21 @@ def land_csv(raw: DataFrame, dst: str) -> str:
     return write_csv(trim_fields(raw), dst, mode="overwrite")
 
 
-def compact_files(spark: SparkSession, src: str, dst: str, files: int = 1,
-                  schema: T.StructType | None = None) -> str:
+def compact_files(spark: SparkSession, src: str, dst: str, files: int | None = 1,
+                  schema: T.StructType | None = None, rows_per_file: int = 5_000_000) -> str:
     """Rewrite the JSON files under ``src`` as ``files`` uncompressed JSON files in ``dst``.
 
     ``dst`` is replaced; ``src`` is left as it is. A round-robin repartition spreads the
-    rows evenly, so pick ``files`` so that each file holds a task's worth of data.
+    rows evenly over the files, one writing task each. With ``files=None`` the count
+    follows the data: one file per ``rows_per_file`` rows (one counting pass first).
     """
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a folder other than its input")
     df = read_json(spark, src, schema)
     if schema is not None:
         df = df.select(*schema.fieldNames())
+    if files is None:
+        files = max(1, -(-df.count() // rows_per_file))
     write_json(df.repartition(files), dst, mode="overwrite", compression="none")
     return dst
 
