@@ -22,7 +22,7 @@ from tillwright.plans.stores import clean_stores
 from tillwright.plans.stream_sales import clean_stream_sales
 from tillwright.plans.tables import read_table
 from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_SNAPSHOT_SCHEMA
-from tillwright.session import fresh_path, run_concurrently
+from tillwright.session import fresh_path, run_concurrently, session_key
 from tillwright.sources.database import read_jdbc, snapshot_table, write_jdbc
 from tillwright.sources.files import compact_files, land_csv, read_csv, read_json
 
@@ -131,7 +131,7 @@ def build_curated_zone(spark: SparkSession, tables_dir: str, loaded_at: datetime
                        show: bool = False) -> tuple[str, str, str]:
     """Land the three raw inputs and run the three cleaning jobs on what was landed;
     returns the curated batch, stream and store table folders (once per session)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (session_key(spark), tables_dir)
     if key not in _ZONES:
         batch, stream, stores = (fresh_path(spark, n) for n in ("csv_data", "stream_data", "store_data"))
 

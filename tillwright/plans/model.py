@@ -17,7 +17,7 @@ from tillwright.plans.batch_sales import clean_batch_sales
 from tillwright.plans.stores import clean_stores
 from tillwright.plans.stream_sales import clean_stream_sales, decoded_messages
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
-from tillwright.session import run_concurrently
+from tillwright.session import run_concurrently, session_key
 
 
 def align_schema(df: DataFrame, renames: dict[str, str], columns=SALES_COLUMNS) -> DataFrame:
@@ -75,7 +75,7 @@ _CURATED: dict[tuple, Curated] = {}
 def curate(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME,
            exact: bool = True) -> Curated:
     """Clean the three raw tables of ``tables_dir`` (once per session and settings)."""
-    key = (spark.sparkContext.applicationId, tables_dir, loaded_at, exact)
+    key = (session_key(spark), tables_dir, loaded_at, exact)
     if key not in _CURATED:
         batch, stream, stores = run_concurrently(
             lambda: clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact),
@@ -93,7 +93,7 @@ def curated_run(spark: SparkSession, tables_dir: str, source: str, exact: bool)
     """The cleaning run of one feed with exact or approximate fences; steps 1-4 are
     shared with the curated tables of the session."""
     base = getattr(curate(spark, tables_dir), source)
-    key = (spark.sparkContext.applicationId, tables_dir, source, exact)
+    key = (session_key(spark), tables_dir, source, exact)
     if key not in _REFENCED:
         _REFENCED[key] = refence(base, exact, name=f"{source}-sales")
     return _REFENCED[key]

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -28,6 +29,11 @@ def workspace_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def session_key(spark: SparkSession) -> str:
+    """Identifies the running application, for caching tables built once per session."""
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the workspace, for one table of one run."""
     return f"{workspace_dir(spark)}/tillwright/{name}-{uuid.uuid4().hex}"
@@ -52,15 +58,18 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when its scan yields fewer partitions than
-    there are cores (a few large row groups), so per-row parsing runs in parallel.
+    """Spread a DataFrame over all cores when its scan yields fewer partitions than there
+    are cores (a few large row groups), so per-row parsing runs in parallel.
 
-    Inputs of real size already arrive in many splits and are returned unchanged, so
-    this adds no shuffle at scale.
+    Rows are hashed on all their columns: balanced even when one key is hot, and
+    deterministic on retry without the sort a round-robin split needs. Inputs of real
+    size already arrive in many splits and are returned unchanged, so this adds no
+    shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = int(spark.conf.get("spark.default.parallelism", "0") or 0) or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
     return df
 
 
