@@ -64,3 +64,15 @@ def test_continent_laws(curated):
     exact = reports.revenue_by_continent_df(s, st, "exact").agg(F.sum("total_revenue")).first()[0]
     by_season = reports.revenue_by_continent_and_season_df(s, st).agg(F.sum("total_revenue")).first()[0]
     assert deg == exact == by_season
+
+
+def test_product_ranking_and_repair_rates(curated):
+    s = curated.sales
+    ranking = reports.product_revenue_ranking_df(s).collect()
+    totals = sorted((r.total_revenue for r in ranking), reverse=True)
+    for r in ranking:
+        assert r.revenue_rank == 1 + sum(1 for t in totals if t > r.total_revenue)
+    rates = reports.store_repair_rate_df(curated.batch.kept, curated.stream.kept)
+    agg = rates.agg(F.sum("sales"), F.sum("repaired_sales")).first()
+    assert agg[0] == s.count()
+    assert agg[1] == s.where("was_repaired").count()

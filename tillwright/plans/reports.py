@@ -196,8 +196,34 @@ def orphan_store_sales_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def product_revenue_ranking_df(sales: DataFrame) -> DataFrame:
+    """Every product's revenue and units over both feeds with its revenue rank (ties
+    share a rank), ranked without a single-partition window."""
+    totals = product_totals(sales)
+    return descending_rank(totals, "total_revenue", "revenue_rank").select(
+        "product_id", "total_revenue", "total_sold", "sales", "revenue_rank")
+
+
+def store_repair_rate_df(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Per store and feed: curated sales, how many were repaired, and the repaired share."""
+    feeds = batch.withColumn("feed", F.lit("batch")).unionByName(stream.withColumn("feed", F.lit("stream")))
+    counted = feeds.groupBy("store_id", "feed").agg(
+        F.count(F.lit(1)).alias("sales"), F.count_if("was_repaired").alias("repaired_sales"))
+    return counted.withColumn(
+        "repaired_share", (F.col("repaired_sales").cast("decimal(20,4)") / F.col("sales")).cast("decimal(5,4)"))
+
+
 # Queries over a folder of raw tables: the curated tables are built once, then reported on.
 
+def product_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_revenue_ranking_df(curate(spark, tables_dir).sales)
+
+
+def store_repair_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curate(spark, tables_dir)
+    return store_repair_rate_df(c.batch.kept, c.stream.kept)
+
+
 def top_stores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curate(spark, tables_dir)
     return top_stores(c.sales, c.stores)
@@ -374,6 +400,10 @@ SELECT store_id, {degree} AS continent_degree, {exact} AS continent_exact FROM p
         "orphan_store_sales": f"""{base}
 SELECT store_id, count(*) AS sales, sum(quantity) AS total_quantity, sum(revenue) AS total_revenue
 FROM sales WHERE store_id NOT IN (SELECT store_id FROM stores) GROUP BY store_id""",
+        "product_revenue_ranking": f"""{base}
+SELECT product_id, sum(revenue) AS total_revenue, sum(quantity) AS total_sold, count(*) AS sales,
+       CAST(rank() OVER (ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
+FROM sales GROUP BY product_id""",
         "store_revenue_totals": f"""{base}
 SELECT store_id, count(*) AS sales, sum(quantity) AS total_quantity, sum(revenue) AS total_revenue,
        CAST(rank() OVER (ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
