@@ -23,7 +23,7 @@ def test_land_csv_trims_and_keeps_rows(spark, scratch):
 def test_compaction_writes_the_requested_files(spark, scratch):
     src, dst = os.path.join(scratch, "json-in"), os.path.join(scratch, "json-out")
     rows = [("1", 1, "A", 2, 3.5), ("1", 1, "A", 2, 3.5), (None, None, None, None, None)] * 20
-    write_json(spark.createDataFrame(rows, SALE_MESSAGE_SCHEMA).repartition(7), src, mode="overwrite")
+    write_json(spark.createDataFrame(rows, SALE_MESSAGE_SCHEMA).repartition(7), src)
     compact_files(spark, src, dst, files=3, schema=SALE_MESSAGE_SCHEMA)
     parts = [f for f in os.listdir(dst) if f.startswith("part-")]
     assert len(parts) == 3

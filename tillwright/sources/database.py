@@ -56,15 +56,16 @@ def read_table_split(table: DataFrame, column: str, lower: int, upper: int, spli
     return reduce(DataFrame.unionAll, parts)
 
 
-def snapshot_table(table: DataFrame, dst: str) -> str:
-    """Copy a whole table to the raw zone as headered CSV, replacing the last snapshot.
-    Every value becomes text, trimmed of outer white space; blanks become null."""
+def snapshot_table(table: DataFrame, dst: str, mode: str = "errorifexists") -> str:
+    """Copy a whole table to the raw zone as headered CSV (``mode="overwrite"`` replaces
+    the last snapshot). Every value becomes text, trimmed of outer white space; blanks
+    become null."""
     as_text = table.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in table.columns])
-    return write_csv(trim_fields(as_text), dst, mode="overwrite")
+    return write_csv(trim_fields(as_text), dst, mode=mode)
 
 
 def snapshot_jdbc_table(spark: SparkSession, url: str, table: str, dst: str, properties: dict | None = None,
                         column: str | None = None, lower: int | None = None, upper: int | None = None,
-                        splits: int | None = None) -> str:
+                        splits: int | None = None, mode: str = "errorifexists") -> str:
     """Copy a whole database table to the raw zone as headered CSV, read in key ranges."""
-    return snapshot_table(read_jdbc(spark, url, table, properties, column, lower, upper, splits), dst)
+    return snapshot_table(read_jdbc(spark, url, table, properties, column, lower, upper, splits), dst, mode)

@@ -18,8 +18,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Headered CSV folder; ``overwrite`` replaces it. Values are written as given."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Headered CSV folder; fails if it exists unless the caller passes another save mode
+    (``overwrite`` to replace it). Values are written as given."""
     (df.write.mode(mode).option("header", True)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -37,7 +38,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "append", compression: str | None = None) -> str:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> str:
     """JSON lines; null fields are left out of each object."""
     writer = df.write.mode(mode)
     if compression is not None:
@@ -58,16 +59,19 @@ def trim_fields(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def land_csv(raw: DataFrame, dst: str) -> str:
-    """Copy a CSV drop to the raw zone as headered CSV, trimming names and values."""
-    return write_csv(trim_fields(raw), dst, mode="overwrite")
+def land_csv(raw: DataFrame, dst: str, mode: str = "errorifexists") -> str:
+    """Copy a CSV drop to the raw zone as headered CSV, trimming names and values.
+    ``mode="overwrite"`` replaces an earlier landing at ``dst``."""
+    return write_csv(trim_fields(raw), dst, mode=mode)
 
 
 def compact_files(spark: SparkSession, src: str, dst: str, files: int | None = 1,
-                  schema: T.StructType | None = None, rows_per_file: int = 5_000_000) -> str:
+                  schema: T.StructType | None = None, rows_per_file: int = 5_000_000,
+                  mode: str = "errorifexists") -> str:
     """Rewrite the JSON files under ``src`` as ``files`` uncompressed JSON files in ``dst``.
 
-    ``dst`` is replaced; ``src`` is left as it is. A round-robin repartition spreads the
+    ``src`` is left as it is; ``dst`` must not exist unless ``mode="overwrite"`` is given
+    to replace it. A round-robin repartition spreads the
     rows evenly over the files, one writing task each. With ``files=None`` the count
     follows the data: one file per ``rows_per_file`` rows (one counting pass first).
     """
@@ -78,7 +82,7 @@ def compact_files(spark: SparkSession, src: str, dst: str, files: int | None = 1
         df = df.select(*schema.fieldNames())
     if files is None:
         files = max(1, -(-df.count() // rows_per_file))
-    write_json(df.repartition(files), dst, mode="overwrite", compression="none")
+    write_json(df.repartition(files), dst, mode=mode, compression="none")
     return dst
 
 

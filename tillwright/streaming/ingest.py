@@ -53,8 +53,9 @@ class BatchLog:
 
 def land_batch(batch: DataFrame, batch_id: int, path: str, batch_log: BatchLog | None = None) -> int:
     """Write one micro-batch as JSON lines to ``path/batch_id=N``, replacing what an
-    earlier attempt of the same batch wrote; an empty batch writes nothing. Returns the
-    row count. A failed write raises."""
+    earlier attempt of the same batch wrote (that folder is this batch's own output and
+    nothing else's); an empty batch writes nothing. Returns the row count. A failed write
+    raises."""
     if batch.isEmpty():
         return 0
     seen = Observation(f"landed_{batch_id}")
