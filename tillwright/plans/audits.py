@@ -309,7 +309,21 @@ FROM {table}""")
         "store_ID": integer, "product_ID": None, "quantity_Sold": integer,
         "revenue": "(regexp_full_match({t}, '-?[0-9]+([.][0-9]{{1,2}})?') AND TRY_CAST({t} AS DECIMAL(18,2)) IS NOT NULL)",
     }
+    from tillwright.plans.stream_sales import DECODED_SALE_MESSAGES_SQL
+
+    bands = "".join(f"WHEN late < {limit} THEN '{label}' " for label, limit in LATENESS_BANDS)
+    orders = "".join(f"WHEN late < {limit} THEN {i} " for i, (label, limit) in enumerate(LATENESS_BANDS, start=1))
+    late_sql = f"""
+SELECT CASE WHEN late IS NULL THEN {len(LATENESS_BANDS) + 2} WHEN late < 0 THEN 0 {orders}
+            ELSE {len(LATENESS_BANDS) + 1} END AS band_order,
+       CASE WHEN late IS NULL THEN 'unknown' WHEN late < 0 THEN 'early' {bands}ELSE 'over 30 days' END AS lateness_band,
+       count(*) AS records, min(late) AS min_lateness_ms, max(late) AS max_lateness_ms
+FROM (SELECT epoch_ms(r."timestamp") - CASE WHEN regexp_full_match(d.timestamp, '[0-9]+') AND length(d.timestamp) <= 18
+             AND TRY_CAST(d.timestamp AS BIGINT) <= 253402300799999 THEN TRY_CAST(d.timestamp AS BIGINT) END AS late
+      FROM sale_messages r JOIN ({DECODED_SALE_MESSAGES_SQL}) d USING ("partition", "offset")) l
+GROUP BY 1, 2 ORDER BY 1"""
     return {
+        "late_message_profile": late_sql,
         "quartiles_exact": f"SELECT source, column_name, q1, q3 FROM ({per_source(quartiles)}) q",
         "iqr_fences": f"""SELECT source, column_name, q1, q3, CAST(lower AS DECIMAL(20,3)) AS lower,
        CAST(upper AS DECIMAL(20,3)) AS upper FROM ({per_source(quartiles)}) q""",

@@ -209,8 +209,9 @@ def store_repair_rate_df(batch: DataFrame, stream: DataFrame) -> DataFrame:
     feeds = batch.withColumn("feed", F.lit("batch")).unionByName(stream.withColumn("feed", F.lit("stream")))
     counted = feeds.groupBy("store_id", "feed").agg(
         F.count(F.lit(1)).alias("sales"), F.count_if("was_repaired").alias("repaired_sales"))
-    return counted.withColumn(
-        "repaired_share", (F.col("repaired_sales").cast("decimal(20,4)") / F.col("sales")).cast("decimal(5,4)"))
+    # Share rounded half-up to four decimals in integer arithmetic: exact, no float step.
+    share = F.expr("CAST((repaired_sales * 20000 + sales) DIV (2 * sales) AS DECIMAL(10,0)) / 10000")
+    return counted.withColumn("repaired_share", share.cast("decimal(5,4)"))
 
 
 # Queries over a folder of raw tables: the curated tables are built once, then reported on.
@@ -315,8 +316,10 @@ def revenue_by_continent_and_season(spark: SparkSession, tables_dir: str) -> Dat
 
 # DuckDB SQL stating the same rules, one statement per report, over the raw tables.
 def _report_sql() -> dict[str, str]:
+    from tillwright.plans.batch_sales import CLEAN_BATCH_SALES_SQL
     from tillwright.plans.model import ENRICHED_SALES_SQL, UNIFIED_SALES_SQL
     from tillwright.plans.stores import CLEAN_STORES_SQL
+    from tillwright.plans.stream_sales import CLEAN_STREAM_SALES_SQL
 
     base = f"""WITH sales AS ({UNIFIED_SALES_SQL}), stores AS ({CLEAN_STORES_SQL}),
 enriched AS ({ENRICHED_SALES_SQL}),
@@ -404,6 +407,13 @@ FROM sales WHERE store_id NOT IN (SELECT store_id FROM stores) GROUP BY store_id
 SELECT product_id, sum(revenue) AS total_revenue, sum(quantity) AS total_sold, count(*) AS sales,
        CAST(rank() OVER (ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
 FROM sales GROUP BY product_id""",
+        "store_repair_rate": f"""{base},
+feeds AS (SELECT 'batch' AS feed, * FROM ({CLEAN_BATCH_SALES_SQL}) b
+          UNION ALL SELECT 'stream' AS feed, * FROM ({CLEAN_STREAM_SALES_SQL}) s)
+SELECT store_id, feed, count(*) AS sales, count(*) FILTER (WHERE was_repaired) AS repaired_sales,
+       CAST((count(*) FILTER (WHERE was_repaired) * 20000 + count(*)) // (2 * count(*)) / 10000 AS DECIMAL(5,4))
+         AS repaired_share
+FROM feeds GROUP BY store_id, feed""",
         "store_revenue_totals": f"""{base}
 SELECT store_id, count(*) AS sales, sum(quantity) AS total_quantity, sum(revenue) AS total_revenue,
        CAST(rank() OVER (ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
