@@ -34,13 +34,15 @@ def test_message_decoding(spark):
     values = [
         '{"timestamp": 1704544465103, "store_id": "17", "product_id": "A", "quantity_sold": 3, "revenue": "NaN"}',
         '{"timestamp": 1704544465103, "store_id": 7.5, "channel": "web", "quantity_sold": 2, "revenue": 2.675}',
+        '{"timestamp": 1704544465103, "store_id": 3, "product_id": 12, "quantity_sold": true}',
         '{"timestamp": 17045, "store_id": 1, "prod', "", "ping", "null", "{}", "<heartbeat/>",
     ]
     df = spark.createDataFrame([(v.encode(),) for v in values], "value binary")
     rows = decode_sale_values(df).collect()
     assert tuple(rows[0]) == ("1704544465103", None, "A", 3, None)
     assert tuple(rows[1]) == ("1704544465103", None, None, 2, 2.675)
-    for r in rows[2:]:
+    assert tuple(rows[2]) == ("1704544465103", 3, None, None, None)
+    for r in rows[3:]:
         assert tuple(r) == (None,) * 5
 
 

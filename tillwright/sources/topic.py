@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwright.schemas import SALE_MESSAGE_SCHEMA
 
 
-def decode_json(value: Column | str, schema=SALE_MESSAGE_SCHEMA) -> Column:
-    """Bytes (or text) to a struct with the declared schema.
+def decode_json(value: Column | str, schema=SALE_MESSAGE_SCHEMA,
+                strict_strings: tuple[str, ...] = ("product_id",)) -> Column:
+    """Bytes (or text) to a struct with the declared schema, in one parse.
 
     A field of the wrong JSON type is null on its own (``"17"`` in a number field);
     missing fields are null and unknown ones ignored; a value that is not a JSON object
-    gives a struct of nulls. A number is never NaN or infinite after decoding.
+    gives a struct of nulls. A number is never NaN or infinite after decoding. The
+    ``strict_strings`` fields keep only real JSON strings (a number or boolean there is
+    null); other string fields keep a number's digits.
     """
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(v.cast("string"), schema)
+    parse_schema = T.StructType([
+        T.StructField(f.name, T.VariantType()) if f.name in strict_strings else f for f in schema.fields
+    ])
+    parsed = F.from_json(v.cast("string"), parse_schema)
     fields = []
     for f in schema.fields:
         c = parsed[f.name]
-        if f.dataType.typeName() == "double":
+        if f.name in strict_strings:
+            c = F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
+        elif isinstance(f.dataType, T.DoubleType):
             c = F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
         fields.append(c.alias(f.name))
     return F.struct(*fields)
