@@ -10,7 +10,13 @@ A typed table holds every invalid cell as null (see ``tillwright.functions``). T
    on the output of step 4.
 
 Fill values and fences are scalar subqueries: Spark evaluates each once per query and
-inlines it as a literal, so nothing is collected to the driver and no join is needed.
+inlines it as a literal, so no statistic is joined back and none passes through Python
+(exact quartiles only fetch the split points of their work buckets, one per bucket).
+
+Three tables of a run are written to the workspace: the typed input (parsed once, read
+narrowly by every fill statistic), the step 4 rows (read by the quartiles and the final
+filter) and the curated output. Each write cuts the lineage, so a lost executor costs a
+re-read, not a re-run of the shuffles above it.
 """
 
 from __future__ import annotations
