@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tillwright.session import materialize, shuffle_width
 
 
+MAX_BUCKETS = 256
+
+
 def _bucket_of(v, splits: list, lo: int, hi: int):
     """Number of split points strictly below ``v``, as a balanced CASE tree (log n tests)."""
     if lo >= hi:
@@ -33,7 +36,9 @@ def weight_below(df: DataFrame, value: str, weight: str, buckets: int | None = N
     sees the same bucket assignment.
     """
     spark = df.sparkSession
-    n = max(2, buckets or shuffle_width(spark))
+    # Work buckets: the shuffle width, capped so the bucket expression stays small
+    # (log2(n) comparisons per value, about 2n expression nodes).
+    n = max(2, buckets or min(shuffle_width(spark), MAX_BUCKETS))
     present = df.where(F.col(value).isNotNull())
     probs = [i / n for i in range(1, n)]
     # n-1 split points (bounded by the bucket count, whatever the data size) fetched once,
