@@ -53,8 +53,8 @@ def test_approx_quartiles_rank_error(spark):
 def test_many_buckets_on_few_values(spark):
     values = [5, 5, 7, 1, 9, 9, 9, 2]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v bigint")
-    got = {r.id: r.rank for r in descending_rank(df, "v", "rank", buckets=256).collect()}
+    got = {r.id: r.rank for r in descending_rank(df, "v", "rank", buckets=64).collect()}
     assert got == {i: 1 + sum(1 for x in values if x > v) for i, v in enumerate(values)}
-    q1, q3 = exact_quantiles(df, "v", [(1, 4), (3, 4)], buckets=256)
+    q1, q3 = exact_quantiles(df, "v", [(1, 4), (3, 4)], buckets=64)
     row = spark.range(1).select(q1.alias("a"), q3.alias("b")).first()
     assert (row.a, row.b) == (_discrete(values, 1, 4), _discrete(values, 3, 4))
