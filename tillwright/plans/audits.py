@@ -16,7 +16,7 @@ from tillwright.operators.cleaning import CleaningRun, outlier_fences
 from tillwright.plans.batch_sales import type_batch_sales
 from tillwright.plans.model import curate
 from tillwright.plans.stores import STORE_TEXT_COLUMNS
-from tillwright.plans.tables import read_table
+from tillwright.plans.tables import read_raw
 from tillwright.schemas import CSV_SALE_COLUMNS
 from tillwright.sources.topic import decode_sale_values
 
@@ -168,12 +168,12 @@ SALE_FIELDS = ("sale_time", "store_id", "product_id", "quantity_sold", "revenue"
 # Queries over a folder of raw tables.
 
 def late_message_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness_profile(read_table(spark, tables_dir, "sale_messages"))
+    return lateness_profile(read_raw(spark, tables_dir, "sale_messages"))
 
 
 def invalid_cell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales = read_table(spark, tables_dir, "csv_sale_rows")
-    stores = read_table(spark, tables_dir, "store_rows")
+    sales = read_raw(spark, tables_dir, "csv_sale_rows")
+    stores = read_raw(spark, tables_dir, "store_rows")
     d, s, p, q, r = CSV_SALE_COLUMNS
     sale_cols = {d: parse_iso_date, s: parse_integer, p: None, q: parse_integer, r: parse_money}
     store_cols = {c: None for c in STORE_TEXT_COLUMNS}
@@ -183,12 +183,13 @@ def invalid_cell_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, tables_dir: str, column: str = "sale_date") -> DataFrame:
-    typed = type_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"))
+    typed = type_batch_sales(read_raw(spark, tables_dir, "csv_sale_rows"))
     return value_counts_as_text(typed, column)
 
 
 def distinct_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return copies_of_lines(read_table(spark, tables_dir, "csv_sale_rows"))
+    # Spread rows hash on all columns, which is also the grouping key: one shuffle in all.
+    return copies_of_lines(read_raw(spark, tables_dir, "csv_sale_rows"))
 
 
 def cleaning_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.parsing import midnight_utc, parse_integer, parse_iso_date, parse_money
 from tillwright.functions.validity import BATCH_SALE_TOKENS, is_valid, trim_ws
 from tillwright.operators.cleaning import CleaningRun, clean_sales
-from tillwright.plans.tables import read_table
+from tillwright.plans.tables import read_raw
 from tillwright.schemas import CSV_SALE_COLUMNS
 from tillwright.session import spread
 
@@ -56,7 +56,7 @@ def clean_batch_sales(raw: DataFrame, loaded_at: datetime | Column | None = None
 # Queries over a folder of raw tables.
 
 def typed_batch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return type_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"))
+    return type_batch_sales(read_raw(spark, tables_dir, "csv_sale_rows"))
 
 
 # DuckDB SQL stating the same rules, for the typed and the cleaned batch sales over ``csv_sale_rows``,

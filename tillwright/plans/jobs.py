@@ -20,7 +20,7 @@ from tillwright.plans.landing import land_sales_stream
 from tillwright.plans.model import union_sales
 from tillwright.plans.stores import clean_stores
 from tillwright.plans.stream_sales import clean_stream_sales
-from tillwright.plans.tables import read_table
+from tillwright.plans.tables import read_raw, read_table
 from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_SNAPSHOT_SCHEMA
 from tillwright.session import fresh_path, run_concurrently, session_key
 from tillwright.sources.database import read_jdbc, snapshot_table, write_jdbc
@@ -136,7 +136,7 @@ def build_curated_zone(spark: SparkSession, tables_dir: str, loaded_at: datetime
         batch, stream, stores = (fresh_path(spark, n) for n in ("csv_data", "stream_data", "store_data"))
 
         def batch_feed() -> None:
-            raw_csv = land_csv(read_table(spark, tables_dir, "csv_sale_rows"), fresh_path(spark, "raw-csv"))
+            raw_csv = land_csv(read_raw(spark, tables_dir, "csv_sale_rows"), fresh_path(spark, "raw-csv"))
             clean_batch_sales_job(spark, raw_csv, batch, loaded_at=loaded_at, show=show)
 
         def stream_feed() -> None:

@@ -14,7 +14,7 @@ from tillwright.session import fresh_path, shuffle_width
 from tillwright.sources.database import read_table_split, snapshot_table
 from tillwright.sources.files import compact_files, describe_dataset, land_csv, read_csv, read_json
 from tillwright.streaming.ingest import BatchLog, batch_counts, ingest_sales_stream, read_landed, run_checkpointed
-from tillwright.plans.tables import read_table, stream_glob
+from tillwright.plans.tables import read_raw, read_table, stream_glob
 
 # Bounds of the store key used to split a whole-table read into parallel ranges; rows
 # outside them are still read, by the open first and last ranges.
@@ -30,7 +30,7 @@ def inspect_dataset(df: DataFrame, preview_rows: int = 20, show: bool = True) ->
 
 def land_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the CSV drop (trimmed) and return it as read back: every column text."""
-    dst = land_csv(read_table(spark, tables_dir, "csv_sale_rows"), fresh_path(spark, "raw-csv"))
+    dst = land_csv(read_raw(spark, tables_dir, "csv_sale_rows"), fresh_path(spark, "raw-csv"))
     return read_csv(spark, dst, CSV_SALE_SCHEMA)
 
 

@@ -12,8 +12,7 @@ from tillwright.functions.parsing import from_epoch_millis, money_from_double, p
 from tillwright.functions.validity import STREAM_SALE_TOKENS, is_valid
 from tillwright.operators.cleaning import CleaningRun, clean_sales
 from tillwright.plans.batch_sales import cleaning_sql
-from tillwright.plans.tables import read_table
-from tillwright.session import spread
+from tillwright.plans.tables import read_raw
 from tillwright.sources.topic import decode_sale_values
 
 
@@ -44,14 +43,14 @@ def clean_stream_sales(decoded: DataFrame, loaded_at: datetime | Column | None =
 # Queries over a folder of raw tables.
 
 def decode_sale_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = read_table(spark, tables_dir, "sale_messages")
+    records = read_raw(spark, tables_dir, "sale_messages")
     return decode_sale_values(records, keep=("partition", "offset"))
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the sales topic dump, decoded (spread over the cores first when
     the dump arrives in fewer splits than there are cores)."""
-    return decode_sale_values(spread(read_table(spark, tables_dir, "sale_messages")))
+    return decode_sale_values(read_raw(spark, tables_dir, "sale_messages"))
 
 
 # DuckDB SQL stating the same rules, for the decoded and the cleaned stream sales over

@@ -6,6 +6,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.session import spread
+
 # Load time stamped on curated rows by the reproducible report queries. Jobs that load
 # real data pass the current time instead.
 REPORT_LOAD_TIME = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -19,6 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A raw table for row-by-row parsing: spread over the cores when its scan arrives in
+    fewer splits than there are cores (unchanged at scale)."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def stream_glob(tables_dir: str, name: str) -> str:
     """A glob naming one table for a file stream source (which needs a folder or glob)."""
     return table_path(tables_dir, name) + "*"

@@ -10,6 +10,7 @@ output folder belongs to one checkpoint.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.schemas import LANDED_SALE_COLUMNS, SALE_MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
+from tillwright.session import spread
 from tillwright.sources.topic import decode_sale_values
 
 log = logging.getLogger(__name__)
@@ -68,17 +70,19 @@ def land_batch(batch: DataFrame, batch_id: int, path: str, batch_log: BatchLog |
 
 
 def land_batches(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                 available_now: bool = False, batch_log: BatchLog | None = None) -> StreamingQuery:
+                 available_now: bool = False, batch_log: BatchLog | None = None,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start a query that appends each non-empty micro-batch of ``stream`` as JSON lines
     under ``path/batch_id=N``, checkpointing offsets in ``checkpoint``.
 
+    ``prepare`` turns each micro-batch into the rows to land (decoding, for instance).
     Fires every ``trigger`` interval, or once over everything available when
     ``available_now``; resumes from the checkpoint after a stop.
     """
     batch_log = batch_log if batch_log is not None else BatchLog()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, path, batch_log)
+        land_batch(prepare(batch) if prepare is not None else batch, batch_id, path, batch_log)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -112,6 +116,8 @@ def ingest_sales_stream(spark: SparkSession, path: str, checkpoint: str, source:
                         available_now: bool = False, trigger: str | None = DEFAULT_TRIGGER,
                         batch_log: BatchLog | None = None) -> StreamingQuery:
     """The whole job: subscribe, decode each value with the declared schema, land."""
-    records = read_messages(spark, source, source_path, options)
-    decoded = decode_sale_values(records)
-    return land_batches(decoded, path, checkpoint, trigger, available_now, batch_log)
+    records = read_messages(spark, source, source_path, options).select("value")
+    # Each micro-batch is decoded as a batch DataFrame, spread over the cores first when
+    # it arrives in fewer splits than there are cores (one topic partition, say).
+    return land_batches(records, path, checkpoint, trigger, available_now, batch_log,
+                        prepare=lambda batch: decode_sale_values(spread(batch)))
