@@ -99,3 +99,18 @@ def test_encoded_messages_decode_back(spark):
              None if r.revenue is None else Decimal(str(r.revenue)).quantize(Decimal("0.01"))) for r in decoded]
     assert back == [("1704103200123", 7, 'AB"C-001', 3, Decimal("10.50")), (None,) * 5,
                     ("1742860800000", 1, "X", 1, Decimal("0.00"))]
+
+
+def test_a_failed_write_fails_the_query(spark, scratch):
+    import pytest
+
+    topic = os.path.join(scratch, "topic-fail")
+    _records(spark, VALUES[:2], 0).write.parquet(os.path.join(topic, "part=0"))
+    # The landing folder lies under a plain file, so every write to it fails.
+    blocker = os.path.join(scratch, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    q = ingest_sales_stream(spark, os.path.join(blocker, "landed"), os.path.join(scratch, "checkpoint-fail"),
+                            source="parquet", source_path=f"{topic}/part=*", available_now=True)
+    with pytest.raises(Exception):
+        run_checkpointed(q)
