@@ -214,8 +214,34 @@ def store_repair_rate_df(batch: DataFrame, stream: DataFrame) -> DataFrame:
     return counted.withColumn("repaired_share", share.cast("decimal(5,4)"))
 
 
+def daily_feed_reconciliation_df(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Per calendar day (UTC): curated sales and revenue of each feed and the revenue gap
+    (batch minus stream), to spot days one feed missed. A day present in one feed only
+    shows zeros for the other."""
+    def per_day(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy(day_of("sale_ts").alias("date_only")).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_sales"), F.sum("revenue").cast(TOTAL).alias(f"{prefix}_revenue"))
+
+    # Both sides hold one row per day, so this full join is small whatever the volume.
+    joined = per_day(batch, "batch").join(per_day(stream, "stream"), "date_only", "full")
+    zero = F.lit(0).cast(TOTAL)
+    return joined.select(
+        "date_only",
+        F.coalesce("batch_sales", F.lit(0)).alias("batch_sales"),
+        F.coalesce("batch_revenue", zero).alias("batch_revenue"),
+        F.coalesce("stream_sales", F.lit(0)).alias("stream_sales"),
+        F.coalesce("stream_revenue", zero).alias("stream_revenue"),
+        (F.coalesce("batch_revenue", zero) - F.coalesce("stream_revenue", zero)).cast(TOTAL).alias("revenue_gap"),
+    )
+
+
 # Queries over a folder of raw tables: the curated tables are built once, then reported on.
 
+def daily_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curate(spark, tables_dir)
+    return daily_feed_reconciliation_df(c.batch.kept, c.stream.kept)
+
+
 def product_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_revenue_ranking_df(curate(spark, tables_dir).sales)
 
@@ -407,6 +433,15 @@ FROM sales WHERE store_id NOT IN (SELECT store_id FROM stores) GROUP BY store_id
 SELECT product_id, sum(revenue) AS total_revenue, sum(quantity) AS total_sold, count(*) AS sales,
        CAST(rank() OVER (ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
 FROM sales GROUP BY product_id""",
+        "daily_feed_reconciliation": f"""{base},
+b AS (SELECT CAST(sale_ts AS DATE) AS date_only, count(*) AS n, sum(revenue) AS r
+      FROM ({CLEAN_BATCH_SALES_SQL}) x GROUP BY 1),
+s AS (SELECT CAST(sale_ts AS DATE) AS date_only, count(*) AS n, sum(revenue) AS r
+      FROM ({CLEAN_STREAM_SALES_SQL}) y GROUP BY 1)
+SELECT date_only, coalesce(b.n, 0) AS batch_sales, coalesce(b.r, 0) AS batch_revenue,
+       coalesce(s.n, 0) AS stream_sales, coalesce(s.r, 0) AS stream_revenue,
+       coalesce(b.r, 0) - coalesce(s.r, 0) AS revenue_gap
+FROM b FULL JOIN s USING (date_only)""",
         "store_repair_rate": f"""{base},
 feeds AS (SELECT 'batch' AS feed, * FROM ({CLEAN_BATCH_SALES_SQL}) b
           UNION ALL SELECT 'stream' AS feed, * FROM ({CLEAN_STREAM_SALES_SQL}) s)
