@@ -112,10 +112,12 @@ def _json_field(name: str, text: Column, quoted: bool, token: str, u: Column, cu
 
 def generate_sale_messages(seeds: DataFrame, keys: Sequence[str], start: date = date(2024, 1, 1),
                            days: int = 731, stores: int = 100, seed: int = 0,
-                           rates: tuple[float, float, float] = SOURCE_RATES) -> DataFrame:
+                           rates: tuple[float, float, float] = SOURCE_RATES,
+                           keep: Sequence[str] = ()) -> DataFrame:
     """One sale message ``value`` (JSON text) per seed row, as the sales topic carries it:
     the sale time in epoch milliseconds (never dirty), then store, product, quantity and
-    revenue, each independently a JSON ``null``, ``""`` or its error token at ``rates``."""
+    revenue, each independently a JSON ``null``, ``""`` or its error token at ``rates``.
+    ``keep`` names seed columns to carry along (an offset, for instance)."""
     scale = 1_000_000
     p0, p1, p2 = rates
     cuts = [int(round(x * scale)) for x in (p0, p0 + p1, p0 + p1 + p2)]
@@ -139,4 +141,4 @@ def generate_sale_messages(seeds: DataFrame, keys: Sequence[str], start: date =
     ]
     body = F.concat(F.lit('{"timestamp": '), sale_ms.cast("string"), F.lit(", "),
                     F.concat_ws(", ", *parts), F.lit("}"))
-    return seeds.select(body.alias("value"))
+    return seeds.select(*keep, body.alias("value"), sale_ms.alias("sale_millis"))

@@ -89,7 +89,9 @@ def units_on_date(sales: DataFrame, day: date = DEFAULT_DAY, match: str = "insta
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("product_id").agg(
+    # product_id is a key of curated sales, never null; saying so keeps this aggregate
+    # identical wherever it is used, so one shuffle serves the maximum and the winners.
+    return sales.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_sold"),
         F.sum("revenue").cast(TOTAL).alias("total_revenue"),
         F.count(F.lit(1)).alias("sales"),
