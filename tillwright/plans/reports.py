@@ -1,9 +1,10 @@
 """Sales, time and geography reports over the unified sales and the store dimension.
 
-Reports that group by a store attribute (location, continent) or a time bucket first
-sum the sales per store and bucket, then join the much smaller per-store totals to the
-stores: the join handles one row per store (and bucket) instead of one per sale, and
-the partial aggregation absorbs hot stores before any shuffle.
+Reports that group by a store attribute (location, continent) first sum the sales per
+store, then join the much smaller per-store totals to the stores: the join handles one
+row per store instead of one per sale, and partial aggregation absorbs hot stores before
+any shuffle. Reports per time bucket instead filter the sales to known stores and sum
+per bucket, since stores times buckets would not shrink the data.
 """
 
 from __future__ import annotations
@@ -107,8 +108,18 @@ def top_products(sales: DataFrame) -> DataFrame:
 
 
 def sales_by(sales: DataFrame, stores: DataFrame, name: str, bucket: Column) -> DataFrame:
-    """Revenue and units per time bucket for sales of known stores."""
-    return _rollup(_known(_per_store(sales, **{name: bucket}), stores), name)
+    """Revenue and units per time bucket for sales of known stores.
+
+    Stores times buckets are often nearly as many as the sales, so a per-store partial
+    total would not shrink anything; the sales are filtered to known stores first (a
+    semi-join the planner broadcasts when the store keys are small) and then summed per
+    bucket, which partial aggregation reduces to a handful of rows per task.
+    """
+    known = sales.join(stores.select("store_id"), "store_id", "left_semi")
+    return known.groupBy(bucket.alias(name)).agg(
+        F.sum("revenue").cast(TOTAL).alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
+    )
 
 
 def sales_by_day_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
