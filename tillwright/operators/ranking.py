@@ -76,7 +76,11 @@ def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, in
     """Discrete quantiles as scalar Columns, one per ``(numerator, denominator)``: the
     smallest value v with at least that fraction of the non-null rows at or below v.
     Null without values. All fractions share one counting pass."""
-    counts = values.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+    # One row per distinct value, written once: the split points and the bucketed
+    # running sums then read this small table instead of aggregating the input again.
+    counts = materialize(
+        values.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w")), "value-counts"
+    )
     ranked = weight_below(counts, value, "_w", buckets)
     total = ranked.agg(F.sum("_w")).scalar()
     through = F.col("weight_below") + F.col("_w")
@@ -93,7 +97,9 @@ def descending_rank(df: DataFrame, value: str, rank_col: str = "rank",
     """Add ``rank_col`` = 1 + the number of rows with a strictly larger ``value``
     (ties share a rank), exactly as ``rank() OVER (ORDER BY value DESC)``, without a
     single-partition window. Rows with a null value get a null rank."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+    counts = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w")), "value-counts"
+    )
     ranked = weight_below(counts, value, "_w", buckets)
     total = ranked.agg(F.sum("_w")).scalar()
     ranks = ranked.select(

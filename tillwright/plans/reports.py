@@ -20,6 +20,7 @@ from tillwright.functions.parsing import midnight_utc
 from tillwright.operators.ranking import descending_rank
 from tillwright.operators.relational import on_date, top_with_ties
 from tillwright.plans.model import curate, store_attributes
+from tillwright.session import materialize
 
 TOTAL = "decimal(28,2)"
 DEFAULT_DAY = date(2025, 3, 25)
@@ -73,8 +74,9 @@ def top_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def store_revenue_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every known store's totals with its revenue rank (ties share a rank)."""
-    totals = store_totals(sales, stores)
+    """Every known store's totals with its revenue rank (ties share a rank). The totals
+    (one row per store) are written once, as the rank reads them several times."""
+    totals = materialize(store_totals(sales, stores), "store-totals")
     return descending_rank(totals, "total_revenue", "revenue_rank").select(
         "store_id", "sales", "total_quantity", "total_revenue", "revenue_rank"
     )
@@ -212,7 +214,7 @@ def orphan_store_sales_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def product_revenue_ranking_df(sales: DataFrame) -> DataFrame:
     """Every product's revenue and units over both feeds with its revenue rank (ties
     share a rank), ranked without a single-partition window."""
-    totals = product_totals(sales)
+    totals = materialize(product_totals(sales), "product-totals")
     return descending_rank(totals, "total_revenue", "revenue_rank").select(
         "product_id", "total_revenue", "total_sold", "sales", "revenue_rank")
 
