@@ -64,8 +64,9 @@ def store_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def top_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Stores with the highest total revenue, ties kept, with their store attributes."""
-    totals = store_totals(sales, stores).select("store_id", "total_revenue")
+    """Stores with the highest total revenue, ties kept, with their store attributes.
+    The per-store totals are written once and read by both the maximum and the filter."""
+    totals = materialize(store_totals(sales, stores).select("store_id", "total_revenue"), "store-totals")
     winners = top_with_ties(totals, "total_revenue")
     return winners.join(store_attributes(stores), "store_id").select(
         "store_id", "total_revenue", "store_name", "location", "coordinates",
@@ -157,7 +158,7 @@ def revenue_by_location_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def top_locations_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Highest-revenue locations, ties kept, with every store at them (sales or not)."""
-    winners = top_with_ties(location_totals(sales, stores), "total_revenue")
+    winners = top_with_ties(materialize(location_totals(sales, stores), "location-totals"), "total_revenue")
     return winners.join(store_attributes(stores), "location").select(
         "location", "total_revenue", "store_id", "store_name", "coordinates",
         "store_was_repaired", "store_loaded_at",
