@@ -114,3 +114,14 @@ def test_a_failed_write_fails_the_query(spark, scratch):
                             source="parquet", source_path=f"{topic}/part=*", available_now=True)
     with pytest.raises(Exception):
         run_checkpointed(q)
+
+
+def test_progress_reports_each_batch(spark, scratch):
+    from tillwright.streaming.ingest import progress_counts
+
+    topic = os.path.join(scratch, "topic-progress")
+    _records(spark, VALUES, 0).write.parquet(os.path.join(topic, "part=0"))
+    q = ingest_sales_stream(spark, os.path.join(scratch, "landed-progress"), os.path.join(scratch, "chk-progress"),
+                            source="parquet", source_path=f"{topic}/part=*", available_now=True)
+    run_checkpointed(q)
+    assert [n for _, n in progress_counts(q) if n] == [len(VALUES)]

@@ -58,12 +58,18 @@ def land_batch(batch: DataFrame, batch_id: int, path: str, batch_log: BatchLog |
     earlier attempt of the same batch wrote (that folder is this batch's own output and
     nothing else's); an empty batch writes nothing. Returns the row count. A failed write
     raises."""
-    if batch.isEmpty():
-        return 0
-    seen = Observation(f"landed_{batch_id}")
-    counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").json(f"{path}/batch_id={batch_id}")
-    rows = int(seen.get["rows"])
+    # Kept for the emptiness test and the write, so the source is read once per batch
+    # (memory and disk; a micro-batch is bounded by the trigger's offset limit).
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return 0
+        seen = Observation(f"landed_{batch_id}")
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("overwrite").json(f"{path}/batch_id={batch_id}")
+        rows = int(seen.get["rows"])
+    finally:
+        batch.unpersist()
     if batch_log is not None:
         batch_log.record(batch_id, rows)
     return rows
@@ -97,6 +103,12 @@ def run_checkpointed(query: StreamingQuery, timeout: float | None = None) -> Str
     return query
 
 
+def progress_counts(query: StreamingQuery) -> list[tuple[int, int]]:
+    """``(batch id, input rows)`` of the query's recent micro-batches, from its progress
+    reports (kept by Spark for the last few batches)."""
+    return [(p.batchId, p.numInputRows) for p in query.recentProgress]
+
+
 def read_landed(spark: SparkSession, path: str, with_batch_id: bool = False) -> DataFrame:
     """The landed dataset read back with its declared schema."""
     df = spark.read.schema(SALE_MESSAGE_SCHEMA).option("basePath", path).json(f"{path}/batch_id=*")
