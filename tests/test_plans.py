@@ -76,3 +76,14 @@ def test_product_ranking_and_repair_rates(curated):
     agg = rates.agg(F.sum("sales"), F.sum("repaired_sales")).first()
     assert agg[0] == s.count()
     assert agg[1] == s.where("was_repaired").count()
+
+
+def test_curated_tables_have_the_declared_schemas(curated):
+    from tillwright.schemas import CLEAN_SALES_SCHEMA, CLEAN_STORES_SCHEMA
+
+    def shape(schema):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    assert shape(curated.batch.kept.schema) == shape(CLEAN_SALES_SCHEMA)
+    assert shape(curated.stream.kept.schema) == shape(CLEAN_SALES_SCHEMA)
+    assert shape(curated.stores.schema) == shape(CLEAN_STORES_SCHEMA)

@@ -33,7 +33,6 @@ from tillwright.operators import stats
 from tillwright.session import materialize, run_concurrently
 
 SALES_COLUMNS = ("sale_ts", "store_id", "product_id", "quantity", "revenue", "was_repaired", "loaded_at")
-STORE_COLUMNS = ("store_id", "store_name", "location", "coordinates", "was_repaired", "loaded_at")
 
 
 @dataclass

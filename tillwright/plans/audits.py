@@ -86,12 +86,12 @@ def fill_report(source: str, run: CleaningRun, text: dict[str, Column]) -> DataF
             text[c].alias("fill_value"),
             F.col(f"n_{c}").alias("valid_cells"),
         )
-        for c, label in _labels(run, source).items()
+        for c, label in _labels(run).items()
     ]
     return _rows(counted, structs)
 
 
-def _labels(run: CleaningRun, source: str) -> dict[str, str]:
+def _labels(run: CleaningRun) -> dict[str, str]:
     names = {"sale_date": "date", "sale_millis": "timestamp"}
     return {c: names.get(c, c) for c in run.fills}
 
