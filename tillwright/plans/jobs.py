@@ -8,6 +8,7 @@ Curated tables are Parquet folders by default, or relational tables when a
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -125,6 +126,7 @@ def run_analysis(spark: SparkSession, analysis, batch: str | JdbcTarget, stream:
 
 
 _ZONES: dict[tuple, tuple[str, str, str]] = {}
+_ZONE_LOCK = threading.Lock()
 
 
 def build_curated_zone(spark: SparkSession, tables_dir: str, loaded_at: datetime | None = None,
@@ -132,6 +134,12 @@ def build_curated_zone(spark: SparkSession, tables_dir: str, loaded_at: datetime
     """Land the three raw inputs and run the three cleaning jobs on what was landed;
     returns the curated batch, stream and store table folders (once per session)."""
     key = (session_key(spark), tables_dir)
+    with _ZONE_LOCK:
+        return _build_zone_locked(spark, tables_dir, loaded_at, show, key)
+
+
+def _build_zone_locked(spark: SparkSession, tables_dir: str, loaded_at: datetime | None, show: bool,
+                       key: tuple) -> tuple[str, str, str]:
     if key not in _ZONES:
         batch, stream, stores = (fresh_path(spark, n) for n in ("csv_data", "stream_data", "store_data"))
 

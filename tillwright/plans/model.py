@@ -6,6 +6,7 @@ then every report reads them, as reports read the curated zone in production.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -70,12 +71,19 @@ class Curated:
 
 
 _CURATED: dict[tuple, Curated] = {}
+# Queries may run from several driver threads; each table set is built once.
+_BUILD_LOCK = threading.RLock()
 
 
 def curate(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME,
            exact: bool = True) -> Curated:
     """Clean the three raw tables of ``tables_dir`` (once per session and settings)."""
     key = (session_key(spark), tables_dir, loaded_at, exact)
+    with _BUILD_LOCK:
+        return _curate_locked(spark, tables_dir, loaded_at, exact, key)
+
+
+def _curate_locked(spark: SparkSession, tables_dir: str, loaded_at: datetime, exact: bool, key: tuple) -> Curated:
     if key not in _CURATED:
         batch, stream, stores = run_concurrently(
             lambda: clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact),
@@ -94,9 +102,10 @@ def curated_run(spark: SparkSession, tables_dir: str, source: str, exact: bool)
     shared with the curated tables of the session."""
     base = getattr(curate(spark, tables_dir), source)
     key = (session_key(spark), tables_dir, source, exact)
-    if key not in _REFENCED:
-        _REFENCED[key] = refence(base, exact, name=f"{source}-sales")
-    return _REFENCED[key]
+    with _BUILD_LOCK:
+        if key not in _REFENCED:
+            _REFENCED[key] = refence(base, exact, name=f"{source}-sales")
+        return _REFENCED[key]
 
 
 def clean_batch_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
