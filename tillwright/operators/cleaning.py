@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators import stats
-from tillwright.session import materialize, run_concurrently
+from tillwright.session import materialize
 
 SALES_COLUMNS = ("sale_ts", "store_id", "product_id", "quantity", "revenue", "was_repaired", "loaded_at")
 
@@ -55,7 +55,7 @@ def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = Non
     k = run.k if k is None else k
     if exact == run.exact and str(k) == run.k:
         return run
-    fences = {c: outlier_fences(run.distinct, c, k, exact) for c in run.fences}
+    fences = measure_fences(run.distinct, list(run.fences), k, exact)
     kept = materialize(keep_inside(run.distinct, fences), f"{name}-curated")
     return CleaningRun(typed=run.typed, keyed=run.keyed, distinct=run.distinct, kept=kept, fills=run.fills,
                        fences=fences, exact=exact, k=str(k))
@@ -99,6 +99,19 @@ def outlier_fences(df: DataFrame, col: str, k: float | str | Decimal = "1.5",
     return q1, q3, lower, upper
 
 
+def measure_fences(df: DataFrame, cols: list[str], k: float | str | Decimal = "1.5",
+                   exact: bool = False) -> dict[str, tuple[Column, Column, Column, Column]]:
+    """``(q1, q3, lower, upper)`` per column; exact quartiles of all columns share one
+    counting pass."""
+    if not exact:
+        return {c: outlier_fences(df, c, k, exact) for c in cols}
+    out = {}
+    for c, (q1, q3) in stats.exact_quartiles_by_column(df, list(cols)).items():
+        lower, upper = stats.iqr_bounds(q1, q3, k)
+        out[c] = (q1, q3, lower, upper)
+    return out
+
+
 def keep_inside(df: DataFrame, fences: dict[str, tuple[Column, Column, Column, Column]]) -> DataFrame:
     """Keep rows inside the inclusive fences of every column; a column without values
     has null fences and filters nothing."""
@@ -111,7 +124,7 @@ def keep_inside(df: DataFrame, fences: dict[str, tuple[Column, Column, Column, C
 def drop_outliers(df: DataFrame, cols: Sequence[str], k: float | str | Decimal = "1.5",
                   exact: bool = False) -> DataFrame:
     """Keep rows inside the inclusive fences of every column, all fitted on ``df``."""
-    return keep_inside(df, {c: outlier_fences(df, c, k, exact) for c in cols})
+    return keep_inside(df, measure_fences(df, list(cols), k, exact))
 
 
 def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column], Column],
@@ -151,9 +164,7 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
         load_time(loaded_at).alias("loaded_at"),
     )
     distinct = materialize(shaped.dropDuplicates(), f"{name}-distinct")
-    measures = ("quantity", "revenue")
-    fitted = run_concurrently(*[lambda c=c: outlier_fences(distinct, c, k, exact) for c in measures])
-    fences = dict(zip(measures, fitted))
+    fences = measure_fences(distinct, ["quantity", "revenue"], k, exact)
     kept = materialize(keep_inside(distinct, fences), f"{name}-curated")
     return CleaningRun(typed=typed, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
                        fences=fences, exact=exact, k=str(k))

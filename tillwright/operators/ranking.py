@@ -71,25 +71,57 @@ def weight_below(df: DataFrame, value: str, weight: str, buckets: int | None = N
     )
 
 
-def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]],
-                    buckets: int | None = None) -> list:
-    """Discrete quantiles as scalar Columns, one per ``(numerator, denominator)``: the
-    smallest value v with at least that fraction of the non-null rows at or below v.
-    Null without values. All fractions share one counting pass."""
-    # One row per distinct value, written once: the split points and the bucketed
-    # running sums then read this small table instead of aggregating the input again.
-    counts = materialize(
-        values.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w")), "value-counts"
+def exact_quantiles_by_column(df: DataFrame, cols: list[str], fractions: list[tuple[int, int]],
+                              buckets: int | None = None) -> dict[str, list]:
+    """Discrete quantiles of several numeric columns in one pass, as scalar Columns:
+    for each column and ``(numerator, denominator)``, the smallest value v with at least
+    that fraction of the column's non-null values at or below v (null without values).
+
+    The columns are stacked as ``(column, value)`` pairs and counted once; each column's
+    values get their own work buckets, and one aggregate picks every quantile.
+    """
+    spark = df.sparkSession
+    n = max(2, buckets or min(shuffle_width(spark), MAX_BUCKETS))
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_m"), F.col(c).cast("decimal(38,2)").alias("_v")) for i, c in enumerate(cols)
+    ])).alias("_p")
+    stacked = df.select(pairs).select("_p.*").where(F.col("_v").isNotNull())
+    # One row per column and distinct value, written once.
+    counts = materialize(stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_w")), "value-counts")
+    probs = [i / n for i in range(1, n)]
+    # n-1 split points per column (bounded by the bucket count) steer the work split only.
+    split_rows = counts.groupBy("_m").agg(F.percentile_approx("_v", probs, 1000).alias("s")).collect()
+    splits = {r["_m"]: sorted(r["s"]) for r in split_rows if r["s"] is not None}
+    bucket = F.lit(0)
+    for m, sp in splits.items():
+        bucket = F.when(F.col("_m") == m, F.lit(m * n) + _bucket_of(F.col("_v"), sp, 0, len(sp))).otherwise(bucket)
+    keyed = counts.withColumn("_bucket", bucket).repartition(n * max(1, len(cols)), "_bucket")
+    before = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(keyed.withColumn("_in_bucket", F.coalesce(F.sum("_w").over(before), F.lit(0))),
+                        "weight-below")
+    per_bucket = local.groupBy("_m", "_bucket").agg(F.sum("_w").alias("_bw"))
+    # At most n rows per column: small windows and a small broadcast.
+    by_column = Window.partitionBy("_m")
+    offsets = per_bucket.select(
+        "_m", "_bucket",
+        F.coalesce(F.sum("_bw").over(by_column.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.sum("_bw").over(by_column).alias("_total"),
     )
-    ranked = weight_below(counts, value, "_w", buckets)
-    total = ranked.agg(F.sum("_w")).scalar()
-    through = F.col("weight_below") + F.col("_w")
-    # All quantiles in one aggregate: one job, however many fractions.
+    ranked = local.join(F.broadcast(offsets), ["_m", "_bucket"])
+    through = F.col("_offset") + F.col("_in_bucket") + F.col("_w")
     picked = ranked.agg(F.struct(*[
-        F.min(F.when(through * F.lit(den) >= total * F.lit(num), F.col(value))).alias(f"q{i}")
-        for i, (num, den) in enumerate(fractions)
+        F.min(F.when((F.col("_m") == i) & (through * F.lit(den) >= F.col("_total") * F.lit(num)), F.col("_v")))
+        .alias(f"q{i}_{j}")
+        for i in range(len(cols)) for j, (num, den) in enumerate(fractions)
     ])).scalar()
-    return [picked[f"q{i}"] for i in range(len(fractions))]
+    return {c: [picked[f"q{i}_{j}"] for j in range(len(fractions))] for i, c in enumerate(cols)}
+
+
+def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]],
+                    buckets: int | None = None) -> list:
+    """Discrete quantiles of one column as scalar Columns (see ``exact_quantiles_by_column``)."""
+    return exact_quantiles_by_column(values, [value], fractions, buckets)[value]
 
 
 def descending_rank(df: DataFrame, value: str, rank_col: str = "rank",
