@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators import stats
-from tillwright.session import materialize
+from tillwright.session import materialize, run_concurrently
 
 SALES_COLUMNS = ("sale_ts", "store_id", "product_id", "quantity", "revenue", "was_repaired", "loaded_at")
 
@@ -101,15 +101,12 @@ def outlier_fences(df: DataFrame, col: str, k: float | str | Decimal = "1.5",
 
 def measure_fences(df: DataFrame, cols: list[str], k: float | str | Decimal = "1.5",
                    exact: bool = False) -> dict[str, tuple[Column, Column, Column, Column]]:
-    """``(q1, q3, lower, upper)`` per column; exact quartiles of all columns share one
-    counting pass."""
+    """``(q1, q3, lower, upper)`` per column. Exact quartiles of the columns are fitted
+    side by side from separate driver threads, each column in its own type."""
     if not exact:
         return {c: outlier_fences(df, c, k, exact) for c in cols}
-    out = {}
-    for c, (q1, q3) in stats.exact_quartiles_by_column(df, list(cols)).items():
-        lower, upper = stats.iqr_bounds(q1, q3, k)
-        out[c] = (q1, q3, lower, upper)
-    return out
+    fitted = run_concurrently(*[lambda c=c: outlier_fences(df, c, k, exact) for c in cols])
+    return dict(zip(cols, fitted))
 
 
 def keep_inside(df: DataFrame, fences: dict[str, tuple[Column, Column, Column, Column]]) -> DataFrame:

@@ -82,10 +82,14 @@ def exact_quantiles_by_column(df: DataFrame, cols: list[str], fractions: list[tu
     """
     spark = df.sparkSession
     n = max(2, buckets or min(shuffle_width(spark), MAX_BUCKETS))
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_m"), F.col(c).cast("decimal(38,2)").alias("_v")) for i, c in enumerate(cols)
-    ])).alias("_p")
-    stacked = df.select(pairs).select("_p.*").where(F.col("_v").isNotNull())
+    if len(cols) == 1:
+        # One column keeps its own type (a bigint compares and hashes faster than a decimal).
+        stacked = df.select(F.lit(0).alias("_m"), F.col(cols[0]).alias("_v")).where(F.col("_v").isNotNull())
+    else:
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_m"), F.col(c).cast("decimal(38,2)").alias("_v")) for i, c in enumerate(cols)
+        ])).alias("_p")
+        stacked = df.select(pairs).select("_p.*").where(F.col("_v").isNotNull())
     # One row per column and distinct value, written once.
     counts = materialize(stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_w")), "value-counts")
     probs = [i / n for i in range(1, n)]
