@@ -3,6 +3,7 @@ verified by the exact share of an item's shingles that the document has."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from tillwright.llm.hashing import mix, shingle_hashes
 from tillwright.session import materialize
 
-#: Two filters of 2**FILTER_BITS bits (1 MB each, whatever the input) tell documents and keys
+#: Two filters of 2**FILTER_BITS bits (4 MB each, whatever the input) tell documents and keys
 #: that no item shares; with very many items they let more through, and lose none.
-FILTER_BITS = 23
+FILTER_BITS = 25
 
 
 def _seeds(permutations: int) -> np.ndarray:
@@ -76,7 +77,7 @@ def _filter_of(items: DataFrame, column: str) -> bytes:
     return bits.tobytes()
 
 
-def _document_rows(words: int, permutations: int, bands: list[int], filters):
+def _document_rows(words: int, permutations: int, bands: list[int], least: int, filters):
     seeds = _seeds(permutations)
 
     def window_minima(hashes: np.ndarray, band: int) -> np.ndarray:
@@ -96,7 +97,7 @@ def _document_rows(words: int, permutations: int, bands: list[int], filters):
             for doc, text in zip(batch.column(0), batch.column(1)):
                 hashes = shingle_hashes(text.as_py(), words)
                 hits = _marked(hashes, marked_shingles)
-                if not hits.any():
+                if np.count_nonzero(hits) < least:
                     continue
                 signatures = [
                     _signature(np.unique(window_minima(permuted, band)), band, k)
@@ -134,10 +135,13 @@ def contained_items(
         "items",
     )
     bands = sorted(r[0] for r in sought.select("band").distinct().collect())
+    # No document with fewer shingles of items than this can hold enough of any item.
+    smallest = sought.agg(F.min(F.size("shingles"))).first()[0] or 1
+    least = max(1, math.ceil(threshold * smallest - 1e-9))
     filters = docs.sparkSession.sparkContext.broadcast([_filter_of(sought, "shingles"), _filter_of(sought, "keys")])
     candidates = materialize(
         docs.select("doc_id", "text").mapInArrow(
-            _document_rows(words, permutations, bands, filters),
+            _document_rows(words, permutations, bands, least, filters),
             f"doc_id {doc_type}, found array<long>, keys array<long>",
         ),
         "searched",

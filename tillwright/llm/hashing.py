@@ -7,11 +7,9 @@ fewer than k words has one shingle, its whole word sequence; a text without word
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,33 +25,44 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _IS_SEPARATOR = np.zeros(256, bool)
 _IS_SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
-_BYTE_VALUES = mix(_LOWER.astype(np.uint64) + np.uint64(1))
-_BYTE_VALUES[_IS_SEPARATOR] = 0
+PLAIN = mix(np.arange(1, 257, dtype=np.uint64))
+_CASELESS = PLAIN.copy()
+_CASELESS[65:91] = PLAIN[97:123]
+
+
+class Rolling:
+    """Hashes of any stretches of a block of bytes, from running sums of scaled byte values."""
+
+    _base = 0x9E3779B97F4A7C15
+    _up = _down = np.ones(1, np.uint64)
 
+    def __init__(self, data: np.ndarray, values: np.ndarray = PLAIN):
+        if len(data) >= len(self._up):
+            count = max(_BLOCK, len(data)) + 1
+            Rolling._up, Rolling._down = (self._powers(b, count) for b in (self._base, pow(self._base, -1, 1 << 64)))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values[data] * self._down[: len(data)], out=self._sums[1:])
 
-@lru_cache
-def _powers(bits: int) -> np.ndarray:
-    """The first ``2**bits`` powers of the multiplier."""
-    steps = np.full(1 << bits, _MULTIPLIER)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+    @staticmethod
+    def _powers(base: int, count: int) -> np.ndarray:
+        steps = np.full(count, base, np.uint64)
+        steps[0] = 1
+        return np.cumprod(steps, dtype=np.uint64)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._up[start] + (end - start).astype(np.uint64))
+
+
+def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    apart = np.ones(len(data) + 2, bool)
+    np.take(_IS_SEPARATOR, data, out=apart[1:-1])
+    edges = np.flatnonzero(apart[1:] != apart[:-1])
+    return edges[::2], edges[1::2]
 
 
 def _block_hashes(data: np.ndarray, leading: int | None) -> np.ndarray:
-    apart = _IS_SEPARATOR[data]
-    starts = np.flatnonzero(~apart & np.concatenate(([True], apart[:-1])))
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    body = data[starts[0] :]
-    starts = starts - starts[0]
-    spans = np.diff(starts, append=len(body))
-    offsets = np.arange(len(body)) - np.repeat(starts, spans)
-    values = _BYTE_VALUES[body] * _powers(int(spans.max()).bit_length())[offsets]
-    if leading:
-        values[offsets >= leading] = 0
-    return mix(np.add.reduceat(values, starts))
+    start, end = _word_bounds(data)
+    return Rolling(data, _CASELESS)(start, np.minimum(end, start + leading) if leading else end)
 
 
 def word_hashes(text: str | bytes | None, leading: int | None = None) -> np.ndarray:
@@ -95,6 +104,4 @@ def joined_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
 def word_lines(text: bytes) -> np.ndarray:
     """The number of the line that each word of :func:`word_hashes` stands in, from 0."""
     data = np.frombuffer(text, np.uint8)
-    apart = _IS_SEPARATOR[data]
-    starts = np.flatnonzero(~apart & np.concatenate(([True], apart[:-1])))
-    return np.searchsorted(np.flatnonzero(data == 10), starts)
+    return np.searchsorted(np.flatnonzero(data == 10), _word_bounds(data)[0])

@@ -22,35 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.hashing import mix
+from tillwright.llm.hashing import Rolling
 from tillwright.llm.linking import sent_if_small
 from tillwright.session import materialize
 
 #: Texts are read in blocks of so many starts, which bounds the memory of a task.
 BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
-
-
-class Rolling:
-    """Hashes of any substrings of a block, from running sums of scaled byte values."""
-
-    def __init__(self, data: np.ndarray):
-        if len(data) >= len(self.up):
-            type(self).up, type(self).down = (self._powers(b, len(data) + 1) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * self.down[: len(data)], out=self.sums[1:])
-
-    @staticmethod
-    def _powers(base: int, count: int) -> np.ndarray:
-        steps = np.full(count, base, np.uint64)
-        steps[0] = 1
-        return np.cumprod(steps, dtype=np.uint64)
-
-    up = down = np.ones(1, np.uint64)
-
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.up[start] + (end - start).astype(np.uint64))
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
