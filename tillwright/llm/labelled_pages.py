@@ -33,4 +33,6 @@ LABELLED_PAGES = [
     <ul><li>{_PLAIN}</li><li>{_PLAIN}</li><li>Tea.</li><li>Milk.</li><li>Salt.</li></ul><ol><li>First.</li><li>{_PLAIN}</li><li>Last.</li></ol></section>
     <section drop class="comments"><article class="comment"><p>{_LONG}</p><p>{_LONG}</p></article><article class="comment"><p>{_LONG}</p></article></section>
     <form drop><p>{_PLAIN}</p></form></main><aside><p>{_LONG}</p><p>{_PLAIN}</p></aside><div class="sidebar"><p>{_PLAIN}</p></div></body>""",
+    f"""<body drop><nav>{_LINKS}</nav><article keep><h1>A long read</h1>{f"<p>{_PLAIN}</p><p>Short.</p><p>{_LONG}</p>" * 20}<div drop class="ad"><p>{_PLAIN}</p></div></article>
+    <aside>{_LINKS}</aside><footer>{_PLAIN}</footer></body>""",
 ]
