@@ -22,7 +22,7 @@ def test_exact_quartiles_match_brute_force(spark):
     rng = random.Random(7)
     values = [rng.choice([1, 2, 2, 3, 5, 8, 13, 500]) + rng.randint(0, 40) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v bigint")
-    q1, q3 = exact_quantiles(df, "v", [(1, 4), (3, 4)], buckets=6)
+    q1, q3 = exact_quantiles(df, "v", [(1, 4), (3, 4)])
     got = spark.range(1).select(q1.alias("a"), q3.alias("b")).first()
     assert (got.a, got.b) == (_discrete(values, 1, 4), _discrete(values, 3, 4))
 
@@ -31,7 +31,7 @@ def test_exact_quartiles_match_brute_force(spark):
 @given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60))
 def test_descending_rank_matches_sql_rank(spark, values):
     df = spark.createDataFrame([(i, Decimal(v)) for i, v in enumerate(values)], "id bigint, v decimal(18,2)")
-    got = {r.id: r.rank for r in descending_rank(df, "v", "rank", buckets=4).collect()}
+    got = {r.id: r.rank for r in descending_rank(df, "v", "rank").collect()}
     want = {i: 1 + sum(1 for x in values if x > v) for i, v in enumerate(values)}
     assert got == want
 
@@ -53,8 +53,8 @@ def test_approx_quartiles_rank_error(spark):
 def test_many_buckets_on_few_values(spark):
     values = [5, 5, 7, 1, 9, 9, 9, 2]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v bigint")
-    got = {r.id: r.rank for r in descending_rank(df, "v", "rank", buckets=64).collect()}
+    got = {r.id: r.rank for r in descending_rank(df, "v", "rank").collect()}
     assert got == {i: 1 + sum(1 for x in values if x > v) for i, v in enumerate(values)}
-    q1, q3 = exact_quantiles(df, "v", [(1, 4), (3, 4)], buckets=64)
+    q1, q3 = exact_quantiles(df, "v", [(1, 4), (3, 4)])
     row = spark.range(1).select(q1.alias("a"), q3.alias("b")).first()
     assert (row.a, row.b) == (_discrete(values, 1, 4), _discrete(values, 3, 4))

@@ -43,8 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--table", default="stores")
     p.add_argument("--prop", action="append", default=[], help="JDBC property key=value")
     p.add_argument("--split-column", default="store_id")
-    p.add_argument("--lower", type=int, default=1)
-    p.add_argument("--upper", type=int, default=100_000)
+    p.add_argument("--lower", type=int, help="default: the least key in the table")
+    p.add_argument("--upper", type=int, help="default: the greatest key in the table")
     p.add_argument("--splits", type=int, default=8)
     p.add_argument("--mode", default="errorifexists")
     p.add_argument("dst")
@@ -61,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("compact", help="rewrite landed JSON as a chosen number of files")
     p.add_argument("src")
     p.add_argument("dst")
-    p.add_argument("--files", type=int, default=None, help="default: one file per 5M rows")
+    p.add_argument("--files", type=int, default=None, help="default: as many as the data needs")
     p.add_argument("--mode", default="errorifexists")
 
     for name, help_text in (("clean-batch", "clean the landed CSV drop"),

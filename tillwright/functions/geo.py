@@ -29,14 +29,14 @@ def latitude_text(coordinates: Column | str) -> Column:
     """Text from the second character to before the first comma (to the end without one)."""
     c = _c(coordinates)
     comma = F.instr(c, ",")
-    return F.when(comma > 0, F.substring(c, F.lit(2), comma - 2)).otherwise(F.substring(c, 2, 1 << 30))
+    return F.when(comma > 0, F.substring(c, F.lit(2), comma - 2)).otherwise(F.substring(c, F.lit(2), F.length(c)))
 
 
 def longitude_text(coordinates: Column | str) -> Column:
     """Text after the first comma without its last character; null without a comma."""
     c = _c(coordinates)
     comma = F.instr(c, ",")
-    rest = F.substring(c, comma + 1, F.lit(1 << 30))
+    rest = F.substring(c, comma + 1, F.length(c))
     return F.when(comma > 0, F.substring(rest, F.lit(1), F.length(rest) - 1))
 
 

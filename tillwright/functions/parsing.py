@@ -14,8 +14,8 @@ MONEY_RE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DIGITS_RE = r"^[0-9]+$"
 PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# Largest epoch-millisecond value accepted as a sale time (9999-12-31 23:59:59.999 UTC).
-MAX_EPOCH_MILLIS = 253402300799999
+# Largest epoch-millisecond value that a timestamp holds (it counts microseconds in 64 bits).
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def _c(col: Column | str) -> Column:
@@ -50,7 +50,7 @@ def money_from_double(col: Column | str) -> Column:
 
 
 def parse_epoch_millis_text(col: Column | str) -> Column:
-    """Epoch-millisecond digits as a long, else null (also beyond year 9999)."""
+    """Epoch-millisecond digits as a long, else null (also where a timestamp cannot hold them)."""
     c = _c(col)
     n = F.when(c.rlike(DIGITS_RE), c.try_cast("bigint"))
     return F.when(n <= F.lit(MAX_EPOCH_MILLIS), n)

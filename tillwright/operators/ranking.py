@@ -1,10 +1,9 @@
 """Order statistics over a whole column without sending it through one task.
 
 A global window (``Window.orderBy`` with no partition) moves every row into a single
-task. Instead, values are cut into buckets at approximate quantile split points,
-running sums are taken inside each bucket in parallel, and each bucket's offset comes
-from a table with one row per bucket. The buckets are only a work split: the results
-are exact whatever split points the sketch returns.
+task. Instead, Spark's range partitioning deals the distinct values out in order, running
+sums are taken inside each partition, and each partition is shifted by the total of those
+before it, from a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -12,131 +11,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.session import materialize, shuffle_width
+from tillwright.session import materialize
 
 
-MAX_BUCKETS = 256
-
-
-def _bucket_of(v, splits: list, lo: int, hi: int):
-    """Number of split points strictly below ``v``, as a balanced CASE tree (log n tests)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v > F.lit(splits[mid]), _bucket_of(v, splits, mid + 1, hi)).otherwise(
-        _bucket_of(v, splits, lo, mid)
-    )
-
-
-def weight_below(df: DataFrame, value: str, weight: str, buckets: int | None = None) -> DataFrame:
+def weight_below(df: DataFrame, value: str, weight: str) -> DataFrame:
     """Add ``weight_below``: the total ``weight`` of rows with a strictly smaller ``value``.
 
     ``df`` must hold each non-null ``value`` once (a value-count table, for instance);
-    rows with a null value are dropped. The result is materialised, so every consumer
-    sees the same bucket assignment.
+    rows with a null value are dropped. The partition of each value is written out, so every
+    consumer sees the same one.
     """
-    spark = df.sparkSession
-    # Work buckets: the shuffle width, capped so the bucket expression stays small
-    # (log2(n) comparisons per value, about 2n expression nodes).
-    n = max(2, buckets or min(shuffle_width(spark), MAX_BUCKETS))
     present = df.where(F.col(value).isNotNull())
-    probs = [i / n for i in range(1, n)]
-    # n-1 split points (bounded by the bucket count, whatever the data size) fetched once,
-    # like the sample a range partitioner takes; they only steer the work split.
-    row = present.select(F.percentile_approx(value, probs, 1000).alias("splits")).first()
-    splits = sorted(row["splits"]) if row is not None and row["splits"] is not None else []
-    keyed = present.withColumn("_bucket", _bucket_of(F.col(value), splits, 0, len(splits))).repartition(
-        n, "_bucket"
-    )
-    before = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = materialize(
-        keyed.withColumn("_in_bucket", F.coalesce(F.sum(weight).over(before), F.lit(0))),
-        "weight-below",
-    )
-    per_bucket = local.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_weight"))
-    # At most n rows (one per bucket): a single-task window and a broadcast stay small.
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_weight").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    ranged = materialize(present.repartitionByRange(value).withColumn("_part", F.spark_partition_id()), "value-ranges")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("_part").agg(F.sum(weight).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_shift")
     )
+    before = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        local.join(F.broadcast(offsets), "_bucket")
-        .withColumn("weight_below", F.col("_offset") + F.col("_in_bucket"))
-        .drop("_bucket", "_offset", "_in_bucket")
+        ranged.withColumn("_within", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+        .join(shifts, "_part")
+        .withColumn("weight_below", F.col("_shift") + F.col("_within"))
+        .drop("_part", "_shift", "_within")
     )
 
 
-def exact_quantiles_by_column(df: DataFrame, cols: list[str], fractions: list[tuple[int, int]],
-                              buckets: int | None = None) -> dict[str, list]:
-    """Discrete quantiles of several numeric columns in one pass, as scalar Columns:
-    for each column and ``(numerator, denominator)``, the smallest value v with at least
-    that fraction of the column's non-null values at or below v (null without values).
-
-    The columns are stacked as ``(column, value)`` pairs and counted once; each column's
-    values get their own work buckets, and one aggregate picks every quantile.
-    """
-    spark = df.sparkSession
-    n = max(2, buckets or min(shuffle_width(spark), MAX_BUCKETS))
-    if len(cols) == 1:
-        # One column keeps its own type (a bigint compares and hashes faster than a decimal).
-        stacked = df.select(F.lit(0).alias("_m"), F.col(cols[0]).alias("_v")).where(F.col("_v").isNotNull())
-    else:
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(i).alias("_m"), F.col(c).cast("decimal(38,2)").alias("_v")) for i, c in enumerate(cols)
-        ])).alias("_p")
-        stacked = df.select(pairs).select("_p.*").where(F.col("_v").isNotNull())
-    # One row per column and distinct value, written once.
-    counts = materialize(stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_w")), "value-counts")
-    probs = [i / n for i in range(1, n)]
-    # n-1 split points per column (bounded by the bucket count) steer the work split only.
-    split_rows = counts.groupBy("_m").agg(F.percentile_approx("_v", probs, 1000).alias("s")).collect()
-    splits = {r["_m"]: sorted(r["s"]) for r in split_rows if r["s"] is not None}
-    bucket = F.lit(0)
-    for m, sp in splits.items():
-        bucket = F.when(F.col("_m") == m, F.lit(m * n) + _bucket_of(F.col("_v"), sp, 0, len(sp))).otherwise(bucket)
-    keyed = counts.withColumn("_bucket", bucket).repartition(n * max(1, len(cols)), "_bucket")
-    before = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    local = materialize(keyed.withColumn("_in_bucket", F.coalesce(F.sum("_w").over(before), F.lit(0))),
-                        "weight-below")
-    per_bucket = local.groupBy("_m", "_bucket").agg(F.sum("_w").alias("_bw"))
-    # At most n rows per column: small windows and a small broadcast.
-    by_column = Window.partitionBy("_m")
-    offsets = per_bucket.select(
-        "_m", "_bucket",
-        F.coalesce(F.sum("_bw").over(by_column.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_bw").over(by_column).alias("_total"),
+def _value_weights(df: DataFrame, value: str) -> DataFrame:
+    """Each non-null value once, with the number of rows that have it as ``_w``."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+    return weight_below(counts, value, "_w")
+
+
+def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]]) -> list:
+    """Discrete quantiles of one column as scalar Columns: for each ``(numerator,
+    denominator)``, the smallest value with at least that fraction of the non-null values
+    at or below it (null without values)."""
+    ranked = _value_weights(values, value)
+    through = F.col("weight_below") + F.col("_w")
+    picked = (
+        ranked.withColumn("_total", ranked.agg(F.sum("_w")).scalar())
+        .agg(F.struct(*[
+            F.min(F.when(through * F.lit(den) >= F.col("_total") * F.lit(num), F.col(value))).alias(f"q{i}")
+            for i, (num, den) in enumerate(fractions)
+        ]))
+        .scalar()
     )
-    ranked = local.join(F.broadcast(offsets), ["_m", "_bucket"])
-    through = F.col("_offset") + F.col("_in_bucket") + F.col("_w")
-    picked = ranked.agg(F.struct(*[
-        F.min(F.when((F.col("_m") == i) & (through * F.lit(den) >= F.col("_total") * F.lit(num)), F.col("_v")))
-        .alias(f"q{i}_{j}")
-        for i in range(len(cols)) for j, (num, den) in enumerate(fractions)
-    ])).scalar()
-    return {c: [picked[f"q{i}_{j}"] for j in range(len(fractions))] for i, c in enumerate(cols)}
+    return [picked[f"q{i}"] for i in range(len(fractions))]
 
 
-def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]],
-                    buckets: int | None = None) -> list:
-    """Discrete quantiles of one column as scalar Columns (see ``exact_quantiles_by_column``)."""
-    return exact_quantiles_by_column(values, [value], fractions, buckets)[value]
-
-
-def descending_rank(df: DataFrame, value: str, rank_col: str = "rank",
-                    buckets: int | None = None) -> DataFrame:
+def descending_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1 + the number of rows with a strictly larger ``value``
     (ties share a rank), exactly as ``rank() OVER (ORDER BY value DESC)``, without a
     single-partition window. Rows with a null value get a null rank."""
-    counts = materialize(
-        df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w")), "value-counts"
-    )
-    ranked = weight_below(counts, value, "_w", buckets)
+    ranked = _value_weights(df, value)
     total = ranked.agg(F.sum("_w")).scalar()
     ranks = ranked.select(
         value, (F.lit(1) + total - F.col("weight_below") - F.col("_w")).cast("int").alias(rank_col)

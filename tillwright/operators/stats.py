@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.ranking import exact_quantiles_by_column
+from tillwright.operators.ranking import exact_quantiles
 
 # Relative rank error of the approximate quartiles: 1 / accuracy.
 APPROX_ACCURACY = 100_000
@@ -70,13 +70,13 @@ def approx_quartiles(df: DataFrame, col: str, accuracy: int = APPROX_ACCURACY) -
 def exact_quartiles(df: DataFrame, col: str) -> tuple[Column, Column]:
     """Discrete q1 and q3 as scalar Columns: the smallest value with at least 25% (75%)
     of the rows at or below it."""
-    q1, q3 = exact_quantiles_by_column(df, [col], [(1, 4), (3, 4)])[col]
+    q1, q3 = exact_quantiles(df, col, [(1, 4), (3, 4)])
     return q1, q3
 
 
 def exact_quartiles_by_column(df: DataFrame, cols: list[str]) -> dict[str, tuple[Column, Column]]:
     """Discrete q1 and q3 of several columns, all in one counting pass."""
-    return {c: (q[0], q[1]) for c, q in exact_quantiles_by_column(df, cols, [(1, 4), (3, 4)]).items()}
+    return {c: tuple(exact_quantiles(df, c, [(1, 4), (3, 4)])) for c in cols}
 
 
 def quartiles(df: DataFrame, col: str, exact: bool = False) -> tuple[Column, Column]:

@@ -320,7 +320,7 @@ SELECT CASE WHEN late IS NULL THEN {len(LATENESS_BANDS) + 2} WHEN late < 0 THEN
        CASE WHEN late IS NULL THEN 'unknown' WHEN late < 0 THEN 'early' {bands}ELSE 'over 30 days' END AS lateness_band,
        count(*) AS records, min(late) AS min_lateness_ms, max(late) AS max_lateness_ms
 FROM (SELECT epoch_ms(r."timestamp") - CASE WHEN regexp_full_match(d.timestamp, '[0-9]+') AND length(d.timestamp) <= 18
-             AND TRY_CAST(d.timestamp AS BIGINT) <= 253402300799999 THEN TRY_CAST(d.timestamp AS BIGINT) END AS late
+             AND TRY_CAST(d.timestamp AS BIGINT) <= 9223372036854775 THEN TRY_CAST(d.timestamp AS BIGINT) END AS late
       FROM sale_messages r JOIN ({DECODED_SALE_MESSAGES_SQL}) d USING ("partition", "offset")) l
 GROUP BY 1, 2 ORDER BY 1"""
     return {

@@ -10,16 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_ROW_COLUMNS, STORE_SNAPSHOT_SCHEMA
-from tillwright.session import fresh_path, shuffle_width
-from tillwright.sources.database import read_table_split, snapshot_table
+from tillwright.session import fresh_path
+from tillwright.sources.database import snapshot_table
 from tillwright.sources.files import compact_files, describe_dataset, land_csv, read_csv, read_json
 from tillwright.streaming.ingest import BatchLog, batch_counts, ingest_sales_stream, read_landed, run_checkpointed
 from tillwright.plans.tables import read_raw, read_table, stream_glob
 
-# Bounds of the store key used to split a whole-table read into parallel ranges; rows
-# outside them are still read, by the open first and last ranges.
-STORE_KEY_BOUNDS = (1, 100_000)
-
 
 def inspect_dataset(df: DataFrame, preview_rows: int = 20, show: bool = True) -> DataFrame:
     """Show the first rows for a reader and return the row count and schema as a table."""
@@ -42,14 +38,12 @@ def snapshot_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot the store table into the raw zone and return it as read back."""
     table = read_store_table(spark, tables_dir)
     dst = snapshot_table(table, fresh_path(spark, "raw-stores"))
-    return read_csv(spark, dst, STORE_SNAPSHOT_SCHEMA)
+    return read_csv(spark, dst, STORE_SNAPSHOT_SCHEMA, multi_line=True)
 
 
 def read_store_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole store table, read in parallel key ranges."""
-    lower, upper = STORE_KEY_BOUNDS
-    return read_table_split(read_table(spark, tables_dir, "store_rows"), "store_id", lower, upper,
-                            shuffle_width(spark))
+    """The whole store table in one scan, which Spark splits by file ranges."""
+    return read_table(spark, tables_dir, "store_rows")
 
 
 def land_sales_stream(spark: SparkSession, tables_dir: str, restarts: int = 1) -> tuple[str, BatchLog]:
@@ -84,7 +78,7 @@ def compact_landed_sales(spark: SparkSession, tables_dir: str, files: int = 1) -
 
 def inspect_landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, _ = land_sales_stream(spark, tables_dir, restarts=0)
-    dst = compact_files(spark, f"{out}/batch_id=*", fresh_path(spark, "compacted-sales"), 1,
+    dst = compact_files(spark, f"{out}/batch_id=*", fresh_path(spark, "compacted-sales"), None,
                         SALE_MESSAGE_SCHEMA)
     return inspect_dataset(read_json(spark, dst))
 

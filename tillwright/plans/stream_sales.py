@@ -48,8 +48,7 @@ def decode_sale_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of the sales topic dump, decoded (spread over the cores first when
-    the dump arrives in fewer splits than there are cores)."""
+    """Every record of the sales topic dump, decoded."""
     return decode_sale_values(read_raw(spark, tables_dir, "sale_messages"))
 
 
@@ -76,7 +75,7 @@ FROM (SELECT "partition", "offset",
 
 TYPED_STREAM_SALES_SQL = f"""
 SELECT CASE WHEN regexp_full_match(timestamp, '[0-9]+') AND length(timestamp) <= 18
-            AND TRY_CAST(timestamp AS BIGINT) <= 253402300799999 THEN TRY_CAST(timestamp AS BIGINT) END AS sale_millis,
+            AND TRY_CAST(timestamp AS BIGINT) <= 9223372036854775 THEN TRY_CAST(timestamp AS BIGINT) END AS sale_millis,
        store_id,
        CASE WHEN product_id <> '' AND product_id NOT IN ('None', 'TIMESTAMP_ERROR', 'STORE_ERROR',
             'PRODUCT_ERROR', 'QUANTITY_ERROR', 'REVENUE_ERROR') THEN product_id END AS product_id,

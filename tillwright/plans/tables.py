@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.session import spread
 
 # Load time stamped on curated rows by the reproducible report queries. Jobs that load
 # real data pass the current time instead.
@@ -22,9 +21,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw table for row-by-row parsing: spread over the cores when its scan arrives in
-    fewer splits than there are cores (unchanged at scale)."""
-    return spread(read_table(spark, tables_dir, name))
+    """A raw table as the ingestion jobs receive it."""
+    return read_table(spark, tables_dir, name)
 
 
 def stream_glob(tables_dir: str, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Session-level helpers: where intermediate tables go and how wide shuffles are.
+"""Session-level helpers: where intermediate tables go.
 
 Intermediate tables are written under the folder the cluster names in
 ``spark.checkpoint.dir``; it must be shared storage (HDFS, S3, ...), so a lost
@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -52,27 +51,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used for explicit range splits."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame over all cores when its scan yields fewer partitions than there
-    are cores (a few large row groups), so per-row parsing runs in parallel.
-
-    Rows are hashed on all their columns: balanced even when one key is hot, and
-    deterministic on retry without the sort a round-robin split needs. Inputs of real
-    size already arrive in many splits and are returned unchanged, so this adds no
-    shuffle at scale.
-    """
-    spark = df.sparkSession
-    cores = int(spark.conf.get("spark.default.parallelism", "0") or 0) or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return df
-
-
 def run_concurrently(*tasks: Callable[[], Any]) -> list[Any]:
     """Run independent plan-building steps from separate driver threads, so their Spark
     jobs are scheduled side by side instead of one after another; results in order."""

@@ -1,4 +1,4 @@
-"""Relational tables over JDBC, and the same key-range split for file tables.
+"""Relational tables over JDBC.
 
 A whole-table JDBC read is one task unless it is split on a numeric key. The split
 predicates below are the ones a partitioned JDBC read issues: strides between the
@@ -8,8 +8,6 @@ are still read exactly once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ def split_predicates(column: str, lower: int, upper: int, splits: int) -> list[s
     if splits <= 1 or upper <= lower:
         return ["1 = 1"]
     splits = min(splits, upper - lower)
+    if splits == 1:
+        return ["1 = 1"]
     stride = (upper - lower) // splits
     bounds = [lower + i * stride for i in range(1, splits)]
     preds = [f"{column} < {bounds[0]} OR {column} IS NULL"]
@@ -32,10 +32,15 @@ def split_predicates(column: str, lower: int, upper: int, splits: int) -> list[s
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               column: str | None = None, lower: int | None = None, upper: int | None = None,
               splits: int | None = None) -> DataFrame:
-    """Read a whole table; with ``column`` and bounds, in ``splits`` parallel ranges."""
+    """Read a whole table; with ``column``, in ``splits`` parallel ranges of that key between
+    the bounds, which default to the table's least and greatest key."""
     props = dict(properties or {})
     if column is None:
         return spark.read.jdbc(url, table, properties=props)
+    if lower is None or upper is None:
+        ends = spark.read.jdbc(url, f"(SELECT min({column}), max({column}) FROM {table}) ends", properties=props).first()
+        lower = (ends[0] or 0) if lower is None else lower
+        upper = (ends[1] or 0) if upper is None else upper
     return spark.read.jdbc(url, table, predicates=split_predicates(column, lower, upper, splits or 1),
                            properties=props)
 
@@ -46,16 +51,6 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
 
 
-def read_table_split(table: DataFrame, column: str, lower: int, upper: int, splits: int) -> DataFrame:
-    """A file table read as the union of the same key ranges a split JDBC read uses.
-
-    Each range is its own scan with the range pushed into the Parquet reader, so row
-    groups outside it are skipped; together the ranges return every row exactly once.
-    """
-    parts = [table.where(F.expr(p)) for p in split_predicates(column, lower, upper, splits)]
-    return reduce(DataFrame.unionAll, parts)
-
-
 def snapshot_table(table: DataFrame, dst: str, mode: str = "errorifexists") -> str:
     """Copy a whole table to the raw zone as headered CSV (``mode="overwrite"`` replaces
     the last snapshot). Every value becomes text, trimmed of outer white space; blanks

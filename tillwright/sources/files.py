@@ -66,23 +66,21 @@ def land_csv(raw: DataFrame, dst: str, mode: str = "errorifexists") -> str:
 
 
 def compact_files(spark: SparkSession, src: str, dst: str, files: int | None = 1,
-                  schema: T.StructType | None = None, rows_per_file: int = 5_000_000,
-                  mode: str = "errorifexists") -> str:
+                  schema: T.StructType | None = None, mode: str = "errorifexists") -> str:
     """Rewrite the JSON files under ``src`` as ``files`` uncompressed JSON files in ``dst``.
 
     ``src`` is left as it is; ``dst`` must not exist unless ``mode="overwrite"`` is given
     to replace it. A round-robin repartition spreads the
-    rows evenly over the files, one writing task each. With ``files=None`` the count
-    follows the data: one file per ``rows_per_file`` rows (one counting pass first).
+    rows evenly over the files, one writing task each. With ``files=None`` Spark merges small
+    partitions up to its advisory partition size, and each becomes a file.
     """
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("compaction must write to a folder other than its input")
     df = read_json(spark, src, schema)
     if schema is not None:
         df = df.select(*schema.fieldNames())
-    if files is None:
-        files = max(1, -(-df.count() // rows_per_file))
-    write_json(df.repartition(files), dst, mode=mode, compression="none")
+    spread_out = df.hint("rebalance") if files is None else df.repartition(files)
+    write_json(spread_out, dst, mode=mode, compression="none")
     return dst
 
 

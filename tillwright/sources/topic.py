@@ -23,7 +23,13 @@ def decode_json(value: Column | str, schema=SALE_MESSAGE_SCHEMA,
     parse_schema = T.StructType([
         T.StructField(f.name, T.VariantType()) if f.name in strict_strings else f for f in schema.fields
     ])
-    parsed = F.from_json(v.cast("string"), parse_schema)
+    # Read as an array, a value that holds anything but one object does not have one element.
+    listed = F.from_json(
+        F.concat(F.lit("["), v.cast("string"), F.lit("]")),
+        T.ArrayType(parse_schema),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    parsed = F.when(F.size(listed) == 1, listed[0])
     fields = []
     for f in schema.fields:
         c = parsed[f.name]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.schemas import LANDED_SALE_COLUMNS, SALE_MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
-from tillwright.session import spread
 from tillwright.sources.topic import decode_sale_values
 
 log = logging.getLogger(__name__)
@@ -129,7 +128,5 @@ def ingest_sales_stream(spark: SparkSession, path: str, checkpoint: str, source:
                         batch_log: BatchLog | None = None) -> StreamingQuery:
     """The whole job: subscribe, decode each value with the declared schema, land."""
     records = read_messages(spark, source, source_path, options).select("value")
-    # Each micro-batch is decoded as a batch DataFrame, spread over the cores first when
-    # it arrives in fewer splits than there are cores (one topic partition, say).
     return land_batches(records, path, checkpoint, trigger, available_now, batch_log,
-                        prepare=lambda batch: decode_sale_values(spread(batch)))
+                        prepare=decode_sale_values)
