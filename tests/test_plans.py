@@ -87,3 +87,10 @@ def test_curated_tables_have_the_declared_schemas(curated):
     assert shape(curated.batch.kept.schema) == shape(CLEAN_SALES_SCHEMA)
     assert shape(curated.stream.kept.schema) == shape(CLEAN_SALES_SCHEMA)
     assert shape(curated.stores.schema) == shape(CLEAN_STORES_SCHEMA)
+
+
+def test_a_store_report_cleans_stores_only(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    curated = model.Curated(spark, tables, model.REPORT_LOAD_TIME, exact=True)
+    assert curated.stores.count() > 0
+    assert set(curated._runs) == {"stores"}

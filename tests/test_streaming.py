@@ -125,3 +125,15 @@ def test_progress_reports_each_batch(spark, scratch):
                             source="parquet", source_path=f"{topic}/part=*", available_now=True)
     run_checkpointed(q)
     assert [n for _, n in progress_counts(q) if n] == [len(VALUES)]
+
+
+def test_a_backlog_lands_in_several_batches(spark, scratch):
+    # Made-up records, one per file.
+    source = f"{scratch}/backlog"
+    record = "cast(null as binary) key, cast('{\"timestamp\": 1}' as binary) value, 't' topic, 0 partition, id offset, timestamp_seconds(id) timestamp, 0 timestampType"
+    spark.sql(f"SELECT /*+ REPARTITION(3) */ {record} FROM range(6)").write.parquet(source)
+    batches = BatchLog()
+    query = ingest_sales_stream(spark, f"{scratch}/backlog-out", f"{scratch}/backlog-checkpoint", source="parquet", source_path=source,
+                                options={"maxFilesPerTrigger": 1}, available_now=True, batch_log=batches)
+    run_checkpointed(query)
+    assert len(batches.batches) == 3 and sum(n for _, n in batches.batches) == 6

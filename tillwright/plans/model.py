@@ -7,7 +7,6 @@ then every report reads them, as reports read the curated zone in production.
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +54,42 @@ def enrich_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class Curated:
-    batch: CleaningRun
-    stream: CleaningRun
-    stores_run: CleaningRun
+    """The curated tables of one folder; each feed is cleaned when a query first asks for it."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, loaded_at: datetime, exact: bool):
+        self._build = {
+            "batch": lambda: clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact),
+            "stream": lambda: clean_stream_sales(decoded_messages(spark, tables_dir), loaded_at, exact),
+            "stores": lambda: clean_stores(read_table(spark, tables_dir, "store_rows"), loaded_at),
+        }
+        # Queries may run from several driver threads; each feed is cleaned once.
+        self._locks = {feed: threading.Lock() for feed in self._build}
+        self._runs: dict[str, CleaningRun] = {}
+
+    def run(self, feed: str) -> CleaningRun:
+        """The cleaning run of ``batch``, ``stream`` or ``stores``."""
+        with self._locks[feed]:
+            if feed not in self._runs:
+                self._runs[feed] = self._build[feed]()
+            return self._runs[feed]
+
+    @property
+    def batch(self) -> CleaningRun:
+        return self.run("batch")
+
+    @property
+    def stream(self) -> CleaningRun:
+        return self.run("stream")
+
+    @property
+    def stores_run(self) -> CleaningRun:
+        return self.run("stores")
 
     @property
     def sales(self) -> DataFrame:
-        return union_sales(self.batch.kept, self.stream.kept)
+        batch, stream = run_concurrently(lambda: self.batch, lambda: self.stream)
+        return union_sales(batch.kept, stream.kept)
 
     @property
     def stores(self) -> DataFrame:
@@ -71,27 +97,20 @@ class Curated:
 
 
 _CURATED: dict[tuple, Curated] = {}
-# Queries may run from several driver threads; each table set is built once.
 _BUILD_LOCK = threading.RLock()
 
 
 def curate(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME,
            exact: bool = True) -> Curated:
-    """Clean the three raw tables of ``tables_dir`` (once per session and settings)."""
-    key = (session_key(spark), tables_dir, loaded_at, exact)
+    """The curated tables of ``tables_dir``, shared by the session's queries as long as the
+    folder's tables consist of the same files."""
+    tables = ("csv_sale_rows", "sale_messages", "store_rows")
+    files = tuple(f for t in tables for f in sorted(read_table(spark, tables_dir, t).inputFiles()))
+    key = (session_key(spark), tables_dir, loaded_at, exact, files)
     with _BUILD_LOCK:
-        return _curate_locked(spark, tables_dir, loaded_at, exact, key)
-
-
-def _curate_locked(spark: SparkSession, tables_dir: str, loaded_at: datetime, exact: bool, key: tuple) -> Curated:
-    if key not in _CURATED:
-        batch, stream, stores = run_concurrently(
-            lambda: clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact),
-            lambda: clean_stream_sales(decoded_messages(spark, tables_dir), loaded_at, exact),
-            lambda: clean_stores(read_table(spark, tables_dir, "store_rows"), loaded_at),
-        )
-        _CURATED[key] = Curated(batch, stream, stores)
-    return _CURATED[key]
+        if key not in _CURATED:
+            _CURATED[key] = Curated(spark, tables_dir, loaded_at, exact)
+        return _CURATED[key]
 
 
 _REFENCED: dict[tuple, CleaningRun] = {}
@@ -100,8 +119,8 @@ _REFENCED: dict[tuple, CleaningRun] = {}
 def curated_run(spark: SparkSession, tables_dir: str, source: str, exact: bool) -> CleaningRun:
     """The cleaning run of one feed with exact or approximate fences; steps 1-4 are
     shared with the curated tables of the session."""
-    base = getattr(curate(spark, tables_dir), source)
-    key = (session_key(spark), tables_dir, source, exact)
+    base = curate(spark, tables_dir).run(source)
+    key = (id(base), exact)  # the session's curated tables keep the run, and so its id
     with _BUILD_LOCK:
         if key not in _REFENCED:
             _REFENCED[key] = refence(base, exact, name=f"{source}-sales")

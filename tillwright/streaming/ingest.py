@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "5 seconds"
 
+#: What one micro-batch reads at most, by source, so that a long backlog lands in many batches.
+MOST_RECORDS_PER_TRIGGER = 5_000_000
+MOST_FILES_PER_TRIGGER = 100
+
 
 def read_messages(spark: SparkSession, source: str = "kafka", path: str | None = None,
                   options: dict | None = None) -> DataFrame:
@@ -33,9 +37,11 @@ def read_messages(spark: SparkSession, source: str = "kafka", path: str | None =
     ``source="kafka"`` needs ``kafka.bootstrap.servers`` and ``subscribe`` in
     ``options``; without ``startingOffsets`` a first run starts at the latest offset.
     Any file format (``"parquet"``, ``"json"``) reads a folder or glob of dumped records
-    with the same columns.
+    with the same columns. ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger`` in ``options``
+    changes how much a micro-batch reads.
     """
-    reader = spark.readStream.format(source).options(**(options or {}))
+    limit = {"maxOffsetsPerTrigger": MOST_RECORDS_PER_TRIGGER} if source == "kafka" else {"maxFilesPerTrigger": MOST_FILES_PER_TRIGGER}
+    reader = spark.readStream.format(source).options(**(limit | (options or {})))
     if source == "kafka":
         return reader.load()
     return reader.schema(TOPIC_RECORD_SCHEMA).load(path)
@@ -57,8 +63,8 @@ def land_batch(batch: DataFrame, batch_id: int, path: str, batch_log: BatchLog |
     earlier attempt of the same batch wrote (that folder is this batch's own output and
     nothing else's); an empty batch writes nothing. Returns the row count. A failed write
     raises."""
-    # Kept for the emptiness test and the write, so the source is read once per batch
-    # (memory and disk; a micro-batch is bounded by the trigger's offset limit).
+    # Kept for the emptiness test and the write, so the source is read once per batch; what
+    # one trigger reads is limited.
     batch = batch.persist()
     try:
         if batch.isEmpty():
