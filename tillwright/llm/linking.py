@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.components import connected_components
@@ -32,26 +32,23 @@ def link_groups(
     ``sketches(node, sketch)`` has something small for each node, by which ``may_link`` rules
     pairs out, and ``verify`` keeps the pairs ``(a, b)`` that truly are links.
 
-    Within a key, neighbours are compared first: in order of nodes, and in order of sketches,
-    where like stands by like. That joins most of a large group by one link per node. What is left
-    are keys whose nodes lie in several components; there, every node outside the most frequent
-    component is compared with all nodes of other components, so no link between
-    components is lost, and pairs within a component are never listed.
+    Within a key, every node is compared with the key's centre first: the node that shares its
+    keys with most others, such as the original of a family of edited copies. That joins most
+    of a large group by one link per node. What is left are keys whose nodes lie in several
+    components; there, every node outside the most frequent component is compared with all
+    nodes of other components, so no link between components is lost, and pairs within a
+    component are never listed.
     """
-    together = Window.partitionBy("key")
-    shared = materialize(
-        members.withColumn("_n", F.count("*").over(together)).where("_n > 1").select("key", "node").join(sketches, "node"),
-        "shared_keys",
-    )
-    row = F.struct("node", "sketch")
-    before = [F.lag(row).over(together.orderBy(*order)) for order in (["node"], ["sketch", "node"])]
-    beside = shared.select(row.alias("b"), F.array(*before).alias("before")).select("b", F.explode("before").alias("a"))
-    beside = beside.where(F.col("a").isNotNull() & may_link(F.col("a.sketch"), F.col("b.sketch")))
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(sizes, "key").join(sketches, "node").select("key", "node", "sketch", "n"), "shared_keys")
+    scores = shared.groupBy("node").agg(F.sum("n").alias("score"))
+    centres = shared.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", "node", "sketch")).alias("centre"))
+    beside = shared.join(centres, "key").where((F.col("node") != F.col("centre.node")) & may_link(F.col("centre.sketch"), F.col("sketch")))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return materialize(verify(materialize(pairs.distinct(), "pairs")), "verified")
 
-    links = verified(beside.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")))
+    links = verified(beside.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")))
     groups = connected_components(links)
     state = materialize(
         shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped_keys"
@@ -69,7 +66,9 @@ def link_groups(
         (F.col("x.component") != F.col("y.component")) & may_link(F.col("x.sketch"), F.col("y.sketch"))
     )
     further = verified(across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    return groups if further.isEmpty() else connected_components(links.unionByName(further))
+    if further.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(further))
 
 
 def without_repeats(docs: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:

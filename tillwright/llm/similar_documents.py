@@ -114,9 +114,9 @@ def similar_documents(docs: DataFrame, threshold: str = "0.8", words: int = 5) -
 
     def may_link(a: Column, b: Column) -> Column:
         # Every bit that only one of both has stands for a shingle that the other lacks.
-        shared = ones(lambda k: a["bits"][k].bitwiseAND(b["bits"][k]))
+        shared = ones(lambda k: a[f"bits{k}"].bitwiseAND(b[f"bits{k}"]))
         overlap = F.least(a["n"] - a["ones"], b["n"] - b["ones"]) + shared
-        return limit.denominator * overlap >= limit.numerator * (a["n"] + b["n"] - overlap)
+        return (limit.denominator + limit.numerator) * overlap >= limit.numerator * (a["n"] + b["n"])
 
     def verify(pairs: DataFrame) -> DataFrame:
         needed = materialize(
@@ -125,9 +125,12 @@ def similar_documents(docs: DataFrame, threshold: str = "0.8", words: int = 5) -
         shingles = texts.join(sent_if_small(needed), "doc_id", "left_semi").mapInArrow(_shingled(words), "node long, shingles array<long>")
         return overlapping_pairs(pairs, materialize(shingles, "shingles"), limit)
 
+    # One field per bitmap word keeps the comparison of a pair small enough to be compiled.
+    bits = [F.col("bits")[k] for k in range(BITMAP_WORDS)]
+    sketch = F.struct(F.col("n_shingles").alias("n"), ones(bits.__getitem__).alias("ones"), *[x.alias(f"bits{k}") for k, x in enumerate(bits)])
     groups = link_groups(
         chosen.select("node", F.explode("tiles").alias("key")),
-        chosen.select("node", F.struct(F.col("n_shingles").alias("n"), ones(lambda k: F.col("bits")[k]).alias("ones"), "bits").alias("sketch")),
+        chosen.select("node", sketch.alias("sketch")),
         may_link,
         verify,
     )
