@@ -40,15 +40,20 @@ def link_groups(
     component are never listed.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(sizes, "key").join(sketches, "node").select("key", "node", "sketch", "n"), "shared_keys")
+    shared = materialize(members.join(sizes, "key").select("key", "node", "n"), "shared_keys")
     scores = shared.groupBy("node").agg(F.sum("n").alias("score"))
-    centres = shared.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", "node", "sketch")).alias("centre"))
-    beside = shared.join(centres, "key").where((F.col("node") != F.col("centre.node")) & may_link(F.col("centre.sketch"), F.col("sketch")))
+    centres = shared.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", "node")).alias("centre"))
+    beside = shared.join(centres, "key").where("node <> centre.node")
+    beside = beside.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    # Sketches are wide next to keys, so they travel only with pairs and with keys still in question.
+    beside = beside.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a").join(
+        sketches.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b"
+    )
 
     def verified(pairs: DataFrame) -> DataFrame:
         return materialize(verify(materialize(pairs.distinct(), "pairs")), "verified")
 
-    links = verified(beside.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")))
+    links = verified(beside.where(may_link(F.col("one"), F.col("other"))).select("a", "b"))
     groups = connected_components(links)
     state = materialize(
         shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped_keys"
@@ -60,7 +65,7 @@ def link_groups(
         .select("key", "main"),
         "mixed_keys",
     )
-    everyone = state.join(mixed, "key")
+    everyone = state.join(mixed, "key").join(sketches, "node")
     one, other = everyone.where("component <> main").alias("x"), everyone.alias("y")
     across = one.join(other, F.col("x.key") == F.col("y.key")).where(
         (F.col("x.component") != F.col("y.component")) & may_link(F.col("x.sketch"), F.col("y.sketch"))
