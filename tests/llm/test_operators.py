@@ -94,6 +94,17 @@ def test_repeated_lines_and_paragraphs_stay_once(docs, texts):
         assert [left[3 * i + 1]["text"] for i in (9, 10, 11)] == [""] * 3
 
 
+def test_passages_inside_longer_lines_stay_once(spark):
+    pick = random.Random(11)
+    passage = sentence(pick, 60).split()
+    changed = [*passage[:25], "changed", *passage[26:]]
+    around = [(sentence(pick, 90 + i), sentence(pick, 70)) for i in range(4)]
+    inner = [passage, passage, changed, [*passage[:30], "\n", *passage[30:]]]
+    rows = [(i, f"{a} {' '.join(p)} {b}\nend") for i, ((a, b), p) in enumerate(zip(around, inner))]
+    left = {r["doc_id"]: r["text"] for r in drop_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {0: rows[0][1]} | {i: f"{around[i][0]} {around[i][1]}\nend" for i in (1, 2, 3)}
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     pick = random.Random(2)
     items = [sentence(pick, n) for n in (15, 30, 59)]

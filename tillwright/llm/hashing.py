@@ -53,7 +53,8 @@ class Rolling:
         return mix((self._sums[end] - self._sums[start]) * self._up[start] + (end - start).astype(np.uint64))
 
 
-def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends."""
     apart = np.ones(len(data) + 2, bool)
     np.take(_IS_SEPARATOR, data, out=apart[1:-1])
     edges = np.flatnonzero(apart[1:] != apart[:-1])
@@ -61,7 +62,7 @@ def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_hashes(data: np.ndarray, leading: int | None) -> np.ndarray:
-    start, end = _word_bounds(data)
+    start, end = word_bounds(data)
     return Rolling(data, _CASELESS)(start, np.minimum(end, start + leading) if leading else end)
 
 
@@ -104,4 +105,4 @@ def joined_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
 def word_lines(text: bytes) -> np.ndarray:
     """The number of the line that each word of :func:`word_hashes` stands in, from 0."""
     data = np.frombuffer(text, np.uint8)
-    return np.searchsorted(np.flatnonzero(data == 10), _word_bounds(data)[0])
+    return np.searchsorted(np.flatnonzero(data == 10), word_bounds(data)[0])

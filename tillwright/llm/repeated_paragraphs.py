@@ -1,4 +1,5 @@
-"""Remove paragraphs that nearly repeat across documents, found by MinHash banding."""
+"""Remove paragraphs that nearly repeat across documents, found by MinHash banding, and
+passages that repeat within longer paragraphs."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.hashing import joined_hashes, mix, word_hashes, word_lines
 from tillwright.llm.linking import link_groups, sent_if_small, without_repeats
 from tillwright.llm.overlap import overlapping_pairs
+from tillwright.llm.shared_runs import cut_shared_runs
 from tillwright.session import materialize
 
 
@@ -80,12 +82,14 @@ def _wanted_shingles(words: int):
 
 
 def drop_repeated_paragraphs(docs: DataFrame, threshold: str = "0.8", words: int = 5) -> DataFrame:
-    """``(doc_id, text, n_removed)`` of every document, without paragraphs that occur earlier.
+    """``(doc_id, text, n_removed)`` of every document, without paragraphs and
+    passages that occur earlier; ``n_removed`` counts both.
 
     A paragraph is a line. Two of them link when the Jaccard similarity of their word shingles
     is the threshold or more; of each linked group the first by ``doc_id`` and place stays.
     Bands of minima are tuned to bring 995 of 1000 pairs at the threshold together, and exact
-    similarity decides. Paragraphs shorter than a shingle stay. A null text stays null;
+    similarity decides. From the paragraphs left, :func:`cut_shared_runs` cuts passages that stand
+    in unlike ones. Paragraphs shorter than a shingle stay. A null text stays null;
     ``doc_id`` is a whole number and unique.
     """
     limit = Fraction(threshold)
@@ -105,4 +109,5 @@ def drop_repeated_paragraphs(docs: DataFrame, threshold: str = "0.8", words: int
         return overlapping_pairs(pairs, shingles, limit)
 
     groups = link_groups(chosen, holders.select("node", F.lit(0).alias("sketch")), lambda a, b: F.lit(True), verify)
-    return without_repeats(docs.select("doc_id", "text"), found.select("doc_id", "line_no", "node"), groups)
+    left = without_repeats(docs.select("doc_id", "text"), found.select("doc_id", "line_no", "node"), groups)
+    return cut_shared_runs(materialize(left, "distinct_texts"))
