@@ -142,6 +142,16 @@ def test_fingerprints_keep_what_winnowing_promises(spark):
     assert (empty["like"], empty["text"], equal["like"]) == (1.0, "", 1.0)
 
 
+def test_fingerprints_survive_a_shift_in_text_without_spaces(spark):
+    pick = random.Random(4)
+    texts = ["".join(pick.choices(letters, k=1000)) for letters in ([chr(0x4E00 + i) for i in range(800)], "กขคงจฉชซ", "ABCDEFGHIJKLMNOP0123456789+/")]
+    rows = [(text, f"{text[0]}{text}", f"{text[::-1]}{text[400:420]}") for text in texts]
+    own, shifted, sharing = (fingerprints.gram_hashes(fingerprints.selected_grams(F.col(c))) for c in ("a", "b", "c"))
+    out = spark.createDataFrame(rows, "a string, b string, c string")
+    for r in out.select(fingerprints.likeness(own, shifted).alias("like"), F.size(F.array_intersect(own, sharing)).alias("common")).collect():
+        assert r["like"] > 0.95 and r["common"] >= 1
+
+
 def test_order_and_components(spark):
     numbers = spark.range(0, 1000, 3).repartition(7).withColumn("v", F.lit(2).cast("long"))
     assert in_order(numbers, [F.col("id")], "v").where("row_no <> id / 3 + 1 or running_total <> 2 * row_no").isEmpty()

@@ -1,7 +1,9 @@
 """Winnowed fingerprints of texts, with DataFrame functions only.
 
-A text is read as tokens, each run of up to 12 characters without white space; a gram is a
-few tokens in a row. Of every window of neighbouring grams the one with the least hash is
+A text is read as tokens; a gram is a few tokens in a row. A word of up to 24 characters is a
+token. In longer runs without white space, and in those with letters of a script that puts no
+spaces between words, a token starts at every character and has up to four, so a shift
+by one character changes no token but the first. Of every window of neighbouring grams the one with the least hash is
 kept, the rightmost of equal ones, with its position. Two texts that share ``grams + window - 1``
 tokens in a row therefore share a kept hash.
 """
@@ -11,7 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = r"\S{1,12}"
+#: Thai, Lao, Tibetan and Burmese, Khmer, Chinese and Japanese; ranges are tested faster than scripts.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_WORD = rf"(?<!\S)[^\s{_UNSPACED}]{{1,24}}+(?!\S)"
+#: The group is the token; what is matched is a word, or the one character to go on from.
+TOKEN = rf"(?=({_WORD}|\S{{1,4}}))(?:{_WORD}|\S)"
 #: The low bits of a packed value hold the gram's position, counted down from this number.
 _LAST = (1 << 26) - 1
 
@@ -23,7 +29,7 @@ def selected_grams(text: Column, gram: int = 3, window: int = 6) -> Column:
     fewer tokens than a gram is one gram, a text without tokens has none, and one
     with fewer grams than a window is one window.
     """
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(1))
 
     def grams(parts: Column) -> Column:
         count = F.greatest(F.size(parts) - (gram - 1), F.lit(1))
