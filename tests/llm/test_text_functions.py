@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tillwright.llm import quality
 from tillwright.llm.hashing import shingle_hashes, word_hashes
 from tillwright.llm.labelled_pages import LABELLED_PAGES
-from tillwright.llm.main_text import main_text, train
+from tillwright.llm.main_text import PageTree, main_text, train
 from tillwright.llm.tokens import WordPairCounter, read_vocabulary
 
 
@@ -48,6 +48,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text("<article><h1>Title</h1><p>Cut off &am", model) == "Title\nCut off &am"
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    model = train(LABELLED_PAGES)
+    article = "<article><h1>Title</h1><p>Tea.</p></article>"
+    for start in ("<body>", "", "<body><header><a href='/'>Home</a></header>"):
+        page = f"<html><head><meta charset='utf-8'><title>No</title><style>p {{}}</style>\n{start}{article}</body></html>"
+        assert main_text(page, model) == "Title\nTea."
+    assert "Plain words" in [n.text for n in PageTree("<head><title>No</title>Plain words").nodes]
+
+
 def test_vote_model_finds_which_labellers_are_right():
     random_state = np.random.default_rng(1)
     clean = random_state.random(20_000) < 0.8

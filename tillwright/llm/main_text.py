@@ -22,6 +22,8 @@ from tillwright.llm.labelled_pages import LABELLED_PAGES
 
 #: Elements whose text is never shown as prose.
 SILENT = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button"}
+#: Elements that can stand in a head; any other ends it, as text does, if it is still open.
+IN_HEAD = {"head", "title", "base", "link", "meta", "style", "script", "noscript", "template"}
 #: Elements that run on within a line; all others start a block of their own.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img input ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -75,6 +77,8 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.in_link = True
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent.clear()
         if tag == "br":
             self.words.append(" ")
         if self.silent or tag in SILENT:
@@ -113,6 +117,8 @@ class PageTree(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.words.append(data)
             self.shown += len(data)
