@@ -68,6 +68,12 @@ def test_similar_documents_match_brute_force(docs, texts):
     assert got == want
 
 
+def test_similar_documents_of_far_apart_sizes_link(spark):
+    words = [f"w{i}" for i in range(195)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:129]))], "doc_id long, text string")
+    assert {r["component_id"] for r in similar_documents(docs, "0.6", 1).collect()} == {1}
+
+
 def test_repeated_strings_are_cut_exactly(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):

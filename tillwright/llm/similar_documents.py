@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 from operator import add
 
 import numpy as np
@@ -37,8 +38,8 @@ def most_differences(threshold: Fraction, size: int) -> int:
 
 
 def tiles(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Keys of the tiles of a document: those of its size band, and of the next one if a
-    similar document can be so large."""
+    """Keys of the tiles of a document: those of its size band, and of every further one in
+    which a similar document can be."""
     size = len(hashes)
     band = int(math.log(size) / math.log(BAND_RATIO)) if size else 0
     while BAND_RATIO ** (band + 1) <= size:
@@ -46,7 +47,7 @@ def tiles(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
     while BAND_RATIO**band > size:
         band -= 1
     keys = []
-    for at in range(band, band + 2):
+    for at in count(band):
         if size < BAND_RATIO**at * threshold:
             break
         differences = most_differences(threshold, math.ceil(BAND_RATIO ** (at + 1)))
