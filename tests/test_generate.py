@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.generate import generate_sale_messages, generate_sales, generate_stores
 from tillwright.plans.batch_sales import type_batch_sales
+from tillwright.plans.generators import DIRTIED, inject_errors_query
 from tillwright.plans.stores import type_store_snapshot
 from tillwright.plans.stream_sales import type_stream_sales
 from tillwright.sources.topic import decode_sale_values
@@ -36,3 +37,12 @@ def test_generated_stores(spark):
     typed = type_store_snapshot(stores).collect()
     assert len({r.store_id for r in typed}) == 3_000
     assert 0.11 < sum(1 for r in typed if r.demographics is None) / 3_000 < 0.14
+
+
+def test_errors_are_injected_into_every_table(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    dirty = inject_errors_query(spark, tables)
+    for name, (_, tokens) in DIRTIED.items():
+        rows = dirty.where(F.col("source_table") == name)
+        assert rows.count() == spark.read.parquet(f"{tables}/{name}.parquet").count()
+        assert all(rows.where(F.col(column) == token).count() > 0 for column, token in tokens.items())
