@@ -32,19 +32,22 @@ def link_groups(
     ``sketches(node, sketch)`` has something small for each node, by which ``may_link`` rules
     pairs out, and ``verify`` keeps the pairs ``(a, b)`` that truly are links.
 
-    Within a key, every node is compared with the key's centre first: the node that shares its
-    keys with most others, such as the original of a family of edited copies. That joins most
-    of a large group by one link per node. What is left are keys whose nodes lie in several
-    components; there, every node outside the most frequent component is compared with all
-    nodes of other components, so no link between components is lost, and pairs within a
-    component are never listed.
+    Most keys are shared by two nodes, which are a pair already. Where there are more, every node
+    is compared with the key's centre first: the node that shares its keys with most others, such
+    as the original of a family of edited copies. That joins most of a large group by one link
+    per node. What is left are keys whose nodes lie in several components; there, every node
+    outside the most frequent component is compared with all nodes of other components, so no
+    link between components is lost, and pairs within a component are never listed.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(sizes, "key").select("key", "node", "n"), "shared_keys")
+    ends = materialize(
+        members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).where("a < b"), "shared_keys"
+    )
+    shared = materialize(members.join(ends.where("n > 2").select("key", "n"), "key").select("key", "node", "n"), "crowded_keys")
     scores = shared.groupBy("node").agg(F.sum("n").alias("score"))
     centres = shared.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", "node")).alias("centre"))
     beside = shared.join(centres, "key").where("node <> centre.node")
-    beside = beside.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    beside = beside.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+    beside = beside.unionByName(ends.where("n = 2").select("a", "b")).distinct()
     # Sketches are wide next to keys, so they travel only with pairs and with keys still in question.
     beside = beside.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a").join(
         sketches.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b"

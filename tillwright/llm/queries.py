@@ -1,7 +1,7 @@
 """Jobs over the tables of a folder: each applies one operator to a whole table.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame; the folder holds
-``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<name>.parquet``.
+``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwright.llm import fingerprints, mixing
 from tillwright.llm.decontamination import contained_items
 from tillwright.llm.main_text import extract_main_text
+from tillwright.llm.minmax import near_duplicates
 from tillwright.llm.ordering import in_order
 from tillwright.llm.quality import classify_quality
 from tillwright.llm.repeated_lines import drop_repeated_lines
@@ -19,6 +20,7 @@ from tillwright.llm.repeated_paragraphs import drop_repeated_paragraphs
 from tillwright.llm.repeated_passages import cut_repeated_passages
 from tillwright.llm.similar_documents import similar_documents
 from tillwright.llm.tokens import count_tokens, read_vocabulary
+from tillwright.llm.whitening import whiten
 from tillwright.session import materialize
 
 #: The longest text in tokens that a model reads at once.
@@ -134,3 +136,13 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tokens of every document, and whether they exceed what a model reads at once."""
     counted = count_tokens(_table(spark, tables_dir, "documents"), read_vocabulary())
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def minhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents four fifths of whose four-word shingles agree, and which document stays."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), threshold="0.8", words=4)
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most, scaled to variance 1."""
+    return whiten(_table(spark, tables_dir, "embeddings"), most=8)
