@@ -10,8 +10,7 @@ A typed table holds every invalid cell as null (see ``tillwright.functions``). T
    on the output of step 4.
 
 Fill values and fences are scalar subqueries: Spark evaluates each once per query and
-inlines it as a literal, so no statistic is joined back and none passes through Python
-(exact quartiles only fetch the split points of their work buckets, one per bucket).
+inlines it as a literal, so no statistic is joined back and none passes through Python.
 
 Three tables of a run are written to the workspace: the typed input (parsed once, read
 narrowly by every fill statistic), the step 4 rows (read by the quartiles and the final
@@ -40,6 +39,8 @@ class CleaningRun:
     """The stages of one cleaning run, for the curated output and for audits."""
 
     typed: DataFrame
+    #: Steps 1 to 3 on every row, those with an invalid key included.
+    filled: DataFrame
     keyed: DataFrame
     distinct: DataFrame
     kept: DataFrame
@@ -57,7 +58,7 @@ def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = Non
         return run
     fences = measure_fences(run.distinct, list(run.fences), k, exact)
     kept = materialize(keep_inside(run.distinct, fences), f"{name}-curated")
-    return CleaningRun(typed=run.typed, keyed=run.keyed, distinct=run.distinct, kept=kept, fills=run.fills,
+    return CleaningRun(typed=run.typed, filled=run.filled, keyed=run.keyed, distinct=run.distinct, kept=kept, fills=run.fills,
                        fences=fences, exact=exact, k=str(k))
 
 
@@ -150,8 +151,7 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
         "revenue": means["revenue"],
     }
     flagged = typed.withColumn("was_repaired", flag_repaired(fills))
-    keyed = drop_invalid(apply_fills(flagged, fills), ["store_id", "product_id"])
-    shaped = keyed.select(
+    filled = apply_fills(flagged, fills).select(
         to_sale_ts(F.col(time_col)).alias("sale_ts"),
         F.col("store_id").cast("bigint").alias("store_id"),
         "product_id",
@@ -160,10 +160,11 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
         "was_repaired",
         load_time(loaded_at).alias("loaded_at"),
     )
-    distinct = materialize(shaped.dropDuplicates(), f"{name}-distinct")
+    keyed = drop_invalid(filled, ["store_id", "product_id"])
+    distinct = materialize(keyed.dropDuplicates(), f"{name}-distinct")
     fences = measure_fences(distinct, ["quantity", "revenue"], k, exact)
     kept = materialize(keep_inside(distinct, fences), f"{name}-curated")
-    return CleaningRun(typed=typed, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
+    return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
                        fences=fences, exact=exact, k=str(k))
 
 
@@ -174,8 +175,8 @@ def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = No
     rows are already distinct and no dedup shuffle is needed."""
     typed = materialize(typed, "stores-typed")
     fills = {c: stats.mode_scalar(typed, c) for c in columns}
-    flagged = typed.withColumn("was_repaired", flag_repaired(columns))
-    keyed = drop_invalid(apply_fills(flagged, fills), ["store_id"])
+    filled = apply_fills(typed.withColumn("was_repaired", flag_repaired(columns)), fills)
+    keyed = drop_invalid(filled, ["store_id"])
     shaped = keyed.select(
         F.col("store_id").cast("bigint").alias("store_id"),
         "store_name",
@@ -185,4 +186,4 @@ def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = No
         load_time(loaded_at).alias("loaded_at"),
     )
     kept = materialize(shaped, "stores-clean")
-    return CleaningRun(typed=typed, keyed=keyed, distinct=kept, kept=kept, fills=fills)
+    return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=kept, kept=kept, fills=fills)

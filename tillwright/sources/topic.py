@@ -2,49 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwright.schemas import SALE_MESSAGE_SCHEMA
 
 
-def decode_json(value: Column | str, schema=SALE_MESSAGE_SCHEMA,
-                strict_strings: tuple[str, ...] = ("product_id",)) -> Column:
-    """Bytes (or text) to a struct with the declared schema, in one parse.
+def decode_json(df: DataFrame, value: str = "value", schema: T.StructType = SALE_MESSAGE_SCHEMA,
+                strict_strings: tuple[str, ...] = ("product_id",), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bytes (or text) to flat columns of the declared schema, after the ``keep`` columns.
 
     A field of the wrong JSON type is null on its own (``"17"`` in a number field);
     missing fields are null and unknown ones ignored; a value that is not a JSON object
-    gives a struct of nulls. A number is never NaN or infinite after decoding. The
+    gives a row of nulls. A number is never NaN or infinite after decoding. The
     ``strict_strings`` fields keep only real JSON strings (a number or boolean there is
     null); other string fields keep a number's digits.
     """
-    v = F.col(value) if isinstance(value, str) else value
     parse_schema = T.StructType([
         T.StructField(f.name, T.VariantType()) if f.name in strict_strings else f for f in schema.fields
     ])
     # Read as an array, a value that holds anything but one object does not have one element.
     listed = F.from_json(
-        F.concat(F.lit("["), v.cast("string"), F.lit("]")),
+        F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")),
         T.ArrayType(parse_schema),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    parsed = F.when(F.size(listed) == 1, listed[0])
+    # Each field reads the parsed value. As the only element of an exploded array it is a row's
+    # own column, so the parse is not repeated for every field.
+    parsed = df.select(*keep, F.explode_outer(F.array(listed)).alias("_parsed"))
+    one = F.when(F.size("_parsed") == 1, F.col("_parsed")[0])
     fields = []
     for f in schema.fields:
-        c = parsed[f.name]
+        c = one[f.name]
         if f.name in strict_strings:
             c = F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
         elif isinstance(f.dataType, T.DoubleType):
             c = F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
         fields.append(c.alias(f.name))
-    return F.struct(*fields)
+    return parsed.select(*keep, *fields)
 
 
 def decode_sale_values(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: the ``keep`` columns, then the flat decoded sale fields."""
-    decoded = decode_json("value").alias("m")
-    return records.select(*keep, decoded).select(*keep, "m.*")
+    return decode_json(records, keep=keep)
 
 
 def encode_sale_messages(sales: DataFrame) -> DataFrame:
@@ -59,3 +60,15 @@ def encode_sale_messages(sales: DataFrame) -> DataFrame:
         F.col("revenue").cast("decimal(18,2)").alias("revenue"),
     )
     return sales.select(F.to_json(body).alias("value"))
+
+
+def publish_messages(messages: DataFrame, path: str | None = None, options: dict | None = None,
+                     mode: str = "errorifexists") -> None:
+    """Send message values on: to a Kafka topic when ``options`` name its servers and ``topic``,
+    otherwise as text lines, one value each, to the folder ``path``."""
+    if options:
+        messages.select("value").write.format("kafka").options(**options).save()
+    elif path:
+        messages.select("value").write.mode(mode).text(path)
+    else:
+        raise ValueError("name a folder, or the servers and the topic")
