@@ -25,6 +25,7 @@ def link_groups(
     sketches: DataFrame,
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(node, component)`` of all nodes that a chain of verified links joins to others.
 
@@ -37,7 +38,8 @@ def link_groups(
     as the original of a family of edited copies. That joins most of a large group by one link
     per node. What is left are keys whose nodes lie in several components; there, every node
     outside the most frequent component is compared with all nodes of other components, so no
-    link between components is lost, and pairs within a component are never listed.
+    link between components is lost, and pairs within a component are never listed. Where given,
+    ``narrow`` finds the pairs to compare there in another way, from all ``(node, component)`` in question.
     """
     ends = materialize(
         members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).where("a < b"), "shared_keys"
@@ -68,12 +70,16 @@ def link_groups(
         .select("key", "main"),
         "mixed_keys",
     )
-    everyone = state.join(mixed, "key").join(sketches, "node")
-    one, other = everyone.where("component <> main").alias("x"), everyone.alias("y")
-    across = one.join(other, F.col("x.key") == F.col("y.key")).where(
-        (F.col("x.component") != F.col("y.component")) & may_link(F.col("x.sketch"), F.col("y.sketch"))
-    )
-    further = verified(across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+    everyone = state.join(mixed, "key")
+    if narrow:
+        further = verified(narrow(materialize(everyone.select("node", "component").distinct(), "mixed_nodes")))
+    else:
+        everyone = everyone.join(sketches, "node")
+        one, other = everyone.where("component <> main").alias("x"), everyone.alias("y")
+        across = one.join(other, F.col("x.key") == F.col("y.key")).where(
+            (F.col("x.component") != F.col("y.component")) & may_link(F.col("x.sketch"), F.col("y.sketch"))
+        )
+        further = verified(across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     if further.isEmpty():
         return groups
     return connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(further))

@@ -4,7 +4,8 @@ Each hash function orders the shingles of a set anew. Both the first and the las
 order agree between two sets as often as the sets' Jaccard similarity, so one evaluation per
 shingle gives two signature values. Least values and greatest values are banded apart, as those
 of one function are not independent. Documents that agree on a band are compared: first by
-one bit of each signature value, then exactly on their whole sets.
+one bit of each signature value, then exactly on their whole sets. In a large family of texts
+too far apart to link with one original, only texts that share a rare shingle are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.hashing import mix, shingle_hashes
 from tillwright.llm.linking import link_groups
 from tillwright.llm.overlap import overlapping_pairs
+from tillwright.llm.rare_shingles import rare_pairs
 from tillwright.session import materialize
 
 #: Signature values in a band, and hash functions; these give 32 bands. Two sets of similarity
@@ -140,14 +142,20 @@ def near_duplicates(docs: DataFrame, threshold: str = "0.8", words: int = 4) ->
         differ = reduce(add, [F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(n_words)])
         return (limit.denominator * F.least(a["n"], b["n"]) >= limit.numerator * F.greatest(a["n"], b["n"])) & (differ <= most_unlike)
 
+    def shingled(nodes: DataFrame) -> DataFrame:
+        chosen = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+        return materialize(chosen.mapInArrow(_shingled(words), "node long, shingles array<long>"), "shingles")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-        shingles = texts.join(needed, "doc_id", "left_semi").mapInArrow(_shingled(words), "node long, shingles array<long>")
-        return overlapping_pairs(pairs, materialize(shingles, "shingles"), limit)
+        needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
+        return overlapping_pairs(pairs, shingled(needed), limit)
+
+    def narrow(nodes: DataFrame) -> DataFrame:
+        return rare_pairs(shingled(nodes).join(nodes, "node"), limit)
 
     sketch = F.struct(F.col("n_shingles").alias("n"), *[F.get("bits", F.lit(k)).alias(f"bits{k}") for k in range(n_words)])
     groups = link_groups(
-        chosen.select("node", F.explode("keys").alias("key")), chosen.select("node", sketch.alias("sketch")), may_link, verify
+        chosen.select("node", F.explode("keys").alias("key")), chosen.select("node", sketch.alias("sketch")), may_link, verify, narrow
     )
     named = sets.join(groups, "node", "left").select("content", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     found = signed.join(named, ["content", "n_shingles"], "left").select(
