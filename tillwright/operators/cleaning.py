@@ -125,6 +125,20 @@ def drop_outliers(df: DataFrame, cols: Sequence[str], k: float | str | Decimal =
     return keep_inside(df, measure_fences(df, list(cols), k, exact))
 
 
+def repair_sales(typed: DataFrame, fills: dict[str, Column], *, time_col: str, to_sale_ts: Callable[[Column], Column],
+                 loaded_at: datetime | Column | None = None) -> DataFrame:
+    """Flag and fill the sales of a typed feed and give them their curated columns."""
+    return apply_fills(typed.withColumn("was_repaired", flag_repaired(fills)), fills).select(
+        to_sale_ts(F.col(time_col)).alias("sale_ts"),
+        F.col("store_id").cast("bigint").alias("store_id"),
+        "product_id",
+        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("revenue").cast("decimal(18,2)").alias("revenue"),
+        "was_repaired",
+        load_time(loaded_at).alias("loaded_at"),
+    )
+
+
 def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column], Column],
                 loaded_at: datetime | Column | None = None, exact: bool = False,
                 k: float | str | Decimal = "1.5", name: str = "sales") -> CleaningRun:
@@ -150,16 +164,7 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
         "quantity": means["quantity"],
         "revenue": means["revenue"],
     }
-    flagged = typed.withColumn("was_repaired", flag_repaired(fills))
-    filled = apply_fills(flagged, fills).select(
-        to_sale_ts(F.col(time_col)).alias("sale_ts"),
-        F.col("store_id").cast("bigint").alias("store_id"),
-        "product_id",
-        F.col("quantity").cast("bigint").alias("quantity"),
-        F.col("revenue").cast("decimal(18,2)").alias("revenue"),
-        "was_repaired",
-        load_time(loaded_at).alias("loaded_at"),
-    )
+    filled = repair_sales(typed, fills, time_col=time_col, to_sale_ts=to_sale_ts, loaded_at=loaded_at)
     keyed = drop_invalid(filled, ["store_id", "product_id"])
     distinct = materialize(keyed.dropDuplicates(), f"{name}-distinct")
     fences = measure_fences(distinct, ["quantity", "revenue"], k, exact)

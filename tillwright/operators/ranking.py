@@ -36,17 +36,18 @@ def weight_below(df: DataFrame, value: str, weight: str) -> DataFrame:
     )
 
 
-def _value_weights(df: DataFrame, value: str) -> DataFrame:
-    """Each non-null value once, with the number of rows that have it as ``_w``."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+def _value_weights(df: DataFrame, value: str, weight: str | None = None) -> DataFrame:
+    """Each non-null value once, with the number of rows that have it, or their summed ``weight``, as ``_w``."""
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(rows.alias("_w"))
     return weight_below(counts, value, "_w")
 
 
-def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]]) -> list:
+def exact_quantiles(values: DataFrame, value: str, fractions: list[tuple[int, int]], weight: str | None = None) -> list:
     """Discrete quantiles of one column as scalar Columns: for each ``(numerator,
     denominator)``, the smallest value with at least that fraction of the non-null values
-    at or below it (null without values)."""
-    ranked = _value_weights(values, value)
+    at or below it (null without values). A row counts as often as its ``weight`` says."""
+    ranked = _value_weights(values, value, weight)
     through = F.col("weight_below") + F.col("_w")
     picked = (
         ranked.withColumn("_total", ranked.agg(F.sum("_w")).scalar())
