@@ -50,18 +50,28 @@ class CleaningRun:
     k: str = "1.5"
 
 
-def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = None, name: str = "sales") -> CleaningRun:
+def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = None, name: str = "sales",
+            show: bool = False) -> CleaningRun:
     """The same run with step 5 redone on its step 4 table, with other fences: steps 1-4
     are shared, so only the quartiles and the final filter are computed again."""
     k = run.k if k is None else k
     if exact == run.exact and str(k) == run.k:
         return run
     fences = measure_fences(run.distinct, list(run.fences), k, exact)
-    kept = materialize(keep_inside(run.distinct, fences), f"{name}-curated")
+    kept = write_shown(keep_inside(run.distinct, fences), f"{name}-curated", show)
     return CleaningRun(typed=run.typed, filled=run.filled, keyed=run.keyed, distinct=run.distinct, kept=kept, fills=run.fills,
                        fences=fences, exact=exact, k=str(k))
 
 
+def write_shown(df: DataFrame, name: str, show: bool) -> DataFrame:
+    """Write a curated table to a folder of its own and read it back, after showing its first rows and
+    its schema if asked to."""
+    if show:
+        df.show(20, truncate=False)
+        df.printSchema()
+    return materialize(df, name)
+
+
 def load_time(at: datetime | Column | None = None) -> Column:
     """One load timestamp shared by all rows: the given instant, or the query's start time."""
     if at is None:
@@ -119,12 +129,6 @@ def keep_inside(df: DataFrame, fences: dict[str, tuple[Column, Column, Column, C
     return df.where(cond)
 
 
-def drop_outliers(df: DataFrame, cols: Sequence[str], k: float | str | Decimal = "1.5",
-                  exact: bool = False) -> DataFrame:
-    """Keep rows inside the inclusive fences of every column, all fitted on ``df``."""
-    return keep_inside(df, measure_fences(df, list(cols), k, exact))
-
-
 def repair_sales(typed: DataFrame, fills: dict[str, Column], *, time_col: str, to_sale_ts: Callable[[Column], Column],
                  loaded_at: datetime | Column | None = None) -> DataFrame:
     """Flag and fill the sales of a typed feed and give them their curated columns."""
@@ -141,7 +145,7 @@ def repair_sales(typed: DataFrame, fills: dict[str, Column], *, time_col: str, t
 
 def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column], Column],
                 loaded_at: datetime | Column | None = None, exact: bool = False,
-                k: float | str | Decimal = "1.5", name: str = "sales") -> CleaningRun:
+                k: float | str | Decimal = "1.5", name: str = "sales", show: bool = False) -> CleaningRun:
     """Run the five sales rules on a typed feed.
 
     ``typed`` has ``time_col``, ``store_id``, ``product_id``, ``quantity`` and ``revenue``
@@ -168,13 +172,13 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
     keyed = drop_invalid(filled, ["store_id", "product_id"])
     distinct = materialize(keyed.dropDuplicates(), f"{name}-distinct")
     fences = measure_fences(distinct, ["quantity", "revenue"], k, exact)
-    kept = materialize(keep_inside(distinct, fences), f"{name}-curated")
+    kept = write_shown(keep_inside(distinct, fences), f"{name}-curated", show)
     return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
                        fences=fences, exact=exact, k=str(k))
 
 
 def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = None,
-                      columns: Sequence[str] = ("store_name", "location", "demographics")) -> CleaningRun:
+                      columns: Sequence[str] = ("store_name", "location", "demographics"), show: bool = False) -> CleaningRun:
     """Fill each text column with its most frequent valid value (ties to the smallest in
     code-point order) and flag repaired rows. ``store_id`` is the table's primary key, so
     rows are already distinct and no dedup shuffle is needed."""
@@ -190,5 +194,5 @@ def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = No
         "was_repaired",
         load_time(loaded_at).alias("loaded_at"),
     )
-    kept = materialize(shaped, "stores-clean")
+    kept = write_shown(shaped, "stores-clean", show)
     return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=kept, kept=kept, fills=fills)

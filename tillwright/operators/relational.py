@@ -23,11 +23,6 @@ def top_with_ties(df: DataFrame, by: str) -> DataFrame:
     return df.where(F.col(by) == global_max(df, by))
 
 
-def top_one(df: DataFrame, by: str, tiebreak: str) -> DataFrame:
-    """The single row with the largest ``by``; ties go to the smallest ``tiebreak``."""
-    return df.orderBy(F.col(by).desc(), F.col(tiebreak).asc()).limit(1)
-
-
 def attach_dimension(totals: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Add the dimension's columns to (few) aggregated winners."""
     return totals.join(dim, key, "inner")
@@ -42,11 +37,6 @@ def sort_desc(df: DataFrame, col: str) -> DataFrame:
     return df.orderBy(F.col(col).desc())
 
 
-def preview(df: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
-    """The first ``n`` rows, for display."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def on_date(df: DataFrame, col: str, day: date, match: str = "instant") -> DataFrame:
     """Rows of one day. ``match="instant"`` keeps timestamps equal to midnight UTC of the
     day (so a sale with a time of day never matches); ``"day"`` keeps the whole UTC day.

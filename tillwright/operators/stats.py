@@ -74,11 +74,6 @@ def exact_quartiles(df: DataFrame, col: str) -> tuple[Column, Column]:
     return q1, q3
 
 
-def exact_quartiles_by_column(df: DataFrame, cols: list[str]) -> dict[str, tuple[Column, Column]]:
-    """Discrete q1 and q3 of several columns, all in one counting pass."""
-    return {c: tuple(exact_quantiles(df, c, [(1, 4), (3, 4)])) for c in cols}
-
-
 def quartiles(df: DataFrame, col: str, exact: bool = False) -> tuple[Column, Column]:
     return exact_quartiles(df, col) if exact else approx_quartiles(df, col)
 

@@ -237,10 +237,10 @@ def quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
         quartile_rows("stream", c.stream, False, False))
 
 
-def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
+def iqr_fences(spark: SparkSession, tables_dir: str, k: str = "1.5") -> DataFrame:
     c = curate(spark, tables_dir)
-    return quartile_rows("batch", c.batch, True, True).unionByName(
-        quartile_rows("stream", c.stream, True, True))
+    return quartile_rows("batch", c.batch, True, True, k).unionByName(
+        quartile_rows("stream", c.stream, True, True, k))
 
 
 # DuckDB SQL stating the same rules, for the audits over the raw tables.

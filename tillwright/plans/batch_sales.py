@@ -41,7 +41,7 @@ def type_batch_sales(raw: DataFrame, columns: tuple[str, ...] = CSV_SALE_COLUMNS
 
 def clean_batch_sales(raw: DataFrame, loaded_at: datetime | Column | None = None, exact: bool = False,
                       k: float | str | Decimal = "1.5",
-                      columns: tuple[str, ...] = CSV_SALE_COLUMNS) -> CleaningRun:
+                      columns: tuple[str, ...] = CSV_SALE_COLUMNS, show: bool = False) -> CleaningRun:
     """Repair, deduplicate and de-outlier batch sale lines into curated sales.
 
     Date fill: most frequent valid date (ties to the earliest); quantity: mean truncated
@@ -49,7 +49,7 @@ def clean_batch_sales(raw: DataFrame, loaded_at: datetime | Column | None = None
     """
     typed = type_batch_sales(raw, columns)
     return clean_sales(typed, time_col="sale_date", to_sale_ts=midnight_utc,
-                       loaded_at=loaded_at, exact=exact, k=k, name="batch-sales")
+                       loaded_at=loaded_at, exact=exact, k=k, name="batch-sales", show=show)
 
 
 # Queries over a folder of raw tables.

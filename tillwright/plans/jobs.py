@@ -23,7 +23,7 @@ from tillwright.plans.stores import clean_stores
 from tillwright.plans.stream_sales import clean_stream_sales
 from tillwright.plans.tables import read_raw, read_table
 from tillwright.schemas import CSV_SALE_SCHEMA, SALE_MESSAGE_SCHEMA, STORE_SNAPSHOT_SCHEMA
-from tillwright.session import fresh_path, run_concurrently, session_key
+from tillwright.session import fresh_path, materialize, run_concurrently, session_key
 from tillwright.sources.database import read_jdbc, snapshot_table, write_jdbc
 from tillwright.sources.files import compact_files, land_csv, read_csv, read_json
 
@@ -81,9 +81,9 @@ def _print(title: str, df: DataFrame) -> None:
     df.show(20, truncate=False)
 
 
-def _summary(named: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-             for name, df in named.items()]
+def _listed(named: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one table, each row as JSON under its report's name."""
+    parts = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row")) for name, df in named.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -116,13 +116,14 @@ def geo_analysis(sales: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
 
 def run_analysis(spark: SparkSession, analysis, batch: str | JdbcTarget, stream: str | JdbcTarget,
                  stores: str | JdbcTarget, show: bool = True) -> DataFrame:
-    """Read the curated tables, print each report of ``analysis``, return their row counts."""
+    """Read the curated tables, print each report of ``analysis`` and return them: a row of JSON for
+    each row of a report. A report is computed once, for both."""
     sales = union_sales(read_curated(spark, batch), read_curated(spark, stream))
-    named = analysis(sales, read_curated(spark, stores))
+    named = {title: materialize(df, title) for title, df in analysis(sales, read_curated(spark, stores)).items()}
     if show:
         for title, df in named.items():
             _print(title, df)
-    return _summary(named)
+    return _listed(named)
 
 
 _ZONES: dict[tuple, tuple[str, str, str]] = {}

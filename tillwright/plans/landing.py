@@ -59,8 +59,8 @@ def land_sales_stream(spark: SparkSession, tables_dir: str, restarts: int = 1) -
     return out, batches
 
 
-def ingest_sales_stream_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = land_sales_stream(spark, tables_dir)
+def ingest_sales_stream_query(spark: SparkSession, tables_dir: str, restarts: int = 1) -> DataFrame:
+    out, _ = land_sales_stream(spark, tables_dir, restarts)
     return read_landed(spark, out)
 
 

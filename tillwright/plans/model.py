@@ -1,7 +1,7 @@
 """The unified sales model: both curated feeds in one schema, and the store dimension.
 
-The curated tables are built once per session and folder (the cleaning jobs' output),
-then every report reads them, as reports read the curated zone in production.
+The raw tables are landed in the raw zone, cleaned from there and written as curated tables, once
+per session and folder; then every report reads them, as reports read the curated zone in production.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.cleaning import SALES_COLUMNS, CleaningRun, refence
+from tillwright.plans import landing
 from tillwright.plans.batch_sales import clean_batch_sales
 from tillwright.plans.stores import clean_stores
-from tillwright.plans.stream_sales import clean_stream_sales, decoded_messages
+from tillwright.plans.stream_sales import clean_stream_sales
 from tillwright.plans.tables import REPORT_LOAD_TIME, read_table
 from tillwright.session import run_concurrently, session_key
 
 
-def align_schema(df: DataFrame, renames: dict[str, str], columns=SALES_COLUMNS) -> DataFrame:
-    """Rename and order columns so feeds line up by meaning."""
-    return df.withColumnsRenamed(renames).select(*columns)
+def align_schema(df: DataFrame, renames: dict[str, str] | None = None, columns=SALES_COLUMNS) -> DataFrame:
+    """Rename and order columns so feeds line up by meaning; others are left out."""
+    return df.withColumnsRenamed(renames or {}).select(*columns)
 
 
 def union_sales(*feeds: DataFrame) -> DataFrame:
@@ -59,9 +60,9 @@ class Curated:
 
     def __init__(self, spark: SparkSession, tables_dir: str, loaded_at: datetime, exact: bool):
         self._build = {
-            "batch": lambda: clean_batch_sales(read_table(spark, tables_dir, "csv_sale_rows"), loaded_at, exact),
-            "stream": lambda: clean_stream_sales(decoded_messages(spark, tables_dir), loaded_at, exact),
-            "stores": lambda: clean_stores(read_table(spark, tables_dir, "store_rows"), loaded_at),
+            "batch": lambda: clean_batch_sales(landing.land_sales_csv(spark, tables_dir), loaded_at, exact, show=True),
+            "stream": lambda: clean_stream_sales(landing.ingest_sales_stream_query(spark, tables_dir, restarts=0), loaded_at, exact, show=True),
+            "stores": lambda: clean_stores(landing.snapshot_stores(spark, tables_dir), loaded_at, show=True),
         }
         # Queries may run from several driver threads; each feed is cleaned once.
         self._locks = {feed: threading.Lock() for feed in self._build}
@@ -89,7 +90,7 @@ class Curated:
     @property
     def sales(self) -> DataFrame:
         batch, stream = run_concurrently(lambda: self.batch, lambda: self.stream)
-        return union_sales(batch.kept, stream.kept)
+        return union_sales(align_schema(batch.kept), align_schema(stream.kept))
 
     @property
     def stores(self) -> DataFrame:
@@ -116,25 +117,25 @@ def curate(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LO
 _REFENCED: dict[tuple, CleaningRun] = {}
 
 
-def curated_run(spark: SparkSession, tables_dir: str, source: str, exact: bool) -> CleaningRun:
+def curated_run(spark: SparkSession, tables_dir: str, source: str, exact: bool, loaded_at: datetime = REPORT_LOAD_TIME) -> CleaningRun:
     """The cleaning run of one feed with exact or approximate fences; steps 1-4 are
     shared with the curated tables of the session."""
-    base = curate(spark, tables_dir).run(source)
+    base = curate(spark, tables_dir, loaded_at).run(source)
     key = (id(base), exact)  # the session's curated tables keep the run, and so its id
     with _BUILD_LOCK:
         if key not in _REFENCED:
-            _REFENCED[key] = refence(base, exact, name=f"{source}-sales")
+            _REFENCED[key] = refence(base, exact, name=f"{source}-sales", show=True)
         return _REFENCED[key]
 
 
-def clean_batch_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_batch_sales_default(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME) -> DataFrame:
     """Curated batch sales as the job runs by default: one-pass approximate fences."""
-    return curated_run(spark, tables_dir, "batch", exact=False).kept
+    return curated_run(spark, tables_dir, "batch", exact=False, loaded_at=loaded_at).kept
 
 
-def clean_stream_sales_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_stream_sales_default(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME) -> DataFrame:
     """Curated stream sales as the job runs by default: one-pass approximate fences."""
-    return curated_run(spark, tables_dir, "stream", exact=False).kept
+    return curated_run(spark, tables_dir, "stream", exact=False, loaded_at=loaded_at).kept
 
 
 def unified_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,19 +147,19 @@ def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_sales(c.sales, c.stores)
 
 
-def curated_batch_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curated_batch_sales(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME) -> DataFrame:
     """Curated batch sales with exact quartile fences: the table reports read."""
-    return curate(spark, tables_dir).batch.kept
+    return curate(spark, tables_dir, loaded_at).batch.kept
 
 
-def curated_stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curated_stream_sales(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME) -> DataFrame:
     """Curated stream sales with exact quartile fences: the table reports read."""
-    return curate(spark, tables_dir).stream.kept
+    return curate(spark, tables_dir, loaded_at).stream.kept
 
 
-def curated_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curated_stores(spark: SparkSession, tables_dir: str, loaded_at: datetime = REPORT_LOAD_TIME) -> DataFrame:
     """The curated store table."""
-    return curate(spark, tables_dir).stores
+    return curate(spark, tables_dir, loaded_at).stores
 
 
 # DuckDB SQL stating the same rules, for the unified and the enriched sales.

@@ -18,7 +18,7 @@ from tillwright.functions.calendar import day_of, month_of, season_of, week_of
 from tillwright.functions.geo import parse_coordinates, region_of
 from tillwright.functions.parsing import midnight_utc
 from tillwright.operators.ranking import descending_rank
-from tillwright.operators.relational import on_date, top_with_ties
+from tillwright.operators.relational import attach_detail, attach_dimension, on_date, sort_desc, top_with_ties
 from tillwright.plans.model import curate, store_attributes
 from tillwright.session import materialize
 
@@ -68,7 +68,7 @@ def top_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     The per-store totals are written once and read by both the maximum and the filter."""
     totals = materialize(store_totals(sales, stores).select("store_id", "total_revenue"), "store-totals")
     winners = top_with_ties(totals, "total_revenue")
-    return winners.join(store_attributes(stores), "store_id").select(
+    return attach_dimension(winners, store_attributes(stores), "store_id").select(
         "store_id", "total_revenue", "store_name", "location", "coordinates",
         "store_was_repaired", "store_loaded_at",
     )
@@ -104,8 +104,10 @@ def product_totals(sales: DataFrame) -> DataFrame:
 
 def top_products(sales: DataFrame) -> DataFrame:
     """Products with the most units, ties kept, one row per underlying sale."""
-    winners = top_with_ties(product_totals(sales).select("product_id", "total_sold"), "total_sold")
-    return sales.join(winners, "product_id").select(
+    # Written first, the few winners are known to be few, so no sale is shuffled to meet them.
+    totals = materialize(product_totals(sales).select("product_id", "total_sold"), "product-totals")
+    winners = materialize(top_with_ties(totals, "total_sold"), "top-products")
+    return attach_detail(winners, sales, "product_id").select(
         "product_id", "total_sold", "sale_ts", "store_id", "quantity", "revenue", "was_repaired", "loaded_at"
     )
 
@@ -153,13 +155,13 @@ def location_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def revenue_by_location_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per store address, largest first."""
-    return location_totals(sales, stores).orderBy(F.col("total_revenue").desc())
+    return sort_desc(location_totals(sales, stores), "total_revenue")
 
 
 def top_locations_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Highest-revenue locations, ties kept, with every store at them (sales or not)."""
     winners = top_with_ties(materialize(location_totals(sales, stores), "location-totals"), "total_revenue")
-    return winners.join(store_attributes(stores), "location").select(
+    return attach_dimension(winners, store_attributes(stores), "location").select(
         "location", "total_revenue", "store_id", "store_name", "coordinates",
         "store_was_repaired", "store_loaded_at",
     )
@@ -272,12 +274,12 @@ def top_stores_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_stores(c.sales, c.stores)
 
 
-def units_on_date_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return units_on_date(curate(spark, tables_dir).sales, DEFAULT_DAY, "instant")
+def units_on_date_query(spark: SparkSession, tables_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+    return units_on_date(curate(spark, tables_dir).sales, day, "instant")
 
 
-def units_on_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return units_on_date(curate(spark, tables_dir).sales, DEFAULT_DAY, "day")
+def units_on_day_query(spark: SparkSession, tables_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+    return units_on_date(curate(spark, tables_dir).sales, day, "day")
 
 
 def top_products_query(spark: SparkSession, tables_dir: str) -> DataFrame:

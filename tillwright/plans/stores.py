@@ -24,10 +24,10 @@ def type_store_snapshot(snapshot: DataFrame, columns: tuple[str, ...] = STORE_TE
 
 
 def clean_stores(snapshot: DataFrame, loaded_at: datetime | Column | None = None,
-                 columns: tuple[str, ...] = STORE_TEXT_COLUMNS) -> CleaningRun:
+                 columns: tuple[str, ...] = STORE_TEXT_COLUMNS, show: bool = False) -> CleaningRun:
     """Fill each text column with its mode (ties to the smallest text), flag repaired
     rows; ``coordinates`` is the repaired position text, not parsed."""
-    return clean_store_table(type_store_snapshot(snapshot, columns), loaded_at, columns)
+    return clean_store_table(type_store_snapshot(snapshot, columns), loaded_at, columns, show)
 
 
 # DuckDB SQL stating the same rules, for the cleaned store table over ``store_rows``.

@@ -31,13 +31,13 @@ def type_stream_sales(decoded: DataFrame) -> DataFrame:
 
 
 def clean_stream_sales(decoded: DataFrame, loaded_at: datetime | Column | None = None,
-                       exact: bool = False, k: float | str | Decimal = "1.5") -> CleaningRun:
+                       exact: bool = False, k: float | str | Decimal = "1.5", show: bool = False) -> CleaningRun:
     """Repair, deduplicate and de-outlier landed sale messages into curated sales. The
     time fill is the most frequent valid time (ties to the earliest); producer retries
     become equal rows and collapse in the dedup step."""
     typed = type_stream_sales(decoded)
     return clean_sales(typed, time_col="sale_millis", to_sale_ts=from_epoch_millis,
-                       loaded_at=loaded_at, exact=exact, k=k, name="stream-sales")
+                       loaded_at=loaded_at, exact=exact, k=k, name="stream-sales", show=show)
 
 
 # Queries over a folder of raw tables.
