@@ -44,7 +44,9 @@ def link_groups(
     ends = materialize(
         members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).where("a < b"), "shared_keys"
     )
-    shared = materialize(members.join(ends.where("n > 2").select("key", "n"), "key").select("key", "node", "n"), "crowded_keys")
+    # Stored apart, these few keys are small enough to find their nodes without a shuffle of all.
+    crowded = materialize(ends.where("n > 2").select("key", "n"), "crowded_keys")
+    shared = materialize(members.join(crowded, "key").select("key", "node", "n"), "crowded_nodes")
     scores = shared.groupBy("node").agg(F.sum("n").alias("score"))
     centres = shared.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", "node")).alias("centre"))
     beside = shared.join(centres, "key").where("node <> centre.node")

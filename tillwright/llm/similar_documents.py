@@ -2,7 +2,8 @@
 
 Documents of like size share a band. Within a band, shingles are dealt into so many parts by
 hash that two documents over the threshold must agree on one part in full; the band, the
-part and its content make a tile, and only documents that meet in a tile are compared.
+part and its content make a tile, and only documents that meet in a tile are compared. In a
+large family too far apart to link with one original, only those that share a rare shingle are.
 Hashed bitmaps bound the overlap of a pair from above by bit counts; pairs that pass are
 decided by intersecting the sorted shingle arrays.
 """
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.hashing import mix, shingle_hashes
-from tillwright.llm.linking import link_groups, sent_if_small
+from tillwright.llm.linking import link_groups
 from tillwright.llm.overlap import overlapping_pairs
+from tillwright.llm.rare_shingles import rare_pairs
 from tillwright.session import materialize
 
 BITMAP_WORDS = 16
@@ -52,10 +54,17 @@ def tiles(hashes: np.ndarray, threshold: Fraction) -> np.ndarray:
             break
         differences = most_differences(threshold, math.ceil(BAND_RATIO ** (at + 1)))
         if differences:
-            part = (hashes >> np.uint64(20)) % np.uint64(differences + 1)
-            content = np.zeros(differences + 1, np.uint64)
-            np.add.at(content, part.astype(np.int64), mix(hashes))
-            keys.append(mix(content + mix(np.arange(differences + 1, dtype=np.uint64) + np.uint64(at << 40))))
+            # With more filled parts than differences, one that is filled agrees. Where either of two
+            # documents has so many, empty parts need no key, which most others would share.
+            least = float(BAND_RATIO**at * threshold)
+            parts = differences + 2 + math.ceil(2 * differences * math.exp(-least / differences))
+            part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+            content = np.zeros(parts, np.uint64)
+            np.add.at(content, part, mix(hashes))
+            filled = np.unique(part)
+            if len(filled) <= differences:
+                filled = np.arange(parts)
+            keys.append(mix(content[filled] + mix(filled.astype(np.uint64) + np.uint64(at << 40))))
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
@@ -119,12 +128,16 @@ def similar_documents(docs: DataFrame, threshold: str = "0.8", words: int = 5) -
         overlap = F.least(a["n"] - a["ones"], b["n"] - b["ones"]) + shared
         return (limit.denominator + limit.numerator) * overlap >= limit.numerator * (a["n"] + b["n"])
 
+    def shingled(nodes: DataFrame) -> DataFrame:
+        needed = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+        return materialize(needed.mapInArrow(_shingled(words), "node long, shingles array<long>"), "shingles")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        needed = materialize(
-            pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared"
-        )
-        shingles = texts.join(sent_if_small(needed), "doc_id", "left_semi").mapInArrow(_shingled(words), "node long, shingles array<long>")
-        return overlapping_pairs(pairs, materialize(shingles, "shingles"), limit)
+        needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
+        return overlapping_pairs(pairs, shingled(needed), limit)
+
+    def narrow(nodes: DataFrame) -> DataFrame:
+        return rare_pairs(shingled(nodes).join(nodes, "node"), limit)
 
     # One field per bitmap word keeps the comparison of a pair small enough to be compiled.
     bits = [F.col("bits")[k] for k in range(BITMAP_WORDS)]
@@ -134,6 +147,7 @@ def similar_documents(docs: DataFrame, threshold: str = "0.8", words: int = 5) -
         chosen.select("node", sketch.alias("sketch")),
         may_link,
         verify,
+        narrow,
     )
     named = sets.join(groups, "node", "left").select("content", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return sketched.join(named, ["content", "n_shingles"], "left").select(
