@@ -116,6 +116,10 @@ class PageTree(HTMLParser):
             while self.open.pop()[0] != tag:
                 pass
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` of any kind as browsers do, as a comment."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if self.silent == ["head"] and data.strip():
             self.silent.clear()
