@@ -8,13 +8,44 @@ executor never takes a materialised stage with it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Has Spark delete an execution's shuffle files as soon as it ends.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_writes: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, str] = {}
+_lock = Lock()
+
+
+@contextmanager
+def dropped_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Executions begun inside leave no shuffle files behind. Otherwise these stay until the
+    JVM happens to collect garbage, and a job of many steps fills the executors' disks. The
+    session gets its own setting back when the last of several threads is done."""
+    with _lock:
+        if not _writes[spark]:
+            _settings_before[spark] = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+            spark.conf.set(DROP_SHUFFLE_FILES, "true")
+        _writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writes[spark] -= 1
+            if not _writes[spark]:
+                spark.conf.set(DROP_SHUFFLE_FILES, _settings_before.pop(spark))
+                del _writes[spark]
+
+
 def workspace_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -43,11 +74,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage (a retried task re-reads the table instead of redoing the
     shuffles above it), lets several consumers share one computation, and gives the
-    planner real file sizes for its broadcast decisions.
+    planner real file sizes for its broadcast decisions. The shuffle files behind it go once it is written.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    with dropped_shuffle_files(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
