@@ -89,6 +89,27 @@ def test_repeated_strings_are_cut_exactly(docs, texts):
     assert got == {i: (len(k), k) for i, k in want.items()}
 
 
+def test_lines_with_changed_words_go_as_by_brute_force(spark):
+    pick = random.Random(11)
+    lines = []
+    for _ in range(60):
+        base = sentence(pick, pick.randint(12, 90))
+        lines.append(base)
+        for _ in range(3):
+            words = base.split()
+            for _ in range(max(1, len(words) // 30)):
+                words[pick.randrange(len(words))] = sentence(pick, 1)
+            lines.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    far = "levenshtein(x.text, y.text) > floor(0.05 * greatest(length(x.text), length(y.text)) + 1e-9)"
+    pairs = rows.alias("x").join(rows.alias("y"), F.expr(f"x.doc_id < y.doc_id and not {far}")).selectExpr("x.doc_id a", "y.doc_id b")
+    want = {r["node"] for r in connected_components(pairs).where("node <> component").collect()}
+    got = {r["doc_id"] for r in drop_repeated_lines(rows).where("n_removed > 0").collect()}
+    assert len(want) > 150
+    assert got <= want
+    assert len(got) >= 0.9 * len(want)
+
+
 def test_repeated_lines_and_paragraphs_stay_once(docs, texts):
     passage = texts[-1].split("\n")[1]
     for drop in (drop_repeated_lines, drop_repeated_paragraphs):

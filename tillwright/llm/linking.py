@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,18 @@ def sent_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _shared_keys(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each key of several nodes with its count, least and greatest node; and all nodes of keys with more than two."""
+    ends = materialize(
+        members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).where("a < b"), "shared_keys"
+    )
+    # Stored apart, these few keys are small enough to find their nodes without a shuffle of all.
+    crowded = materialize(ends.where("n > 2").select("key", "n"), "crowded_keys")
+    return ends, materialize(members.join(crowded, "key").select("key", "node", "n"), "crowded_nodes")
+
+
 def link_groups(
-    members: DataFrame,
+    members: DataFrame | list[DataFrame],
     sketches: DataFrame,
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
@@ -30,6 +41,7 @@ def link_groups(
     """``(node, component)`` of all nodes that a chain of verified links joins to others.
 
     ``members(key, node)`` says which nodes share a key; only such nodes can be linked.
+    Where keys are many, it may be a list of tables without common keys, which are shuffled one by one.
     ``sketches(node, sketch)`` has something small for each node, by which ``may_link`` rules
     pairs out, and ``verify`` keeps the pairs ``(a, b)`` that truly are links.
 
@@ -41,12 +53,8 @@ def link_groups(
     link between components is lost, and pairs within a component are never listed. Where given,
     ``narrow`` finds the pairs to compare there in another way, from all ``(node, component)`` in question.
     """
-    ends = materialize(
-        members.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b")).where("a < b"), "shared_keys"
-    )
-    # Stored apart, these few keys are small enough to find their nodes without a shuffle of all.
-    crowded = materialize(ends.where("n > 2").select("key", "n"), "crowded_keys")
-    shared = materialize(members.join(crowded, "key").select("key", "node", "n"), "crowded_nodes")
+    found = [_shared_keys(part) for part in (members if isinstance(members, list) else [members])]
+    ends, shared = (reduce(DataFrame.unionByName, tables) for tables in zip(*found))
     scores = shared.groupBy("node").agg(F.sum("n").alias("score"))
     centres = shared.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", "node")).alias("centre"))
     beside = shared.join(centres, "key").where("node <> centre.node")
