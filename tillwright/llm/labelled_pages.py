@@ -4,6 +4,7 @@
 _LONG = "A sentence of the article says something at length, with clauses and a full stop. " * 4
 _PLAIN = "One more sentence of the article, of middling length, ends here."
 _LINKS = '<ul><li><a href="/a">Home</a></li><li><a href="/b">World news</a></li><li><a href="/c">About us</a></li></ul>'
+_SOURCES = '<li><a href="/f">A report</a></li><li><a href="/g">A letter</a></li><li><a href="/h">A map</a></li>' * 2
 
 LABELLED_PAGES = [
     f"""<body drop><nav>{_LINKS}</nav><div class="ad">Buy one, get one free.</div>
@@ -35,4 +36,17 @@ LABELLED_PAGES = [
     <form drop><p>{_PLAIN}</p></form></main><aside><p>{_LONG}</p><p>{_PLAIN}</p></aside><div class="sidebar"><p>{_PLAIN}</p></div></body>""",
     f"""<body drop><nav>{_LINKS}</nav><article keep><h1>A long read</h1>{f"<p>{_PLAIN}</p><p>Short.</p><p>{_LONG}</p>" * 20}<div drop class="ad"><p>{_PLAIN}</p></div></article>
     <aside>{_LINKS}</aside><footer>{_PLAIN}</footer></body>""",
+    *[
+        f"""<body drop><nav>{_LINKS}</nav><{tag} keep>{text}</{tag}><footer><p>{_PLAIN}</p>{_LINKS}</footer></body>"""
+        for tag in ("article", "main")
+        for text in (
+            _PLAIN,
+            f"{_PLAIN}<p>{_PLAIN}</p>",
+            f'<h1><a href="/d">A linked headline</a></h1><p>{_PLAIN}</p>',
+            f'<p>{_PLAIN}</p><p><a href="/e">A linked paragraph</a></p>',
+            f'<p>{_PLAIN}</p><h2>Sources</h2><ul>{_SOURCES}</ul>',
+            f'<p>{_PLAIN}</p><p><a href="/e">A linked paragraph</a></p><ul>{_SOURCES}</ul>',
+            f'<p>{_PLAIN}</p>' + '<ul><li><a href="/f">A report</a></li></ul>' * 4,
+        )
+    ],
 ]

@@ -40,6 +40,11 @@ class Node:
     text: str | None = None
     label: int | None = None
 
+    @property
+    def kind(self) -> int:
+        """0 for a plain element, 1 for one with a class, id or role, which more often departs from its parent, 2 for text."""
+        return 2 if self.text is not None else int(self.features[0].startswith("named:"))
+
 
 def _hints(attributes: dict[str, str | None]) -> set[str]:
     """The words of an element's class, id and role, without a plural s."""
@@ -96,7 +101,9 @@ class PageTree(HTMLParser):
             return
         parent, given = self.open[-1][1], dict(attrs)
         label = 1 if "keep" in given else 0 if "drop" in given else self.nodes[parent].label
-        self.nodes.append(Node(parent, [f"tag:{tag}", *(_hints(given) if given else ())], label=label))
+        hints = _hints(given) if given else set()
+        # An article as such is content, one with a class may be a comment.
+        self.nodes.append(Node(parent, [f"named:{tag}" if hints else f"tag:{tag}", *hints], label=label))
         self.open.append((tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -134,7 +141,7 @@ class PageTree(HTMLParser):
 class ContentModel:
     """Potentials as probabilities for the states not content (0) and content (1)."""
 
-    step: list[list[list[float]]]  # element or text, parent's state, own state
+    step: list[list[list[float]]]  # kind of node, parent's state, own state
     features: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     def marginals(self, nodes: list[Node]) -> list[float]:
@@ -150,7 +157,7 @@ class ContentModel:
         own[0] = [1.0, 0.0]
         belief, up = [list(x) for x in own], [(1.0, 1.0)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
-            (a, b), (c, d) = self.step[nodes[i].text is not None]
+            (a, b), (c, d) = self.step[nodes[i].kind]
             x, y = belief[i]
             m0, m1 = a * x + b * y, c * x + d * y
             up[i] = (m0 / (m0 + m1), m1 / (m0 + m1))
@@ -158,7 +165,7 @@ class ContentModel:
             x, y = above[0] * up[i][0], above[1] * up[i][1]
             above[0], above[1] = x / (x + y), y / (x + y)
         for i in range(1, len(nodes)):
-            (a, b), (c, d) = self.step[nodes[i].text is not None]
+            (a, b), (c, d) = self.step[nodes[i].kind]
             # What the parent knows without this child's own message.
             x, y = belief[nodes[i].parent]
             x, y = x / up[i][0], y / up[i][1]
@@ -174,12 +181,12 @@ def train(pages: Iterable[str]) -> ContentModel:
     for page in pages:
         nodes = PageTree(page).nodes
         for node in nodes[1:]:
-            steps[node.text is not None, nodes[node.parent].label, node.label] += 1
+            steps[node.kind, nodes[node.parent].label, node.label] += 1
             for f in node.features:
                 seen[f, node.label] += 1
             total[node.label] += 1
     share = lambda kind, p, s: (steps[kind, p, s] + 0.1) / (steps[kind, p, 0] + steps[kind, p, 1] + 0.2)
-    step = [[[share(kind, p, s) for s in (0, 1)] for p in (0, 1)] for kind in (False, True)]
+    step = [[[share(kind, p, s) for s in (0, 1)] for p in (0, 1)] for kind in range(3)]
     rate = lambda f, s: (seen[f, s] + 0.2) / (total[s] + 0.4)
     return ContentModel(step, {f: (rate(f, 0), rate(f, 1)) for f, _ in seen})
 
