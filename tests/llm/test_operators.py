@@ -15,7 +15,7 @@ from tillwright.llm.decontamination import contained_items
 from tillwright.llm.main_text import extract_main_text
 from tillwright.llm.ordering import in_order
 from tillwright.llm.quality import classify_quality
-from tillwright.llm.repeated_lines import drop_repeated_lines
+from tillwright.llm.repeated_lines import _meeting_keys, drop_repeated_lines, simhashes, without_common_ends
 from tillwright.llm.repeated_paragraphs import drop_repeated_paragraphs
 from tillwright.llm.repeated_passages import cut_repeated_passages
 from tillwright.llm.similar_documents import similar_documents
@@ -110,6 +110,32 @@ def test_lines_with_changed_words_go_as_by_brute_force(spark):
     assert len(got) >= 0.9 * len(want)
 
 
+def test_few_keys_bring_lines_with_changed_words_together(spark):
+    pick = random.Random(12)
+    lines = []
+    for _ in range(200):
+        words = sentence(pick, 60).split()
+        other = [*words[:20], sentence(pick, 1), *words[21:40], sentence(pick, 1), *words[41:]]
+        lines += [" ".join(words), " ".join(other)]
+    hashes = simhashes(spark.createDataFrame(list(enumerate(lines)), "line long, words string"))
+    keys = [r for part in _meeting_keys(hashes, 0.95) for r in part.collect()]
+    assert len(keys) <= 2 * 20 * len(lines)
+    sharing = {}
+    for r in keys:
+        sharing.setdefault(r["key"], set()).add(r["node"])
+    together = {a // 2 for nodes in sharing.values() for a, b in combinations(sorted(nodes), 2) if a // 2 == b // 2}
+    assert len(together) >= 180
+
+
+def test_edit_distance_stays_without_common_ends(spark):
+    pick = random.Random(13)
+    rows = [("a b c", "a c"), ("a", "a a"), ("a b", "b"), ("a", "b"), ("a b a b", "a b"), ("ab c", "a bc")]
+    for _ in range(200):
+        rows.append(tuple(" ".join(pick.choices(["a", "b", "ab", "ba"], k=pick.randint(1, 7))) for _ in range(2)))
+    pairs = spark.createDataFrame([r for r in rows if r[0] != r[1]], "x string, y string").withColumn("whole", F.levenshtein("x", "y"))
+    assert without_common_ends(pairs).where(F.levenshtein("x", "y") != F.col("whole")).isEmpty()
+
+
 def test_repeated_lines_and_paragraphs_stay_once(docs, texts):
     passage = texts[-1].split("\n")[1]
     for drop in (drop_repeated_lines, drop_repeated_paragraphs):
