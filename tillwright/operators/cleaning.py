@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators import stats
+from tillwright.operators.relational import deal_out
 from tillwright.session import materialize, run_concurrently
 
 SALES_COLUMNS = ("sale_ts", "store_id", "product_id", "quantity", "revenue", "was_repaired", "loaded_at")
@@ -143,6 +144,12 @@ def repair_sales(typed: DataFrame, fills: dict[str, Column], *, time_col: str, t
     )
 
 
+def distinct_sales(sales: DataFrame, rows: int) -> DataFrame:
+    """One of each set of equal sales. Few are equal, so they are dealt out before they are compared;
+    ``rows`` says about how many there are."""
+    return deal_out(sales, rows, *[c for c in SALES_COLUMNS if c != "loaded_at"]).dropDuplicates()
+
+
 def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column], Column],
                 loaded_at: datetime | Column | None = None, exact: bool = False,
                 k: float | str | Decimal = "1.5", name: str = "sales", show: bool = False) -> CleaningRun:
@@ -170,7 +177,7 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
     }
     filled = repair_sales(typed, fills, time_col=time_col, to_sale_ts=to_sale_ts, loaded_at=loaded_at)
     keyed = drop_invalid(filled, ["store_id", "product_id"])
-    distinct = materialize(keyed.dropDuplicates(), f"{name}-distinct")
+    distinct = materialize(distinct_sales(keyed, typed.count()), f"{name}-distinct")
     fences = measure_fences(distinct, ["quantity", "revenue"], k, exact)
     kept = write_shown(keep_inside(distinct, fences), f"{name}-curated", show)
     return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=distinct, kept=kept, fills=fills,

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tillwright.functions.parsing import midnight_utc
 
 
+#: Rows in a partition whose groups fit a task's memory with room to spare.
+ROWS_DEALT = 500_000
+
+
 def global_max(df: DataFrame, col: str) -> Column:
     """The largest value of a column, as a scalar subquery."""
     return df.agg(F.max(col)).scalar()
@@ -49,6 +53,16 @@ def on_date(df: DataFrame, col: str, day: date, match: str = "instant") -> DataF
     raise ValueError(f"match must be 'instant' or 'day', not {match!r}")
 
 
+def deal_out(df: DataFrame, rows: int, *cols: str) -> DataFrame:
+    """Rows with equal ``cols`` in one partition, about ``ROWS_DEALT`` of all ``rows`` in each.
+
+    Grouping by these columns then needs no further shuffle, and a task holds no more groups
+    however large the table is. Meant for columns that hardly any two rows share: there,
+    grouping what each task has read before the shuffle shrinks nothing and fills its memory.
+    """
+    return df.repartition(max(1, -(-rows // ROWS_DEALT)), *cols)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row, one column ``row_count``: the rows in a dataset or micro-batch."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))

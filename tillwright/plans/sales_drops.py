@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.parsing import midnight_utc
 from tillwright.operators import stats
-from tillwright.operators.cleaning import drop_invalid, keep_inside, repair_sales
+from tillwright.operators.cleaning import distinct_sales, drop_invalid, keep_inside, repair_sales
 from tillwright.operators.ranking import exact_quantiles
 from tillwright.plans.batch_sales import type_batch_sales
 from tillwright.schemas import CLEAN_SALES_SCHEMA
@@ -84,7 +84,7 @@ def add_sales_drop(lines: DataFrame, base: str, drop_id: int, loaded_at: datetim
     _add_part(_named(given), f"{base}/line_counts", drop_id, _COUNTS)
     fills = _fills(_counts(spark, f"{base}/line_counts", drop_id))
     filled = repair_sales(typed, fills, time_col="sale_date", to_sale_ts=midnight_utc, loaded_at=loaded_at)
-    distinct = materialize(drop_invalid(filled, ["store_id", "product_id"]).dropDuplicates(), "drop-distinct")
+    distinct = materialize(distinct_sales(drop_invalid(filled, ["store_id", "product_id"]), typed.count()), "drop-distinct")
     _add_part(_named({m: _counted(distinct, m, F.col(m)) for m in _MEASURES}), f"{base}/sale_counts", drop_id, _COUNTS)
     counts, fences = _counts(spark, f"{base}/sale_counts", drop_id), {}
     for m in _MEASURES:
