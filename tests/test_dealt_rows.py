@@ -36,3 +36,9 @@ def test_curated_sales(raw):
     run = clean_batch_sales(raw, LOADED, exact=True)
     assert run.distinct.count() == 400
     assert len(run.distinct.inputFiles()) == 8
+
+
+def test_copies_of_lines(raw):
+    found = copies_of_lines(raw)
+    assert _most_in_a_task(found) < 110
+    assert found.agg(F.count("*"), F.sum("copies")).first() == (400, 440)

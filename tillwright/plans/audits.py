@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.parsing import parse_epoch_millis_text, parse_integer, parse_iso_date, parse_money
 from tillwright.functions.validity import BATCH_SALE_TOKENS, MISSING_TEXT, STORE_TOKENS, trim_ws
 from tillwright.operators.cleaning import CleaningRun, outlier_fences
+from tillwright.operators.relational import deal_out
 from tillwright.plans.batch_sales import type_batch_sales
 from tillwright.plans.model import curate
 from tillwright.plans.stores import STORE_TEXT_COLUMNS
@@ -72,8 +73,8 @@ def value_counts_as_text(typed: DataFrame, column: str) -> DataFrame:
 
 def copies_of_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct line (nulls match nulls, text compared exactly) with its
-    number of ``copies``. Partial aggregation collapses copies before the shuffle."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    number of ``copies``. Most lines occur once, so they are dealt out before they are counted."""
+    return deal_out(raw, raw.count(), *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def fill_report(source: str, run: CleaningRun, text: dict[str, Column]) -> DataFrame:
@@ -188,7 +189,6 @@ def value_counts(spark: SparkSession, tables_dir: str, column: str = "sale_date"
 
 
 def distinct_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Spread rows hash on all columns, which is also the grouping key: one shuffle in all.
     return copies_of_lines(read_raw(spark, tables_dir, "csv_sale_rows"))
 
 
