@@ -42,3 +42,9 @@ def test_copies_of_lines(raw):
     found = copies_of_lines(raw)
     assert _most_in_a_task(found) < 110
     assert found.agg(F.count("*"), F.sum("copies")).first() == (400, 440)
+
+
+def test_rejected_sales(raw):
+    found = rejected(clean_batch_sales(raw, LOADED, exact=True))
+    assert len(found.inputFiles()) == 8
+    assert [tuple(r) for r in found.groupBy("reason").count().collect()] == [("repeat", 40)]

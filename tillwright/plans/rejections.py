@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.cleaning import CleaningRun
+from tillwright.operators.relational import deal_out
 from tillwright.plans.batch_sales import TYPED_BATCH_SALES_SQL, cleaning_sql
 from tillwright.plans.model import curate
 from tillwright.plans.stream_sales import TYPED_STREAM_SALES_SQL
@@ -32,7 +33,8 @@ def rejected(run: CleaningRun) -> DataFrame:
 
     Equal rows are counted before anything else, so each is judged once.
     """
-    counted = materialize(run.filled.groupBy(*_SALE).agg(F.count(F.lit(1)).alias("_n")), "counted-sales")
+    dealt = deal_out(run.filled, run.typed.count(), *_SALE)
+    counted = materialize(dealt.groupBy(*_SALE).agg(F.count(F.lit(1)).alias("_n")), "counted-sales")
     invalid = F.when(F.col("store_id").isNull(), "store").when(F.col("product_id").isNull(), "product")
 
     def outside(measure: str) -> Column:
