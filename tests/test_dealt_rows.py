@@ -48,3 +48,16 @@ def test_rejected_sales(raw):
     found = rejected(clean_batch_sales(raw, LOADED, exact=True))
     assert len(found.inputFiles()) == 8
     assert [tuple(r) for r in found.groupBy("reason").count().collect()] == [("repeat", 40)]
+
+
+def _sales(raw):
+    sales = clean_batch_sales(raw, LOADED, exact=True).kept
+    return sales, raw.sparkSession.createDataFrame([(k,) for k in range(40)], "store_id long")
+
+
+def test_store_days(raw):
+    sales, stores = _sales(raw)
+    found = reports.store_daily_revenue_df(sales, stores)
+    assert _most_in_a_task(found) < 110
+    units = sales.where("store_id < 40").agg(F.sum("quantity")).first()[0]
+    assert found.agg(F.sum("total_quantity_sold")).first()[0] == units

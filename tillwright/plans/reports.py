@@ -18,7 +18,7 @@ from tillwright.functions.calendar import day_of, month_of, season_of, week_of
 from tillwright.functions.geo import parse_coordinates, region_of
 from tillwright.functions.parsing import midnight_utc
 from tillwright.operators.ranking import descending_rank
-from tillwright.operators.relational import attach_detail, attach_dimension, on_date, sort_desc, top_with_ties
+from tillwright.operators.relational import attach_detail, attach_dimension, deal_out, on_date, sort_desc, top_with_ties
 from tillwright.plans.model import curate, store_attributes
 from tillwright.session import materialize
 
@@ -144,7 +144,11 @@ def sales_by_season_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def store_daily_revenue_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    return _rollup(_known(_per_store(sales, date_only=day_of("sale_ts")), stores), "store_id", "date_only")
+    """Revenue and units per known store and UTC day. A store rarely sells twice a day, so the
+    sales are dealt out by both before they are summed."""
+    days = sales.select("store_id", day_of("sale_ts").alias("date_only"), "revenue", "quantity")
+    dealt = deal_out(days, sales.count(), "store_id", "date_only")
+    return _known(_rollup(dealt.withColumnsRenamed({"revenue": "_revenue", "quantity": "_quantity"}), "store_id", "date_only"), stores)
 
 
 def location_totals(sales: DataFrame, stores: DataFrame) -> DataFrame:
