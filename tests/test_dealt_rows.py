@@ -61,3 +61,14 @@ def test_store_days(raw):
     assert _most_in_a_task(found) < 110
     units = sales.where("store_id < 40").agg(F.sum("quantity")).first()[0]
     assert found.agg(F.sum("total_quantity_sold")).first()[0] == units
+
+
+def test_time_reports_share_one_join(raw):
+    sales, stores = _sales(raw)
+    found = jobs.time_analysis(sales, stores)
+    assert len({tuple(df.inputFiles()) for df in found.values()}) == 1
+    assert not set(found["sales_by_week"].inputFiles()) & set(sales.inputFiles())
+    for name, df in found.items():
+        alone = getattr(reports, f"{name}_df")(sales, stores)
+        assert df.schema == alone.schema
+        assert sorted(df.collect()) == sorted(alone.collect())

@@ -99,11 +99,13 @@ def sales_analysis(sales: DataFrame, stores: DataFrame, day=reports.DEFAULT_DAY)
 
 
 def time_analysis(sales: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
+    # The sales meet the stores once, for all four reports.
+    days = materialize(reports.days_as_sales(sales, stores), "days")
     return {
-        "sales_by_day": reports.sales_by_day_df(sales, stores),
-        "sales_by_week": reports.sales_by_week_df(sales, stores),
-        "sales_by_month": reports.sales_by_month_df(sales, stores),
-        "sales_by_season": reports.sales_by_season_df(sales, stores),
+        "sales_by_day": reports.sales_by_day_df(days),
+        "sales_by_week": reports.sales_by_week_df(days),
+        "sales_by_month": reports.sales_by_month_df(days),
+        "sales_by_season": reports.sales_by_season_df(days),
     }
 
 

@@ -112,34 +112,43 @@ def top_products(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_by(sales: DataFrame, stores: DataFrame, name: str, bucket: Column) -> DataFrame:
-    """Revenue and units per time bucket for sales of known stores.
+def days_as_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """What known stores sold on each UTC day, as one sale at its midnight. No time bucket
+    splits a day, so ``sales_by`` finds the same totals in these few rows."""
+    days = sales_by_day_df(sales, stores)
+    return days.select(midnight_utc("date_only").alias("sale_ts"), F.col("total_revenue").alias("revenue"),
+                       F.col("total_quantity_sold").alias("quantity"))
+
+
+def sales_by(sales: DataFrame, stores: DataFrame | None, name: str, bucket: Column) -> DataFrame:
+    """Revenue and units per time bucket for sales of known stores, or for all of ``sales``
+    without ``stores``.
 
     Stores times buckets are often nearly as many as the sales, so a per-store partial
     total would not shrink anything; the sales are filtered to known stores first (a
     semi-join the planner broadcasts when the store keys are small) and then summed per
     bucket, which partial aggregation reduces to a handful of rows per task.
     """
-    known = sales.join(stores.select("store_id"), "store_id", "left_semi")
+    known = sales if stores is None else _known(sales, stores)
     return known.groupBy(bucket.alias(name)).agg(
         F.sum("revenue").cast(TOTAL).alias("total_revenue"),
         F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
     )
 
 
-def sales_by_day_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_day_df(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     return sales_by(sales, stores, "date_only", day_of("sale_ts"))
 
 
-def sales_by_week_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_week_df(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     return sales_by(sales, stores, "week_of_year", week_of("sale_ts"))
 
 
-def sales_by_month_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_month_df(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     return sales_by(sales, stores, "month", month_of("sale_ts"))
 
 
-def sales_by_season_df(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_season_df(sales: DataFrame, stores: DataFrame | None = None) -> DataFrame:
     return sales_by(sales, stores, "season", season_of("sale_ts"))
 
 
