@@ -72,3 +72,15 @@ def test_time_reports_share_one_join(raw):
         alone = getattr(reports, f"{name}_df")(sales, stores)
         assert df.schema == alone.schema
         assert sorted(df.collect()) == sorted(alone.collect())
+
+
+def _curated_folders(spark):
+    root = workspace_dir(spark).removeprefix("file:")
+    return {p.name for p in Path(root, "tillwright").glob("*-curated-*")}
+
+
+def test_only_the_fences_asked_for_make_a_table(spark, raw):
+    before = _curated_folders(spark)
+    run = clean_batch_sales(raw, LOADED, exact=True)
+    assert refence(run, exact=False).kept.count() == 400
+    assert len(_curated_folders(spark) - before) == 1

@@ -22,8 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from threading import RLock
 from datetime import datetime
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,18 +39,45 @@ SALES_COLUMNS = ("sale_ts", "store_id", "product_id", "quantity", "revenue", "wa
 
 @dataclass
 class CleaningRun:
-    """The stages of one cleaning run, for the curated output and for audits."""
+    """The stages of one cleaning run, for the curated output and for audits. Step 5 is run when
+    it is first asked for, so a run whose fences are not needed doesn't measure them."""
 
     typed: DataFrame
     #: Steps 1 to 3 on every row, those with an invalid key included.
     filled: DataFrame
     keyed: DataFrame
     distinct: DataFrame
-    kept: DataFrame
     fills: dict[str, Column] = field(default_factory=dict)
-    fences: dict[str, tuple[Column, Column, Column, Column]] = field(default_factory=dict)
+    #: Columns that have fences.
+    measures: tuple[str, ...] = ()
     exact: bool = False
     k: str = "1.5"
+    name: str = "sales"
+    show: bool = False
+    _made: dict[str, Any] = field(default_factory=dict, repr=False)
+    _lock: RLock = field(default_factory=RLock, repr=False)
+
+    def _once(self, what: str, make: Callable[[], Any]) -> Any:
+        """Queries may run from several driver threads; each part is made once."""
+        with self._lock:
+            if what not in self._made:
+                self._made[what] = make()
+            return self._made[what]
+
+    @property
+    def fences(self) -> dict[str, tuple[Column, Column, Column, Column]]:
+        """``(q1, q3, lower, upper)`` of each measure."""
+        return self._once("fences", lambda: measure_fences(self.distinct, list(self.measures), self.k, self.exact))
+
+    @property
+    def inside(self) -> DataFrame:
+        """The curated rows, not written yet."""
+        return keep_inside(self.distinct, self.fences)
+
+    @property
+    def kept(self) -> DataFrame:
+        """The curated table, written to a folder of its own and read back."""
+        return self._once("kept", lambda: write_shown(self.inside, f"{self.name}-curated", self.show))
 
 
 def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = None, name: str = "sales",
@@ -58,10 +87,8 @@ def refence(run: CleaningRun, exact: bool, k: float | str | Decimal | None = Non
     k = run.k if k is None else k
     if exact == run.exact and str(k) == run.k:
         return run
-    fences = measure_fences(run.distinct, list(run.fences), k, exact)
-    kept = write_shown(keep_inside(run.distinct, fences), f"{name}-curated", show)
-    return CleaningRun(typed=run.typed, filled=run.filled, keyed=run.keyed, distinct=run.distinct, kept=kept, fills=run.fills,
-                       fences=fences, exact=exact, k=str(k))
+    return CleaningRun(typed=run.typed, filled=run.filled, keyed=run.keyed, distinct=run.distinct, fills=run.fills,
+                       measures=run.measures, exact=exact, k=str(k), name=name, show=show)
 
 
 def write_shown(df: DataFrame, name: str, show: bool) -> DataFrame:
@@ -178,10 +205,8 @@ def clean_sales(typed: DataFrame, *, time_col: str, to_sale_ts: Callable[[Column
     filled = repair_sales(typed, fills, time_col=time_col, to_sale_ts=to_sale_ts, loaded_at=loaded_at)
     keyed = drop_invalid(filled, ["store_id", "product_id"])
     distinct = materialize(distinct_sales(keyed, typed.count()), f"{name}-distinct")
-    fences = measure_fences(distinct, ["quantity", "revenue"], k, exact)
-    kept = write_shown(keep_inside(distinct, fences), f"{name}-curated", show)
-    return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=distinct, kept=kept, fills=fills,
-                       fences=fences, exact=exact, k=str(k))
+    return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=distinct, fills=fills,
+                       measures=("quantity", "revenue"), exact=exact, k=str(k), name=name, show=show)
 
 
 def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = None,
@@ -201,5 +226,4 @@ def clean_store_table(typed: DataFrame, loaded_at: datetime | Column | None = No
         "was_repaired",
         load_time(loaded_at).alias("loaded_at"),
     )
-    kept = write_shown(shaped, "stores-clean", show)
-    return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=kept, kept=kept, fills=fills)
+    return CleaningRun(typed=typed, filled=filled, keyed=keyed, distinct=shaped, fills=fills, name="stores", show=show)

@@ -89,8 +89,8 @@ class Curated:
 
     @property
     def sales(self) -> DataFrame:
-        batch, stream = run_concurrently(lambda: self.batch, lambda: self.stream)
-        return union_sales(align_schema(batch.kept), align_schema(stream.kept))
+        batch, stream = run_concurrently(lambda: self.batch.kept, lambda: self.stream.kept)
+        return union_sales(align_schema(batch), align_schema(stream))
 
     @property
     def stores(self) -> DataFrame:
