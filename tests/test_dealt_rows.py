@@ -84,3 +84,11 @@ def test_only_the_fences_asked_for_make_a_table(spark, raw):
     run = clean_batch_sales(raw, LOADED, exact=True)
     assert refence(run, exact=False).kept.count() == 400
     assert len(_curated_folders(spark) - before) == 1
+
+
+def test_a_job_writes_its_table_once(spark, raw, scratch):
+    landed = land_csv(raw.toDF(*CSV_SALE_SCHEMA.fieldNames()), f"{scratch}/once-raw")
+    before = _curated_folders(spark)
+    jobs.clean_batch_sales_job(spark, landed, f"{scratch}/once-curated", show=False)
+    assert spark.read.parquet(f"{scratch}/once-curated").count() == 400
+    assert _curated_folders(spark) == before

@@ -59,21 +59,21 @@ def clean_batch_sales_job(spark: SparkSession, raw_csv: str, target: str | JdbcT
                           mode: str = "errorifexists", loaded_at: datetime | None = None,
                           exact: bool = False, show: bool = True) -> None:
     raw = read_csv(spark, raw_csv, CSV_SALE_SCHEMA)
-    _show_and_write(clean_batch_sales(raw, loaded_at, exact).kept, target, mode, show)
+    _show_and_write(clean_batch_sales(raw, loaded_at, exact).inside, target, mode, show)
 
 
 def clean_stream_sales_job(spark: SparkSession, landed_json: str, target: str | JdbcTarget,
                            mode: str = "errorifexists", loaded_at: datetime | None = None,
                            exact: bool = False, show: bool = True) -> None:
     landed = read_json(spark, landed_json, SALE_MESSAGE_SCHEMA)
-    _show_and_write(clean_stream_sales(landed, loaded_at, exact).kept, target, mode, show)
+    _show_and_write(clean_stream_sales(landed, loaded_at, exact).inside, target, mode, show)
 
 
 def clean_stores_job(spark: SparkSession, snapshot_csv: str, target: str | JdbcTarget,
                      mode: str = "errorifexists", loaded_at: datetime | None = None,
                      show: bool = True) -> None:
     snapshot = read_csv(spark, snapshot_csv, STORE_SNAPSHOT_SCHEMA)
-    _show_and_write(clean_stores(snapshot, loaded_at).kept, target, mode, show)
+    _show_and_write(clean_stores(snapshot, loaded_at).inside, target, mode, show)
 
 
 def _print(title: str, df: DataFrame) -> None:
