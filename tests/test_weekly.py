@@ -6,7 +6,9 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillwright.operators import relational
 from tillwright.plans.model import unified_sales
 from tillwright.plans.weekly import demand_forecast, product_demand_forecast, week_over_week
 
@@ -59,3 +61,12 @@ def test_forecast_without_a_year_of_sales(spark):
     assert found["A", "2025-04-07"] == (8, pytest.approx(2.0)) and found["new", "2025-04-07"] == (8, 0.0)
     assert found["A", "2025-04-14"] == (None, pytest.approx(6.0)) and found["new", "2025-05-05"] == (None, pytest.approx(1.0))
     assert demand_forecast(sales.limit(0)).count() == 0
+
+
+def test_forecast_deals_products_out_once(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_DEALT", 50)
+    sales = _sales(spark, [(f"P{k}", 1, (2025, 3, 3 + k % 28), 2, "1.00") for k in range(400)])
+    found = demand_forecast(sales)
+    assert found.count() == 8 * 400 and found.agg(F.sum("units")).first()[0] == 800
+    in_tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(in_tasks) == 8 and max(in_tasks) < 8 * 100

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.calendar import day_of
+from tillwright.operators.relational import deal_out
 from tillwright.plans.model import ENRICHED_SALES_SQL, curate, enriched_sales
 from tillwright.session import materialize
 
@@ -62,13 +63,13 @@ def demand_forecast(sales: DataFrame) -> DataFrame:
     the last eight weeks stands in for the season.
     """
     days = sales.where("product_id is not null").select("product_id", "quantity", day_of("sale_ts").alias("day"))
-    weekly = materialize(
-        days.groupBy("product_id", monday_of(F.col("day")).alias("week_start")).agg(F.sum("quantity").cast("bigint").alias("units"), F.max("day").alias("last_day")),
-        "product-weeks",
+    days = days.withColumn("week_start", monday_of(F.col("day")))
+    totals = materialize(
+        days.groupBy("week_start").agg(F.sum("quantity").cast("bigint").alias("units"), F.max("day").alias("last_day"), F.count("*").alias("n")),
+        "week-totals",
     )
-    totals = materialize(weekly.groupBy("week_start").agg(F.sum("units").alias("units")), "week-totals")
     # The latest week that is over, and the eight weeks asked for; each rests on sales up to its origin.
-    last = F.date_sub(monday_of(F.date_add(weekly.agg(F.max("last_day")).scalar(), 1)), 7)
+    last = F.date_sub(monday_of(F.date_add(totals.agg(F.max("last_day")).scalar(), 1)), 7)
     weeks = F.array(*[
         F.struct(F.date_add(last, 7 * k).alias("week_start"), F.date_sub(last, 0 if k > 0 else 7 * AHEAD).alias("origin"))
         for k in range(1 - AHEAD, AHEAD + 1)
@@ -93,18 +94,27 @@ def demand_forecast(sales: DataFrame) -> DataFrame:
     expected = F.when(known, F.col("year_before") * F.col("recent") / F.col("recent_before")).otherwise(F.col("recent") / 8)
     season = season.select("week_start", (expected / F.when(F.col("all_units") > 0, F.col("all_units"))).alias("factor"))
 
-    def past_year(origin: Column) -> Column:
-        return F.sum(F.when(F.col("week_start").between(F.date_sub(origin, 7 * (YEAR - 1)), origin), F.col("units")).otherwise(0))
+    def sold(when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col("quantity"))), F.lit(0)).cast("bigint")
 
-    products = weekly.groupBy("product_id").agg(past_year(F.date_sub(last, 7 * AHEAD)).alias("tested"), past_year(last).alias("known"))
-    rows = products.withColumn("w", F.explode(weeks)).select(
-        "product_id", "w.week_start", F.when(F.col("w.week_start") > last, F.col("known")).otherwise(F.col("tested")).alias("base")
+    def past_year(origin: Column) -> Column:
+        return sold(F.col("week_start").between(F.date_sub(origin, 7 * (YEAR - 1)), origin))
+
+    # Each product's sales meet in one task, which sums all it takes; the eight rows are made from these sums.
+    tested = [F.date_sub(last, 7 * k) for k in reversed(range(AHEAD))]
+    products = deal_out(days.drop("day"), totals.agg(F.sum("n")).first()[0] or 0, "product_id").groupBy("product_id").agg(
+        past_year(F.date_sub(last, 7 * AHEAD)).alias("tested"),
+        past_year(last).alias("known"),
+        *[sold(F.col("week_start") == week).alias(f"units{k}") for k, week in enumerate(tested)],
     )
-    actual = weekly.select("product_id", "week_start", "units")
+    asked_for = [F.struct(week.alias("week_start"), F.col(f"units{k}").alias("units"), F.col("tested").alias("base")) for k, week in enumerate(tested)]
+    asked_for += [
+        F.struct(F.date_add(last, 7 * k).alias("week_start"), F.lit(None).cast("bigint").alias("units"), F.col("known").alias("base"))
+        for k in range(1, AHEAD + 1)
+    ]
+    rows = products.select("product_id", F.inline(F.array(*asked_for)))
     forecast = F.greatest(F.coalesce(F.col("base") * F.col("factor"), F.lit(0.0)), F.lit(0.0))
-    return rows.join(season, "week_start", "left").join(actual, ["product_id", "week_start"], "left").select(
-        "product_id", "week_start", F.when(F.col("week_start") <= last, F.coalesce("units", F.lit(0))).alias("units"), forecast.alias("forecast_units")
-    )
+    return rows.join(F.broadcast(season), "week_start", "left").select("product_id", "week_start", "units", forecast.alias("forecast_units"))
 
 
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
