@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.hashing import Rolling
 from tillwright.llm.linking import sent_if_small
-from tillwright.session import materialize
+from tillwright.session import materialize, settled
 
 #: Texts are read in blocks of so many starts, which bounds the memory of a task.
 BLOCK = 1 << 20
@@ -125,7 +125,18 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     copies = texts.select("doc_id", F.sha2("data", 256).alias("whole")).groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
     first = materialize(copies.select("doc_id"), "first_copies")
     originals = texts.join(sent_if_small(first), "doc_id", "left_semi")
+    # Stored first, so the texts shuffled to find the strings are gone when those to cut are.
+    spans = settled(lambda: _repeated_spans(originals, length), "repeated_spans")
+    marked = texts.join(spans, "doc_id", "left").join(
+        sent_if_small(first).withColumn("original", F.lit(True)), "doc_id", "left"
+    )
+    return marked.select("doc_id", "data", "spans", F.col("original").isNull().alias("copied")).mapInArrow(
+        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    )
+
 
+def _repeated_spans(originals: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, spans)``: where the strings start that also start earlier."""
     found = originals.mapInArrow(_phrase_rows(length), "doc_id long, start long, starts int, trigger long, content long")
     same = Window.partitionBy("trigger", "content").orderBy("doc_id", "start")
     alike = Window.partitionBy("trigger")
@@ -142,10 +153,4 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     again = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "start")) > 1
     repeated = strings.withColumn("again", again).where("again").select("doc_id", "start", F.lit(1).alias("starts"))
     spans = placed.where("not first").select("doc_id", "start", "starts").unionByName(repeated)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("spans"))
-    marked = texts.join(spans, "doc_id", "left").join(
-        sent_if_small(first).withColumn("original", F.lit(True)), "doc_id", "left"
-    )
-    return marked.select("doc_id", "data", "spans", F.col("original").isNull().alias("copied")).mapInArrow(
-        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("spans"))
