@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.hashing import joined_hashes, word_bounds, word_hashes, word_lines
 from tillwright.llm.linking import sent_if_small
 from tillwright.llm.repeated_passages import sliding_least
-from tillwright.session import materialize
+from tillwright.session import materialize, settled
 
 
 def run_hashes(text: bytes | None, run: int) -> np.ndarray:
@@ -103,6 +103,13 @@ def cut_shared_runs(docs: DataFrame, least: int = 40, run: int = 10) -> DataFram
     of ``run`` words that agree, and these go with it. Any two texts that share ``2 * run - 1``
     words in a row are compared there. ``doc_id`` is a whole number and unique.
     """
+    again = settled(lambda: _repeated_runs(docs, least, run), "repeated_runs")
+    marked = docs.join(again, "doc_id", "left").select("doc_id", F.encode("text", "UTF-8").alias("data"), "n_removed", "starts")
+    return marked.mapInArrow(_cut(run, least), f"doc_id {dict(docs.dtypes)['doc_id']}, text string, n_removed long")
+
+
+def _repeated_runs(docs: DataFrame, least: int, run: int) -> DataFrame:
+    """``(doc_id, starts)``: where the runs start that occur earlier, near an anchor that two places share."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.encode("text", "UTF-8").alias("data"))
     anchors = materialize(texts.mapInArrow(_anchors(run), "doc_id long, run long"), "anchors")
     shared = materialize(anchors.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "shared_anchors")
@@ -111,6 +118,4 @@ def cut_shared_runs(docs: DataFrame, least: int = 40, run: int = 10) -> DataFram
     runs = materialize(near.mapInArrow(_runs_near(run, least), "doc_id long, start long, run long"), "runs")
     first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1")
     again = runs.join(sent_if_small(materialize(first.select("run", "first"), "first_runs")), "run")
-    again = again.where("doc_id <> first.doc_id or start <> first.start").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    marked = docs.join(again, "doc_id", "left").select("doc_id", F.encode("text", "UTF-8").alias("data"), "n_removed", "starts")
-    return marked.mapInArrow(_cut(run, least), f"doc_id {dict(docs.dtypes)['doc_id']}, text string, n_removed long")
+    return again.where("doc_id <> first.doc_id or start <> first.start").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
