@@ -31,6 +31,8 @@ from tillwright.session import materialize
 BITMAP_WORDS = 16
 #: Sizes of one band differ by up to this factor.
 BAND_RATIO = 1.5
+#: Tables that the tiles are dealt to and shuffled in one by one, as a document can have hundreds.
+TILE_TABLES = 4
 
 
 def most_differences(threshold: Fraction, size: int) -> int:
@@ -142,8 +144,9 @@ def similar_documents(docs: DataFrame, threshold: str = "0.8", words: int = 5) -
     # One field per bitmap word keeps the comparison of a pair small enough to be compiled.
     bits = [F.col("bits")[k] for k in range(BITMAP_WORDS)]
     sketch = F.struct(F.col("n_shingles").alias("n"), ones(bits.__getitem__).alias("ones"), *[x.alias(f"bits{k}") for k, x in enumerate(bits)])
+    members = chosen.select("node", F.explode("tiles").alias("key"))
     groups = link_groups(
-        chosen.select("node", F.explode("tiles").alias("key")),
+        [members.where(F.pmod("key", F.lit(TILE_TABLES)) == k) for k in range(TILE_TABLES)],
         chosen.select("node", sketch.alias("sketch")),
         may_link,
         verify,
